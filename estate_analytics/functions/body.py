@@ -40,7 +40,7 @@ def json_type(v: Column, field: str) -> Column:
 
     Null when the field is absent.
     """
-    return F.schema_of_variant(F.variant_get(v, f"$.{field}"))
+    return F.schema_of_variant(F.try_variant_get(v, f"$.{field}", "variant"))
 
 
 def is_number(v: Column, field: str) -> Column:
