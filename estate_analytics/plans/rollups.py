@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from estate_analytics.functions import body as B
 from estate_analytics.functions.expr import build_status
 from estate_analytics.operators import rollups as R
+from estate_analytics.operators.changes import distinct_requests, parse_bodies
 from estate_analytics.sources.tables import Tables, load_tables
 
 
@@ -183,3 +185,24 @@ SELECT * FROM (
               WHEN progress_pct IS NOT NULL THEN 'in_progress' END AS implied_status
   FROM units) WHERE build_status IS DISTINCT FROM implied_status
 """
+
+
+def units_touched_by_queue(t: Tables) -> DataFrame:
+    """Units touched by the queued site-report changes, old and new side.
+
+    An insert touches the unit in its body; a patch touches the report's
+    current unit and, when it moves the report, the new one; a delete touches
+    the report's unit.
+    """
+    reqs = parse_bodies(distinct_requests(t.change_requests.where(F.col("entity") == "progress")))
+    in_body = reqs.select(F.when(B.is_text(F.col("v"), "unit_id"),
+                                 B.get_as(F.col("v"), "unit_id", "string")).alias("unit_id"))
+    current = (reqs.where(F.col("op").isin("patch", "delete")).select(F.col("target_id").alias("id"))
+               .join(t.progress.select("id", "unit_id"), "id", "inner").select("unit_id"))
+    return in_body.unionByName(current).where(F.col("unit_id").isNotNull()).distinct()
+
+
+def refresh_touched_units_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the units touched by the queued report changes; keep the rest as stored."""
+    t = load_tables(spark, data_dir)
+    return refresh_touched_units(t, units_touched_by_queue(t))
