@@ -23,10 +23,11 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
 
 
 def write_tables(out_dir: str, frames: dict[str, DataFrame]) -> dict[str, str]:
-    """Write several tables as ``out_dir/<name>``; returns their paths."""
+    """Write several tables as ``out_dir/<name>.parquet`` (readable again with
+    :func:`estate_analytics.sources.tables.load_tables`); returns their paths."""
     paths = {}
     for name, df in frames.items():
-        path = os.path.join(out_dir, name)
+        path = os.path.join(out_dir, f"{name}.parquet")
         write_table(df, path)
         paths[name] = path
     return paths

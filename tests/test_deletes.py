@@ -26,7 +26,7 @@ def test_delete_clusters(spark, t):
            D.delete_clusters(t, _ids(spark, [empty, full, full, "nope"]), out_dir).collect()}
     n_full = t.units.where(F.col("cluster_id") == full).count()
     assert got == {empty: ("removed", 0), full: ("blocked", n_full), "nope": ("not_found", 0)}
-    left = spark.read.parquet(f"{out_dir}/clusters")
+    left = spark.read.parquet(f"{out_dir}/clusters.parquet")
     assert left.count() == t.clusters.count() - 1
 
 
@@ -41,8 +41,8 @@ def test_delete_users_restricts_buyers_and_clears_authors(spark, t):
     assert got[buyer] == ("blocked", 0) and got["nope"] == ("not_found", 0)
     assert got[author][0] == "removed" and got[author][1] > 0
     for name in ("projects", "assignments", "payments", "progress", "media"):
-        assert spark.read.parquet(f"{out_dir}/{name}").where(F.col("created_by") == author).count() == 0
-    assert spark.read.parquet(f"{out_dir}/users").where(F.col("id") == author).count() == 0
+        assert spark.read.parquet(f"{out_dir}/{name}.parquet").where(F.col("created_by") == author).count() == 0
+    assert spark.read.parquet(f"{out_dir}/users.parquet").where(F.col("id") == author).count() == 0
 
 
 def test_delete_projects_cascade_keeps_sold_projects(spark, t):
@@ -56,8 +56,8 @@ def test_delete_projects_cascade_keeps_sold_projects(spark, t):
         .select("project_id").distinct().collect()}
     assert blocked == sold_projects
     # Nothing orphaned in what was written.
-    units = spark.read.parquet(f"{out_dir}/units")
-    clusters = spark.read.parquet(f"{out_dir}/clusters")
+    units = spark.read.parquet(f"{out_dir}/units.parquet")
+    clusters = spark.read.parquet(f"{out_dir}/clusters.parquet")
     assert units.join(clusters.select(F.col("id").alias("cluster_id")), "cluster_id", "left_anti").count() == 0
 
 
@@ -73,5 +73,5 @@ def test_delete_progress_reports_refreshes_units(spark, tmp_path):
     got = {r.unit_id: (r.removed, r.progress_pct, r.files_unlinked)
            for r in D.delete_progress_reports(tt, _ids(spark, ["r1", "r3", "zz"]), out_dir).collect()}
     assert got == {"u1": (1, 30, 1), "u2": (1, 0, 1)}
-    m = {r.id: r.progress_id for r in spark.read.parquet(f"{out_dir}/media").collect()}
+    m = {r.id: r.progress_id for r in spark.read.parquet(f"{out_dir}/media.parquet").collect()}
     assert m == {"m1": None, "m2": None, "m3": None}

@@ -40,7 +40,7 @@ def test_company_codes_first_valid_wins(spark, sf_mid, tmp_path):
     assert got == {"r1": (False, "FORBIDDEN"), "r2": (True, None), "r3": (False, "CONFLICT"),
                    "r4": (False, "VALIDATION_ERROR"), "r5": (True, None), "r6": (False, "CONFLICT"),
                    "r7": (False, "FORBIDDEN")}
-    written = spark.read.parquet(f"{out_dir}/companies")
+    written = spark.read.parquet(f"{out_dir}/companies.parquet")
     assert sorted(r.code for r in written.collect()) == ["AAA", "NEW", "aaa"]
 
 
@@ -77,7 +77,7 @@ def test_bulk_unit_load_on_queue_writes_units(spark, sf_mid, tmp_path):
     t = load_tables(spark, sf_mid)
     out = I.bulk_unit_load(t, dt.datetime(2027, 1, 1), str(tmp_path / "o"))
     applied = out.where("applied").agg(F.sum("requests")).first()[0] or 0
-    written = spark.read.parquet(str(tmp_path / "o" / "units"))
+    written = spark.read.parquet(str(tmp_path / "o" / "units.parquet"))
     assert written.count() == t.units.count() + applied
     assert written.groupBy("cluster_id", "unit_number").count().where("count > 1").count() == \
         t.units.groupBy("cluster_id", "unit_number").count().where("count > 1").count()
