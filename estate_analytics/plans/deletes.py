@@ -10,6 +10,8 @@ removed rows (and with cleared references).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,14 @@ def _keys(requested: DataFrame, name: str) -> DataFrame:
     return requested.select(F.col(requested.columns[0]).alias(name)).distinct()
 
 
+def _stored(out: DataFrame, out_dir: str) -> DataFrame:
+    """Write the decisions once and read them back, so the table rewrites that
+    follow reuse them instead of re-deriving them each time."""
+    path = os.path.join(out_dir, "decisions.parquet")
+    out.write.mode("overwrite").parquet(path)
+    return out.sparkSession.read.parquet(path)
+
+
 def delete_clusters(t: Tables, ids: DataFrame, out_dir: str | None = None) -> DataFrame:
     """Remove requested clusters that hold no unit; refuse the others."""
     keys = _keys(ids, "cluster_id")
@@ -38,6 +48,7 @@ def delete_clusters(t: Tables, ids: DataFrame, out_dir: str | None = None) -> Da
                    F.when(F.col("found").isNotNull(), F.coalesce("n", F.lit(0))).otherwise(F.lit(0))
                    .cast("long").alias("units")))
     if out_dir is not None:
+        out = _stored(out, out_dir)
         removed = out.where(F.col("outcome") == "removed").select(F.col("cluster_id").alias("id"))
         write_tables(out_dir, {"clusters": t.clusters.join(removed, "id", "left_anti")})
     return out
@@ -63,6 +74,8 @@ def delete_users(t: Tables, ids: DataFrame, out_dir: str | None = None) -> DataF
                    F.when(F.col("outcome") == "removed", F.coalesce("n", F.lit(0)))
                    .otherwise(F.lit(0)).cast("long").alias("cleared_refs")))
     if out_dir is not None:
+        out = _stored(out, out_dir)
+        removed = out.where(F.col("outcome") == "removed").select(F.col("user_id").alias("created_by"))
         gone = removed.withColumn("gone", F.lit(True))
         frames = {"users": t.users.join(removed.withColumnRenamed("created_by", "id"), "id", "left_anti")}
         for name in AUTHORED_TABLES:
@@ -111,10 +124,13 @@ def delete_projects_cascade(t: Tables, ids: DataFrame, out_dir: str | None = Non
         blocked.select(F.lit("projects").alias("table_name"), F.col("root_project_id").alias("id"),
                        "root_project_id", F.lit("blocked").alias("outcome")))
     if out_dir is not None:
+        out = _stored(out, out_dir)
+
         def without(df, table):
             return df.join(out.where((F.col("table_name") == table) & (F.col("outcome") == "removed"))
                            .select("id"), "id", "left_anti")
-        gone_reports = reports.select(F.col("id").alias("progress_id"), F.lit(True).alias("unlink"))
+        gone_reports = (out.where((F.col("table_name") == "progress") & (F.col("outcome") == "removed"))
+                        .select(F.col("id").alias("progress_id"), F.lit(True).alias("unlink")))
         media = (without(t.media, "media").join(gone_reports, "progress_id", "left")
                  .withColumn("progress_id", F.when(F.col("unlink"), F.lit(None).cast("string"))
                              .otherwise(F.col("progress_id")))
@@ -147,6 +163,7 @@ def delete_progress_reports(t: Tables, ids: DataFrame, out_dir: str | None = Non
                    capped_percent("s").alias("progress_pct"),
                    F.coalesce("files", F.lit(0)).cast("long").alias("files_unlinked")))
     if out_dir is not None:
+        out = _stored(out, out_dir)
         gone = removed.select(F.col("id").alias("progress_id"), F.lit(True).alias("unlink"))
         media = (t.media.join(gone, "progress_id", "left")
                  .withColumn("progress_id", F.when(F.col("unlink"), F.lit(None).cast("string"))
