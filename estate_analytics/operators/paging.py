@@ -46,10 +46,6 @@ def page_rows(df: DataFrame, order: list[Column], page: int = 1, limit: int = 20
     return ranked
 
 
-def _sort_key(c: Column) -> Column:
-    return c
-
-
 def rank_all(df: DataFrame, order: list[Column], key_cols: list[str],
              partitions: int | None = None) -> DataFrame:
     """Number every row of ``df`` by ``order`` (one-based ``rank``) without a single-task sort.

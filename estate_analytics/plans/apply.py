@@ -20,7 +20,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estate_analytics.functions import body as B
 from estate_analytics.operators import apply as A
 from estate_analytics.operators import changes as C
 from estate_analytics.operators.admission import admit_payments

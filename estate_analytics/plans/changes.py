@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from estate_analytics.functions import body as B
 from estate_analytics.operators import changes as C
 from estate_analytics.session import shared_dir
-from estate_analytics.sources.schemas import ENTITIES
+from estate_analytics.sources.schemas import ENTITIES, writable_columns
 from estate_analytics.sources.tables import Tables, load_tables
 
 
@@ -115,3 +115,25 @@ def assign_row_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conform_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform_records(load_tables(spark, data_dir))
+
+
+def _known_lists_sql() -> str:
+    cases = " ".join(
+        f"WHEN '{e}' THEN [{', '.join(repr(c) for c in writable_columns(e))}]" for e in ENTITIES)
+    return f"CASE r.entity {cases} END"
+
+
+#: Outcome of each patch and delete, with the body read by DuckDB's JSON functions.
+CHANGE_OUTCOMES_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM change_requests WHERE op IN ('patch', 'delete')),
+ids AS ({" UNION ALL ".join(f"SELECT DISTINCT '{e}' AS entity, id FROM {e}" for e in ENTITIES)}),
+k AS (SELECT r.*, CASE WHEN json_valid(r.body) AND json_type(r.body) = 'OBJECT'
+                       THEN json_keys(r.body) END AS body_keys FROM r)
+SELECT r.request_id, r.entity, r.op,
+       CASE WHEN NOT EXISTS (SELECT 1 FROM ids WHERE ids.entity = r.entity AND ids.id = r.target_id)
+            THEN 'not_found'
+            WHEN r.op = 'patch' AND NOT coalesce(list_has_any(r.body_keys, {_known_lists_sql()}), false)
+            THEN 'empty'
+            ELSE 'applicable' END AS outcome
+FROM k r
+"""

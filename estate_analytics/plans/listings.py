@@ -576,3 +576,16 @@ UNION ALL SELECT DISTINCT 'payments', id FROM payments
 UNION ALL SELECT 'progress', id FROM progress
 UNION ALL SELECT 'media', id FROM media
 """
+
+PROJECT_OVERVIEW_SQL = """
+SELECT p.id, p.name, p.location, p.status, p.company_id,
+       (SELECT count(*) FROM clusters c WHERE c.project_id = p.id)::BIGINT AS cluster_count,
+       (SELECT count(*) FROM units u JOIN clusters c ON u.cluster_id = c.id
+        WHERE c.project_id = p.id)::BIGINT AS unit_count,
+       coalesce((SELECT list({'id': c.id, 'name': c.name, 'planned_units': c.planned_units,
+                              'actual_units': (SELECT count(*) FROM units u
+                                               WHERE u.cluster_id = c.id)::BIGINT}
+                             ORDER BY c.name, c.id)
+                 FROM clusters c WHERE c.project_id = p.id), []) AS clusters
+FROM projects p
+"""

@@ -206,3 +206,20 @@ def refresh_touched_units_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the units touched by the queued report changes; keep the rest as stored."""
     t = load_tables(spark, data_dir)
     return refresh_touched_units(t, units_touched_by_queue(t))
+
+#: Units touched by queued report changes get their capped sum; the rest keep their value.
+REFRESH_TOUCHED_UNITS_SQL = """
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM change_requests WHERE entity = 'progress'),
+t AS (
+  SELECT CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT'
+                   AND json_type(body, '$.unit_id') = 'VARCHAR'
+              THEN json_extract_string(body, '$.unit_id') END AS unit_id FROM r
+  UNION SELECT p.unit_id FROM r JOIN progress p ON p.id = r.target_id WHERE r.op IN ('patch', 'delete')),
+s AS (SELECT unit_id, sum(progress_pct) AS total FROM progress GROUP BY unit_id)
+SELECT u.id AS unit_id,
+       (CASE WHEN tt.unit_id IS NOT NULL THEN least(coalesce(s.total, 0), 100)
+             ELSE u.progress_pct END)::SMALLINT AS progress_pct,
+       tt.unit_id IS NOT NULL AS refreshed
+FROM units u LEFT JOIN (SELECT DISTINCT unit_id FROM t WHERE unit_id IS NOT NULL) tt ON tt.unit_id = u.id
+LEFT JOIN s ON s.unit_id = u.id
+"""

@@ -107,3 +107,10 @@ def load_report(spark: SparkSession, data_dir: str,
 
 def load_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_report(spark, data_dir)
+
+
+#: Rows and distinct first-column values of every domain table.
+LOAD_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*)::BIGINT AS rows, "
+    f"count(DISTINCT {SCHEMAS[name].fields[0].name})::BIGINT AS distinct_keys FROM {name}"
+    for name in SCHEMAS)

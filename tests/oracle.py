@@ -36,12 +36,13 @@ def norm(v):
         return None if math.isnan(v) else round(v, 6)
     if isinstance(v, bool):
         return v
+    if hasattr(v, "asDict"):
+        # A nested struct compares by field name, as DuckDB returns structs as dicts.
+        return tuple(sorted((k, norm(x)) for k, x in v.asDict(recursive=False).items()))
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return tuple(norm(x) for x in v)
     return v
 
 

@@ -1,7 +1,6 @@
 import datetime as dt
 import re
 
-import pytest
 from pyspark.sql import functions as F
 
 from estate_analytics.plans import changes as P

@@ -1,7 +1,6 @@
 import json
 import os
 
-from pyspark.sql import functions as F
 
 from estate_analytics.plans import exports as E
 from estate_analytics.sources.tables import load_tables

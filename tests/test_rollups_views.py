@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from estate_analytics.plans import rollups, views
 from estate_analytics.sources.tables import load_tables
@@ -33,10 +34,4 @@ def test_register_views_counts(spark, sf_mid):
     assert_same(out, views.REGISTER_VIEWS_SQL, sf_mid)
     # The views accept SQL with bound parameters.
     n = spark.sql("SELECT count(*) FROM unit_detail WHERE progress_pct >= :p", args={"p": 50}).first()[0]
-    assert n == t.units.where("progress_pct >= 50").join(
-        views.unit_detail(t).select("unit_id"), t.units.id == F_col("unit_id")).count()
-
-
-def F_col(name):
-    from pyspark.sql import functions as F
-    return F.col(name)
+    assert n == views.unit_detail(t).where(F.col("progress_pct") >= 50).count()
