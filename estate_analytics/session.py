@@ -14,8 +14,10 @@ def build_session(app_name: str = "estate_analytics", master: str | None = None,
     """Return a session configured for the library.
 
     UTC session time zone (all stored times are UTC instants), adaptive query
-    execution with partition coalescing and skew-join splitting, and Arrow for
-    the few pandas steps. On a cluster, leave ``master`` and
+    execution with partition coalescing and skew-join splitting, Arrow for the
+    few pandas steps, and the RocksDB state store with changelog checkpoints
+    for streams, whose de-duplication state grows with the feed and must not
+    live on the JVM heap. On a cluster, leave ``master`` and
     ``shuffle_partitions`` unset so the cluster's settings apply.
     """
     builder = SparkSession.builder.appName(app_name)
@@ -28,7 +30,11 @@ def build_session(app_name: str = "estate_analytics", master: str | None = None,
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
                .config("spark.ui.enabled", "false")
-               .config("spark.ui.showConsoleProgress", "false"))
+               .config("spark.ui.showConsoleProgress", "false")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+               .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled",
+                       "true"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
