@@ -50,30 +50,47 @@ def rank_all(df: DataFrame, order: list[Column], key_cols: list[str],
              partitions: int | None = None) -> DataFrame:
     """Number every row of ``df`` by ``order`` (one-based ``rank``) without a single-task sort.
 
-    ``key_cols`` are the plain columns used by ``order`` (range partitioning
-    needs them); ``order`` must be a total order (end it on a unique column).
-    The sorted, numbered rows are checkpointed so that the per-partition counts
-    and the rows they are added to come from the same materialisation.
+    ``key_cols`` name the columns ``order`` sorts on; ``order`` must be a total
+    order (end it on a unique column).
+    """
+    return rank_within(df, [], order, partitions)
+
+
+def rank_within(df: DataFrame, group_cols: list[str], order: list[Column],
+                partitions: int | None = None) -> DataFrame:
+    """One-based ``rank`` of each row within its group by ``order``, for groups of any size.
+
+    A window partitioned by the group would sort a whole group inside one task.
+    Instead rows are range-partitioned on (group, order), so a large group is
+    spread over several partitions, and numbered by their position inside each
+    sorted partition; the rows of the same group in earlier partitions are
+    added from a small per-(partition, group) count table. The numbered rows
+    are checkpointed so the counts and the rows they are added to come from the
+    same materialisation.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    numbered = (df.repartitionByRange(n, *order)
-                .sortWithinPartitions(*order)
-                .withColumn("_row", F.monotonically_increasing_id()))
-    numbered = numbered.checkpoint(eager=True)
-    part = F.shiftright(F.col("_row"), 33)
-    local = F.col("_row").bitwiseAND(F.lit((1 << 33) - 1))
-    counts = (numbered.select(part.alias("_part"))
-              .groupBy("_part").agg(F.count(F.lit(1)).alias("_n")))
-    # One row per partition: a tiny table, so a single-task running sum is fine.
-    offsets = counts.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n"))
-                            .alias("_before"))
-    out = (numbered.withColumn("_part", part).withColumn("_local", local)
-           .join(F.broadcast(offsets), "_part", "inner")
-           .withColumn("rank", (F.col("_before") + F.col("_local") + F.lit(1)).cast("long"))
-           .drop("_part", "_local", "_before", "_row"))
-    return out
+    keys = [F.col(c).asc_nulls_first() for c in group_cols] + list(order)
+    numbered = (df.repartitionByRange(n, *keys)
+                .sortWithinPartitions(*keys)
+                .withColumn("_row", F.monotonically_increasing_id())
+                .withColumn("_part", F.shiftright(F.col("_row"), 33))
+                .withColumn("_local", F.col("_row").bitwiseAND(F.lit((1 << 33) - 1)))
+                .drop("_row")
+                .checkpoint(eager=True))
+    counts = (numbered.groupBy("_part", *group_cols)
+              .agg(F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first")))
+    # One row per (partition, group): a group spans at most ``n`` rows here.
+    w = Window.partitionBy(*group_cols).orderBy("_part") if group_cols else Window.orderBy("_part")
+    offsets = counts.select("_part", *group_cols, "_first",
+                            (F.sum("_n").over(w) - F.col("_n")).alias("_before"))
+    join_keys = ["_part", *group_cols]
+    return (numbered.join(offsets, [numbered[k].eqNullSafe(offsets[k]) for k in join_keys], "inner")
+            .select(numbered["*"], offsets["_first"], offsets["_before"])
+            .withColumn("rank", (F.col("_before") + F.col("_local") - F.col("_first") + F.lit(1))
+                        .cast("long"))
+            .drop("_part", "_local", "_first", "_before"))
 
 
 def sort_dynamic_order(column: str, direction: str = "desc") -> list[Column]:

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from estate_analytics.functions.expr import NOT_STARTED
+from estate_analytics.operators.paging import rank_within
 from estate_analytics.sources.tables import load_tables
 
 MONEY = T.DecimalType(15, 2)
@@ -65,17 +66,18 @@ def expand_unit_plan(clusters: DataFrame, house_types=None) -> DataFrame:
     """Each cluster's planned units: 'Blok L-u' for u = 1..planned_units, cycling house types.
 
     The letter is the cluster's position within its project (by creation time,
-    then id) modulo 26. The position comes from a window per project over the
-    cluster table, which has one row per cluster.
+    then id) modulo 26. Clusters per project can be very uneven, so the
+    position comes from a range-partitioned rank rather than a window per
+    project.
     """
     types = house_types or HOUSE_TYPES
     palette = F.array(*[F.struct(F.lit(n).alias("house_type"),
                                  F.lit(Decimal(str(la))).cast(AREA).alias("land_area"),
                                  F.lit(Decimal(str(ba))).cast(AREA).alias("building_area"))
                         for n, la, ba in types])
-    w = Window.partitionBy("project_id").orderBy("created_at", "id")
-    lettered = (clusters.select("id", "project_id", "created_at", "planned_units")
-                .withColumn("i", F.row_number().over(w) - 1)
+    positions = rank_within(clusters.select("id", "project_id", "created_at", "planned_units"),
+                            ["project_id"], [F.col("created_at").asc(), F.col("id").asc()])
+    lettered = (positions.withColumn("i", F.col("rank") - 1)
                 .withColumn("letter", F.char(F.lit(65) + F.pmod(F.col("i"), F.lit(26))))
                 .where(F.col("planned_units") >= 1))
     units = lettered.select(F.col("id").alias("cluster_id"), "letter",

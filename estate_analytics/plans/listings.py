@@ -12,11 +12,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estate_analytics.functions.expr import number_or_zero, percent_paid, search_match
-from estate_analytics.operators.paging import page_rows, rank_all, sort_dynamic_order
+from estate_analytics.operators.paging import page_rows, rank_all, rank_within, sort_dynamic_order
 from estate_analytics.operators.scope import (AS_CODED, GROUP, Principal, check_policy, nothing,
                                               scope_contracts, scope_directory, scope_tenant,
                                               tenant_condition)
@@ -287,17 +287,15 @@ def contract_lookup(t: Tables, who: Principal, ids: DataFrame) -> DataFrame:
 def payment_history(t: Tables, contract_ids: DataFrame) -> DataFrame:
     """Payments of the requested contracts, newest first, ranked within each contract.
 
-    The rank is a window per contract: the payments of one contract follow its
-    payment plan, so a group is bounded by the plan's length.
+    The per-contract rank comes from a range-partitioned rank, so a contract
+    with very many payments is spread over several tasks.
     """
     pays = (R.distinct_payments(t.payments)
             .join(_keys(contract_ids, "assignment_id"), "assignment_id", "left_semi"))
     recorders = t.users.select(F.col("id").alias("created_by"),
                                F.col("name").alias("recorded_by_name"))
-    w = Window.partitionBy("assignment_id").orderBy(F.col("paid_on").desc(),
-                                                    F.col("created_at").desc(), F.col("id").asc())
-    return (pays.join(recorders, "created_by", "left")
-            .withColumn("rank", F.row_number().over(w).cast("long"))
+    order = [F.col("paid_on").desc(), F.col("created_at").desc(), F.col("id").asc()]
+    return (rank_within(pays.join(recorders, "created_by", "left"), ["assignment_id"], order)
             .select("assignment_id", "rank", "id", "amount", "paid_on", "note", "created_by",
                     "recorded_by_name", "created_at"))
 
