@@ -127,13 +127,19 @@ def _missing_reference(df: DataFrame, tables, rules: EntityRules, only_set: bool
 
 
 def apply_inserts(tables, rules: EntityRules, changes: DataFrame, auth: DataFrame, new_ids: DataFrame,
-                  as_of=None, fill: dict[str, Column] | None = None):
+                  as_of=None, fill: dict[str, Column] | None = None,
+                  typed: DataFrame | None = None, materialise=None):
     """Decide inserts of one entity; returns (results, new rows in table layout).
 
-    ``fill`` gives columns the library sets itself (e.g. the actor's company).
+    ``fill`` gives columns the library sets itself (e.g. the actor's company);
+    ``typed`` may pass the entity's requests already conformed; ``materialise``
+    (e.g. a checkpoint) is applied to the decisions so that the results and
+    the new rows are derived from one computation.
     """
     entity = rules.entity
-    typed = C.conform(changes.where(F.col("op") == C.INSERT), entity, as_of)
+    if typed is None:
+        typed = C.conform(changes, entity, as_of)
+    typed = typed.where(F.col("op") == C.INSERT)
     typed = typed.join(auth.select("request_id", "allowed", "actor_company"), "request_id", "left")
     for column, value in (fill or {}).items():
         typed = typed.withColumn(column, value)
@@ -169,6 +175,8 @@ def apply_inserts(tables, rules: EntityRules, changes: DataFrame, auth: DataFram
                                                     F.when(F.col("conflict"), F.lit(CONFLICT))))
                .withColumn("applied", F.col("error").isNull())
                .join(new_ids, "request_id", "left"))
+    if materialise is not None:
+        decided = materialise(decided)
     results = decided.select("request_id", "entity", "op", F.lit(None).cast("string").alias("target_id"),
                              "seq", "applied", "error",
                              F.when(F.col("applied"), F.col("new_id")).alias("new_id"))
@@ -191,11 +199,17 @@ def apply_inserts(tables, rules: EntityRules, changes: DataFrame, auth: DataFram
 
 
 def apply_patches(tables, rules: EntityRules, table: DataFrame, changes: DataFrame, auth: DataFrame,
-                  as_of=None):
-    """Decide patches of one entity against ``table``; returns (results, patched table)."""
+                  as_of=None, typed: DataFrame | None = None, materialise=None):
+    """Decide patches of one entity against ``table``; returns (results, patched table).
+
+    ``materialise`` is applied to the merged, checked rows so that the results
+    and the patched table are derived from one computation.
+    """
     entity = rules.entity
     patchable = list(rules.patchable)
-    typed = C.conform(changes.where(F.col("op") == C.PATCH), entity, as_of)
+    if typed is None:
+        typed = C.conform(changes, entity, as_of)
+    typed = typed.where(F.col("op") == C.PATCH)
     typed = typed.join(auth.select("request_id", "allowed"), "request_id", "left")
     exists = table.select(F.col("id").alias("target_id"), F.lit(True).alias("found"))
     typed = (typed.join(exists, "target_id", "left")
@@ -213,8 +227,9 @@ def apply_patches(tables, rules: EntityRules, table: DataFrame, changes: DataFra
         is_set = F.array_contains(F.col("patched_fields"), c)
         aggs.append(F.max_by(F.struct(F.col(c).alias("x")), F.when(is_set, order)).alias(f"_v_{c}"))
         aggs.append(F.max(is_set).alias(f"_s_{c}"))
-    aggs.append(F.array_distinct(F.flatten(F.collect_list("patched_fields"))).alias("patched_fields"))
-    merged = good.groupBy("target_id").agg(*aggs).withColumnRenamed("target_id", "id")
+    merged = (good.groupBy("target_id").agg(*aggs).withColumnRenamed("target_id", "id")
+              .withColumn("patched_fields", F.array_compact(F.array(
+                  *[F.when(F.col(f"_s_{c}"), F.lit(c)) for c in patchable]))))
     candidate = table.join(merged, "id", "inner")
     for c in patchable:
         candidate = candidate.withColumn(c, F.when(F.col(f"_s_{c}"), F.col(f"_v_{c}.x")).otherwise(F.col(c)))
@@ -242,15 +257,17 @@ def apply_patches(tables, rules: EntityRules, table: DataFrame, changes: DataFra
     any_conflict = F.lit(False)
     for c in conflict_cols:
         any_conflict = any_conflict | F.coalesce(F.col(c), F.lit(False))
-    verdict = candidate.select("id", _first_error(
-        (~rules_ok, VALIDATION), (F.col("ref_missing"), NOT_FOUND), (any_conflict, CONFLICT))
-        .alias("row_error"))
+    candidate = candidate.withColumn("row_error", _first_error(
+        (~rules_ok, VALIDATION), (F.col("ref_missing"), NOT_FOUND), (any_conflict, CONFLICT)))
+    if materialise is not None:
+        candidate = materialise(candidate)
+    verdict = candidate.select("id", "row_error")
     decided = (typed.join(verdict.withColumnRenamed("id", "target_id"), "target_id", "left")
                .withColumn("error", F.coalesce("pre_error", "row_error"))
                .withColumn("applied", F.col("error").isNull()))
     results = decided.select("request_id", "entity", "op", "target_id", "seq", "applied", "error",
                              F.lit(None).cast("string").alias("new_id"))
-    ok_rows = candidate.join(verdict.where(F.col("row_error").isNull()).select("id"), "id", "left_semi")
+    ok_rows = candidate.where(F.col("row_error").isNull())
     stamp = F.lit(as_of).cast("timestamp") if as_of is not None else F.current_timestamp()
     if "updated_at" in table.columns:
         ok_rows = ok_rows.withColumn("updated_at", stamp)

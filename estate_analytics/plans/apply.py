@@ -81,7 +81,20 @@ class ChangeRun:
         self.as_of = as_of
         self.auth = _freeze(authorize_changes(t, self.changes, policy))
         self.new_ids = _freeze(C.assign_row_ids(t, self.changes).select("request_id", "new_id"))
-        self.results: list[DataFrame] = []
+        self.results: list[tuple[str, DataFrame]] = []
+        # Which (entity, op) pairs occur: a bounded table of at most 27 rows.
+        self.present = {(r.entity, r.op) for r in
+                        self.changes.select("entity", "op").distinct().collect()}
+        self._typed: dict[str, DataFrame] = {}
+
+    def has(self, entity: str, op: str) -> bool:
+        return (entity, op) in self.present
+
+    def typed(self, entity: str) -> DataFrame:
+        """The entity's requests conformed to typed rows, parsed once per run."""
+        if entity not in self._typed:
+            self._typed[entity] = _freeze(C.conform(self.of(entity), entity, self.as_of))
+        return self._typed[entity]
 
     def update(self, **frames: DataFrame) -> None:
         self.t = self.t.replace(**{k: _freeze(v) for k, v in frames.items()})
@@ -90,38 +103,52 @@ class ChangeRun:
         return self.changes.where(F.col("entity") == entity)
 
     def insert(self, entity: str, fill=None) -> None:
+        if not self.has(entity, C.INSERT):
+            return
         res, rows = A.apply_inserts(self.t, A.RULES[entity], self.of(entity), self.auth,
-                                    self.new_ids, self.as_of, fill)
-        self.results.append(_freeze(res))
+                                    self.new_ids, self.as_of, fill, self.typed(entity), _freeze)
+        self.add_result(entity, res)
         self.update(**{entity: self.t[entity].unionByName(rows)})
 
     def patch(self, entity: str) -> None:
+        if not self.has(entity, C.PATCH):
+            return
         res, table = A.apply_patches(self.t, A.RULES[entity], self.t[entity], self.of(entity),
-                                     self.auth, self.as_of)
-        self.results.append(_freeze(res))
+                                     self.auth, self.as_of, self.typed(entity), _freeze)
+        self.add_result(entity, res)
         self.update(**{entity: table})
 
-    def result(self) -> DataFrame:
-        out = self.results[0] if self.results else _empty_results(self.t.spark)
-        for r in self.results[1:]:
+    def add_result(self, entity: str, res: DataFrame) -> None:
+        self.results.append((entity, _freeze(res)))
+
+    def result(self, entity: str | None = None) -> DataFrame:
+        """Decisions so far, of one entity or of all."""
+        frames = [df for e, df in self.results if entity is None or e == entity]
+        out = frames[0] if frames else _empty_results(self.t.spark)
+        for r in frames[1:]:
             out = out.unionByName(r)
         return out
 
 
 # --- per entity --------------------------------------------------------------------------
 
+def _allowed(outcomes: DataFrame, reqs: DataFrame, auth: DataFrame, key: str) -> DataFrame:
+    """Decisions for targets named by at least one authorised delete request."""
+    ok = _allowed_targets(reqs, auth).withColumnRenamed("id", key)
+    return outcomes.join(ok, key, "left_semi")
+
+
 def _users(run: ChangeRun, inserts: bool = True, patches: bool = True, deletes: bool = True) -> None:
     if inserts:
         run.insert("users", fill=_insert_fill("users"))
     if patches:
         run.patch("users")
-    if deletes:
+    if deletes and run.has("users", C.DELETE):
         reqs = _deletes(run.changes, "users")
-        ids = _allowed_targets(reqs, run.auth)
-        outcomes = D.delete_users(run.t, reqs.select("target_id"))
-        run.results.append(_freeze(_delete_results(reqs, run.auth, outcomes, "user_id")))
-        removed = D.delete_users(run.t, ids)
-        _apply_user_removal(run, removed.where(F.col("outcome") == "removed").select("user_id"))
+        outcomes = _freeze(D.delete_users(run.t, reqs.select("target_id")))
+        run.add_result("users", _delete_results(reqs, run.auth, outcomes, "user_id"))
+        removed = _allowed(outcomes, reqs, run.auth, "user_id").where(F.col("outcome") == "removed")
+        _apply_user_removal(run, removed.select("user_id"))
 
 
 def _apply_user_removal(run: ChangeRun, removed: DataFrame) -> None:
@@ -141,17 +168,17 @@ def _projects(run: ChangeRun, inserts: bool = True, patches: bool = True,
         run.insert("projects", fill=_insert_fill("projects"))
     if patches:
         run.patch("projects")
-    if deletes:
+    if deletes and run.has("projects", C.DELETE):
         reqs = _deletes(run.changes, "projects")
-        outcomes = D.delete_projects_cascade(run.t, reqs.select("target_id"))
-        root = (outcomes.where(F.col("table_name") == "projects")
+        listed = _freeze(D.delete_projects_cascade(run.t, reqs.select("target_id")))
+        root = (listed.where(F.col("table_name") == "projects")
                 .select(F.col("id").alias("project_id"), "outcome"))
         full = (reqs.select(F.col("target_id").alias("project_id")).distinct()
                 .join(root, "project_id", "left")
                 .select("project_id", F.coalesce("outcome", F.lit("not_found")).alias("outcome")))
-        run.results.append(_freeze(_delete_results(reqs, run.auth, full, "project_id")))
-        allowed = D.delete_projects_cascade(run.t, _allowed_targets(reqs, run.auth))
-        removed = allowed.where(F.col("outcome") == "removed")
+        run.add_result("projects", _delete_results(reqs, run.auth, full, "project_id"))
+        removed = (_allowed(listed.withColumnRenamed("root_project_id", "root"), reqs, run.auth, "root")
+                   .where(F.col("outcome") == "removed"))
         frames = {}
         for name in ("projects", "clusters", "units", "progress", "media"):
             ids = removed.where(F.col("table_name") == name).select("id")
@@ -171,12 +198,12 @@ def _clusters(run: ChangeRun, inserts: bool = True, patches: bool = True,
         run.insert("clusters")
     if patches:
         run.patch("clusters")
-    if deletes:
+    if deletes and run.has("clusters", C.DELETE):
         reqs = _deletes(run.changes, "clusters")
-        outcomes = D.delete_clusters(run.t, reqs.select("target_id"))
-        run.results.append(_freeze(_delete_results(reqs, run.auth, outcomes, "cluster_id")))
-        allowed = D.delete_clusters(run.t, _allowed_targets(reqs, run.auth))
-        ids = allowed.where(F.col("outcome") == "removed").select(F.col("cluster_id").alias("id"))
+        outcomes = _freeze(D.delete_clusters(run.t, reqs.select("target_id")))
+        run.add_result("clusters", _delete_results(reqs, run.auth, outcomes, "cluster_id"))
+        ids = (_allowed(outcomes, reqs, run.auth, "cluster_id").where(F.col("outcome") == "removed")
+               .select(F.col("cluster_id").alias("id")))
         run.update(clusters=run.t.clusters.join(ids, "id", "left_anti"))
 
 
@@ -186,11 +213,11 @@ def _assignments(run: ChangeRun, inserts: bool = True, patches: bool = True,
         run.insert("assignments")
     if patches:
         run.patch("assignments")
-    if deletes:
+    if deletes and run.has("assignments", C.DELETE):
         reqs = _deletes(run.changes, "assignments")
         exists = run.t.assignments.select(F.col("id").alias("target_id"), F.lit("removed").alias("outcome"))
         outcomes = reqs.select("target_id").distinct().join(exists, "target_id", "left")
-        run.results.append(_freeze(_delete_results(reqs, run.auth, outcomes, "target_id")))
+        run.add_result("assignments", _delete_results(reqs, run.auth, outcomes, "target_id"))
         ids = _allowed_targets(reqs, run.auth)
         # A contract's payments go with it.
         run.update(
@@ -201,7 +228,9 @@ def _assignments(run: ChangeRun, inserts: bool = True, patches: bool = True,
 
 def _payments(run: ChangeRun) -> None:
     """Payment inserts: admitted in order against what each contract has already been paid."""
-    typed = C.conform(run.of("payments").where(F.col("op") == C.INSERT), "payments", run.as_of)
+    if not run.has("payments", C.INSERT):
+        return
+    typed = run.typed("payments").where(F.col("op") == C.INSERT)
     typed = (typed.join(run.auth.select("request_id", "allowed"), "request_id", "left")
              .join(run.new_ids, "request_id", "left"))
     valid = typed.where(F.coalesce(F.col("allowed"), F.lit(False)) & F.col("is_object")
@@ -215,7 +244,7 @@ def _payments(run: ChangeRun) -> None:
              .when(F.col("reason") == "unknown_contract", F.lit(A.NOT_FOUND)))
     decided = typed.join(decisions.select(F.col("id").alias("new_id"), "reason", "admitted"), "new_id", "left")
     decided = decided.withColumn("error", F.when(F.col("admitted"), F.lit(None)).otherwise(error))
-    run.results.append(decided.select(
+    run.add_result("payments", decided.select(
         "request_id", "entity", "op", "target_id", "seq", F.col("error").isNull().alias("applied"),
         "error", F.when(F.col("error").isNull(), F.col("new_id")).alias("new_id")))
     stamp = F.lit(run.as_of).cast("timestamp") if run.as_of is not None else F.current_timestamp()
@@ -233,17 +262,20 @@ def _payments(run: ChangeRun) -> None:
 
 def _progress(run: ChangeRun, inserts: bool = True, patches: bool = True,
               deletes: bool = True) -> None:
+    if not ((inserts and run.has("progress", C.INSERT)) or (patches and run.has("progress", C.PATCH))
+            or (deletes and run.has("progress", C.DELETE))):
+        return
     before = run.t.progress.select("id", F.col("unit_id").alias("old_unit"))
     if inserts:
         run.insert("progress")
     if patches:
         run.patch("progress")
     touched_ids = None
-    if deletes:
+    if deletes and run.has("progress", C.DELETE):
         reqs = _deletes(run.changes, "progress")
         exists = run.t.progress.select(F.col("id").alias("target_id"), F.lit("removed").alias("outcome"))
         outcomes = reqs.select("target_id").distinct().join(exists, "target_id", "left")
-        run.results.append(_freeze(_delete_results(reqs, run.auth, outcomes, "target_id")))
+        run.add_result("progress", _delete_results(reqs, run.auth, outcomes, "target_id"))
         ids = _allowed_targets(reqs, run.auth)
         touched_ids = run.t.progress.join(ids, "id", "left_semi").select("unit_id")
         gone = ids.select(F.col("id").alias("progress_id"), F.lit(True).alias("_unlink"))
@@ -252,7 +284,7 @@ def _progress(run: ChangeRun, inserts: bool = True, patches: bool = True,
                              .otherwise(F.col("progress_id"))).select(*run.t.media.columns))
         run.update(progress=run.t.progress.join(ids, "id", "left_anti"), media=media)
     # Old and new units of every changed report are refreshed.
-    changed = run.result().where((F.col("entity") == "progress") & F.col("applied"))
+    changed = run.result("progress").where(F.col("applied"))
     new_side = (run.t.progress.join(changed.select(F.coalesce("target_id", "new_id").alias("id")),
                                     "id", "left_semi").select("unit_id"))
     old_side = (before.join(changed.select(F.col("target_id").alias("id")), "id", "left_semi")
@@ -268,10 +300,12 @@ def _progress(run: ChangeRun, inserts: bool = True, patches: bool = True,
 
 
 def _media_deletes(run: ChangeRun) -> None:
+    if not run.has("media", C.DELETE):
+        return
     reqs = _deletes(run.changes, "media")
     exists = run.t.media.select(F.col("id").alias("target_id"), F.lit("removed").alias("outcome"))
     outcomes = reqs.select("target_id").distinct().join(exists, "target_id", "left")
-    run.results.append(_freeze(_delete_results(reqs, run.auth, outcomes, "target_id")))
+    run.add_result("media", _delete_results(reqs, run.auth, outcomes, "target_id"))
     ids = _allowed_targets(reqs, run.auth)
     run.update(media=run.t.media.join(ids, "id", "left_anti"))
 
