@@ -1,4 +1,6 @@
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,7 +42,12 @@ def test_delete_users_restricts_buyers_and_clears_authors(spark, t):
     assert got[buyer] == ("blocked", 0) and got["nope"] == ("not_found", 0)
     assert got[author][0] == "removed" and got[author][1] > 0
     for name in ("projects", "assignments", "payments", "progress", "media"):
-        assert spark.read.parquet(f"{out_dir}/{name}.parquet").where(F.col("created_by") == author).count() == 0
+        path = f"{out_dir}/{name}.parquet"
+        if os.path.exists(path.split(":", 1)[-1]):
+            assert spark.read.parquet(path).where(F.col("created_by") == author).count() == 0
+        else:
+            # Only tables that held a reference are rewritten.
+            assert t[name].where(F.col("created_by") == author).count() == 0
     assert spark.read.parquet(f"{out_dir}/users.parquet").where(F.col("id") == author).count() == 0
 
 
@@ -54,9 +61,12 @@ def test_delete_projects_cascade_keeps_sold_projects(spark, t):
         .join(t.clusters.select(F.col("id").alias("cluster_id"), "project_id"), "cluster_id")
         .select("project_id").distinct().collect()}
     assert blocked == sold_projects
-    # Nothing orphaned in what was written.
-    units = spark.read.parquet(f"{out_dir}/units.parquet")
-    clusters = spark.read.parquet(f"{out_dir}/clusters.parquet")
+    # Nothing orphaned in the tables after the run (a table that lost nothing is not rewritten).
+    def after(name):
+        path = f"{out_dir}/{name}.parquet"
+        return spark.read.parquet(path) if os.path.exists(path.split(":", 1)[-1]) else t[name]
+    units = after("units")
+    clusters = after("clusters")
     assert units.join(clusters.select(F.col("id").alias("cluster_id")), "cluster_id", "left_anti").count() == 0
 
 
@@ -74,3 +84,30 @@ def test_delete_progress_reports_refreshes_units(spark, tmp_path):
     assert got == {"u1": (1, 30, 1), "u2": (1, 0, 1)}
     m = {r.id: r.progress_id for r in spark.read.parquet(f"{out_dir}/media.parquet").collect()}
     assert m == {"m1": None, "m2": None, "m3": None}
+
+
+def test_cascade_removes_unsold_project_and_unlinks_files(spark, tmp_path):
+    from estate_analytics.sources.tables import Tables
+    # Made-up hierarchy: p1 has a sold unit, p2 does not.
+    projects = spark.createDataFrame([("p1",), ("p2",)], "id string")
+    clusters = spark.createDataFrame([("c1", "p1"), ("c2", "p2")], "id string, project_id string")
+    units = spark.createDataFrame([("u1", "c1"), ("u2", "c2"), ("u3", "c2")], "id string, cluster_id string")
+    assignments = spark.createDataFrame([("a1", "u1")], "id string, unit_id string")
+    progress = spark.createDataFrame([("r1", "u1"), ("r2", "u2")], "id string, unit_id string")
+    media = spark.createDataFrame([("m1", "u2", "r2"), ("m2", "u1", "r2"), ("m3", "u1", "r1")],
+                                  "id string, unit_id string, progress_id string")
+    tt = Tables(spark, str(tmp_path), overrides={
+        "projects": projects, "clusters": clusters, "units": units, "assignments": assignments,
+        "progress": progress, "media": media})
+    out_dir = str(tmp_path / "out")
+    got = {(r.table_name, r.id): (r.root_project_id, r.outcome) for r in
+           D.delete_projects_cascade(tt, _ids(spark, ["p1", "p2", "p2", "zz"]), out_dir).collect()}
+    assert got == {("projects", "p1"): ("p1", "blocked"), ("projects", "p2"): ("p2", "removed"),
+                   ("clusters", "c2"): ("p2", "removed"), ("units", "u2"): ("p2", "removed"),
+                   ("units", "u3"): ("p2", "removed"), ("progress", "r2"): ("p2", "removed"),
+                   ("media", "m1"): ("p2", "removed")}
+    left = {name: {tuple(r) for r in spark.read.parquet(f"{out_dir}/{name}.parquet").collect()}
+            for name in ("projects", "clusters", "units", "progress", "media")}
+    assert left["projects"] == {("p1",)} and left["units"] == {("u1", "c1")}
+    # m2 belonged to a sold unit but pointed at a removed report: it stays, unlinked.
+    assert left["media"] == {("m2", "u1", None), ("m3", "u1", "r1")}
