@@ -137,3 +137,67 @@ SELECT r.request_id, r.entity, r.op,
             ELSE 'applicable' END AS outcome
 FROM k r
 """
+
+
+#: User registration checks in SQL; the email rule is split into a full-match
+#: pattern plus "no leading dot" and "no two dots in a row".
+VALIDATE_USER_REGISTRATIONS_SQL = r"""
+WITH r AS (SELECT DISTINCT ON (request_id) request_id, body FROM change_requests
+           WHERE entity = 'users' AND op = 'insert'),
+j AS (SELECT request_id, body, coalesce(json_valid(body) AND json_type(body) = 'OBJECT', false) AS obj FROM r),
+f AS (SELECT request_id, obj,
+             CASE WHEN obj THEN json_type(body, '$.name') END AS tn,
+             CASE WHEN obj THEN json_extract_string(body, '$.name') END AS vn,
+             CASE WHEN obj THEN json_type(body, '$.email') END AS te,
+             CASE WHEN obj THEN json_extract_string(body, '$.email') END AS ve,
+             CASE WHEN obj THEN json_type(body, '$.phone') END AS tp,
+             CASE WHEN obj THEN json_extract_string(body, '$.phone') END AS vp,
+             CASE WHEN obj THEN json_type(body, '$.role') END AS tr,
+             CASE WHEN obj THEN json_extract_string(body, '$.role') END AS vr
+      FROM j),
+e AS (SELECT request_id,
+        CASE WHEN NOT obj THEN ['body'] ELSE list_sort(list_filter([
+          CASE WHEN NOT coalesce(tn = 'VARCHAR' AND length(vn) >= 2, false) THEN 'name' END,
+          CASE WHEN NOT coalesce(te = 'VARCHAR'
+                                 AND regexp_full_match(ve, '[A-Za-z0-9_''+\-.]*[A-Za-z0-9_+\-]@([A-Za-z0-9][A-Za-z0-9\-]*\.)+[A-Za-z]{2,}')
+                                 AND NOT starts_with(ve, '.') AND NOT contains(ve, '..'), false)
+               THEN 'email' END,
+          CASE WHEN tp IS NOT NULL AND NOT coalesce(tp = 'VARCHAR' AND regexp_full_match(vp, '[0-9]+'), false)
+               THEN 'phone' END,
+          CASE WHEN tr IS NOT NULL AND NOT coalesce(tr = 'VARCHAR' AND vr IN ('super_admin', 'admin', 'customer'), false)
+               THEN 'role' END], lambda x: x IS NOT NULL)) END AS errors
+      FROM f)
+SELECT request_id, errors, len(errors) = 0 AS valid FROM e
+"""
+
+#: Site-report insert checks in SQL.
+VALIDATE_PROGRESS_REQUESTS_SQL = r"""
+WITH r AS (SELECT DISTINCT ON (request_id) request_id, body FROM change_requests
+           WHERE entity = 'progress' AND op = 'insert'),
+j AS (SELECT request_id, body, coalesce(json_valid(body) AND json_type(body) = 'OBJECT', false) AS obj FROM r),
+f AS (SELECT request_id, obj,
+             CASE WHEN obj THEN json_type(body, '$.unit_id') END AS tu,
+             CASE WHEN obj THEN json_extract_string(body, '$.unit_id') END AS vu,
+             CASE WHEN obj THEN json_type(body, '$.stage') END AS ts,
+             CASE WHEN obj THEN json_extract_string(body, '$.stage') END AS vs,
+             CASE WHEN obj THEN json_type(body, '$.progress_pct') END AS tp,
+             CASE WHEN obj AND json_type(body, '$.progress_pct') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+                  THEN json_extract(body, '$.progress_pct')::DOUBLE END AS vp,
+             CASE WHEN obj THEN json_type(body, '$.reported_on') END AS td,
+             CASE WHEN obj THEN json_extract_string(body, '$.reported_on') END AS vd,
+             CASE WHEN obj THEN json_type(body, '$.note') END AS tnote
+      FROM j),
+e AS (SELECT request_id,
+        CASE WHEN NOT obj THEN ['body'] ELSE list_sort(list_filter([
+          CASE WHEN NOT coalesce(tu = 'VARCHAR' AND regexp_full_match(vu,
+                 '[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}'), false)
+               THEN 'unit_id' END,
+          CASE WHEN NOT coalesce(ts = 'VARCHAR' AND length(vs) >= 1, false) THEN 'stage' END,
+          CASE WHEN NOT coalesce(vp = floor(vp) AND vp BETWEEN 0 AND 100, false) THEN 'progress_pct' END,
+          CASE WHEN NOT coalesce(td = 'VARCHAR' AND regexp_full_match(vd, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                                 AND try_strptime(vd, '%Y-%m-%d') IS NOT NULL, false)
+               THEN 'reported_on' END,
+          CASE WHEN tnote IS NOT NULL AND tnote <> 'VARCHAR' THEN 'note' END], lambda x: x IS NOT NULL)) END AS errors
+      FROM f)
+SELECT request_id, errors, len(errors) = 0 AS valid FROM e
+"""
