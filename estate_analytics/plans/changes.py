@@ -127,8 +127,8 @@ def _known_lists_sql() -> str:
 CHANGE_OUTCOMES_SQL = f"""
 WITH r AS (SELECT DISTINCT ON (request_id) * FROM change_requests WHERE op IN ('patch', 'delete')),
 ids AS ({" UNION ALL ".join(f"SELECT DISTINCT '{e}' AS entity, id FROM {e}" for e in ENTITIES)}),
-k AS (SELECT r.*, CASE WHEN json_valid(r.body) AND json_type(r.body) = 'OBJECT'
-                       THEN json_keys(r.body) END AS body_keys FROM r)
+k AS (SELECT r.*, CASE WHEN json_valid(r.body) THEN CASE WHEN json_type(r.body) = 'OBJECT'
+                       THEN json_keys(r.body) END END AS body_keys FROM r)
 SELECT r.request_id, r.entity, r.op,
        CASE WHEN NOT EXISTS (SELECT 1 FROM ids WHERE ids.entity = r.entity AND ids.id = r.target_id)
             THEN 'not_found'
@@ -144,7 +144,7 @@ FROM k r
 VALIDATE_USER_REGISTRATIONS_SQL = r"""
 WITH r AS (SELECT DISTINCT ON (request_id) request_id, body FROM change_requests
            WHERE entity = 'users' AND op = 'insert'),
-j AS (SELECT request_id, body, coalesce(json_valid(body) AND json_type(body) = 'OBJECT', false) AS obj FROM r),
+j AS (SELECT request_id, body, coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false) AS obj FROM r),
 f AS (SELECT request_id, obj,
              CASE WHEN obj THEN json_type(body, '$.name') END AS tn,
              CASE WHEN obj THEN json_extract_string(body, '$.name') END AS vn,
@@ -174,7 +174,7 @@ SELECT request_id, errors, len(errors) = 0 AS valid FROM e
 VALIDATE_PROGRESS_REQUESTS_SQL = r"""
 WITH r AS (SELECT DISTINCT ON (request_id) request_id, body FROM change_requests
            WHERE entity = 'progress' AND op = 'insert'),
-j AS (SELECT request_id, body, coalesce(json_valid(body) AND json_type(body) = 'OBJECT', false) AS obj FROM r),
+j AS (SELECT request_id, body, coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false) AS obj FROM r),
 f AS (SELECT request_id, obj,
              CASE WHEN obj THEN json_type(body, '$.unit_id') END AS tu,
              CASE WHEN obj THEN json_extract_string(body, '$.unit_id') END AS vu,
@@ -201,3 +201,26 @@ e AS (SELECT request_id,
       FROM f)
 SELECT request_id, errors, len(errors) = 0 AS valid FROM e
 """
+
+
+def _known_fields_sql(entity_col: str) -> str:
+    cases = " ".join(
+        f"WHEN '{e}' THEN [{', '.join(repr(c) for c in writable_columns(e))}]" for e in ENTITIES)
+    return f"coalesce(CASE {entity_col} {cases} END, []::VARCHAR[])"
+
+
+#: Intake in SQL: body status, sorted keys (null-valued ones included) and unknown keys.
+CHANGE_REQUEST_INTAKE_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM change_requests),
+j AS (SELECT *, coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false) AS obj FROM r),
+k AS (SELECT *, CASE WHEN op = 'delete' THEN body IS NULL
+                     ELSE op IN ('insert', 'patch') AND obj END AS body_ok FROM j)
+SELECT request_id, batch_id, seq, entity, op, body_ok,
+       CASE WHEN body_ok AND op <> 'delete' THEN list_sort(list_distinct(json_keys(body)))
+            ELSE []::VARCHAR[] END AS fields,
+       CASE WHEN body_ok AND op <> 'delete'
+            THEN list_sort(list_distinct(list_filter(json_keys(body),
+                   lambda x: NOT list_contains({_known_fields_sql("entity")}, x))))
+            ELSE []::VARCHAR[] END AS unknown_fields
+FROM k
+"""

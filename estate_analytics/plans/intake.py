@@ -257,3 +257,58 @@ def bulk_unit_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def media_upload_intake_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return media_upload_intake(load_tables(spark, data_dir), None, shared_dir(spark, "media-intake"))
+
+
+#: Company inserts in SQL: first failing check, earliest valid request per new code wins.
+APPLY_COMPANY_CHANGES_SQL = """
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM change_requests
+           WHERE entity = 'companies' AND op = 'insert'),
+j AS (SELECT r.*, coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false) AS obj,
+             us.role AS actor_role FROM r LEFT JOIN users us ON us.id = r.actor_id),
+v AS (SELECT *,
+             CASE WHEN obj THEN json_extract_string(body, '$.code') END AS code_value,
+             CASE WHEN coalesce(actor_role <> 'super_admin', true) THEN 'FORBIDDEN'
+                  WHEN NOT obj OR coalesce(json_type(body, '$.name'), 'NULL') = 'NULL'
+                       OR coalesce(json_type(body, '$.code'), 'NULL') = 'NULL' THEN 'VALIDATION_ERROR'
+             END AS first_error FROM j),
+w AS (SELECT code_value, arg_min(request_id, (seq, request_id)) AS winner
+      FROM v WHERE first_error IS NULL GROUP BY code_value)
+SELECT v.request_id, v.seq,
+       coalesce(v.first_error, CASE WHEN v.code_value IN (SELECT code FROM companies WHERE code IS NOT NULL)
+                                         OR w.winner <> v.request_id THEN 'CONFLICT' END) IS NULL AS applied,
+       coalesce(v.first_error, CASE WHEN v.code_value IN (SELECT code FROM companies WHERE code IS NOT NULL)
+                                         OR w.winner <> v.request_id THEN 'CONFLICT' END) AS error
+FROM v LEFT JOIN w ON w.code_value = v.code_value
+"""
+
+#: Media upload batches in SQL.
+MEDIA_UPLOAD_INTAKE_SQL = """
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM change_requests WHERE entity = 'media' AND op = 'insert'),
+j AS (SELECT r.*, coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false) AS obj,
+             us.role AS actor_role FROM r LEFT JOIN users us ON us.id = r.actor_id),
+f AS (SELECT *,
+             CASE WHEN obj THEN json_type(body, '$.unit_id') END AS tu,
+             CASE WHEN obj THEN json_extract_string(body, '$.unit_id') END AS vu,
+             CASE WHEN obj THEN json_type(body, '$.kind') END AS tk,
+             CASE WHEN obj THEN json_extract_string(body, '$.kind') END AS vk,
+             CASE WHEN obj THEN json_type(body, '$.url') END AS turl,
+             CASE WHEN obj THEN json_type(body, '$.size_bytes') END AS tsz,
+             CASE WHEN obj AND json_type(body, '$.size_bytes') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+                  THEN json_extract(body, '$.size_bytes')::DOUBLE END AS vsz,
+             CASE WHEN obj THEN json_type(body, '$.progress_id') END AS tpr,
+             CASE WHEN obj THEN json_extract_string(body, '$.progress_id') END AS vpr
+      FROM j),
+c AS (SELECT batch_id, request_id, coalesce(vsz, 0) AS bytes,
+             coalesce(actor_role NOT IN ('admin', 'super_admin'), true)
+             OR NOT obj
+             OR NOT coalesce(tu = 'VARCHAR' AND vu IN (SELECT id FROM units), false)
+             OR NOT coalesce(tk = 'VARCHAR' AND vk IN ('photo', 'video', 'document'), false)
+             OR coalesce(turl, 'NULL') = 'NULL'
+             OR (tsz IS NOT NULL AND NOT coalesce(vsz = floor(vsz) AND vsz BETWEEN 0 AND 52428800, false))
+             OR (tpr IS NOT NULL AND tpr <> 'NULL'
+                 AND NOT coalesce(tpr = 'VARCHAR' AND vpr IN (SELECT id FROM progress), false)) AS fail
+      FROM f)
+SELECT batch_id, count(*)::BIGINT AS files, sum(bytes)::BIGINT AS total_bytes,
+       count(*) BETWEEN 1 AND 10 AND NOT bool_or(fail) AS accepted
+FROM c GROUP BY batch_id
+"""

@@ -211,9 +211,9 @@ def refresh_touched_units_job(spark: SparkSession, data_dir: str) -> DataFrame:
 REFRESH_TOUCHED_UNITS_SQL = """
 WITH r AS (SELECT DISTINCT ON (request_id) * FROM change_requests WHERE entity = 'progress'),
 t AS (
-  SELECT CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT'
-                   AND json_type(body, '$.unit_id') = 'VARCHAR'
-              THEN json_extract_string(body, '$.unit_id') END AS unit_id FROM r
+  SELECT CASE WHEN json_valid(body) THEN CASE WHEN json_type(body) = 'OBJECT' THEN
+           CASE WHEN json_type(body, '$.unit_id') = 'VARCHAR'
+                THEN json_extract_string(body, '$.unit_id') END END END AS unit_id FROM r
   UNION SELECT p.unit_id FROM r JOIN progress p ON p.id = r.target_id WHERE r.op IN ('patch', 'delete')),
 s AS (SELECT unit_id, sum(progress_pct) AS total FROM progress GROUP BY unit_id)
 SELECT u.id AS unit_id,

@@ -3,7 +3,7 @@
 import pytest
 
 from estate_analytics.operators.scope import GROUP
-from estate_analytics.plans import changes, dashboard, listings, rollups
+from estate_analytics.plans import changes, dashboard, intake, listings, rollups
 from estate_analytics.sources import tables
 
 from tests.oracle import assert_same
@@ -21,6 +21,12 @@ CASES = {
         t, rollups.units_touched_by_queue(t)), rollups.REFRESH_TOUCHED_UNITS_SQL),
     "project_overview": (lambda s, d, t: listings.project_overview(t, GROUP),
                          listings.PROJECT_OVERVIEW_SQL),
+    "change_request_intake": (lambda s, d, t: changes.change_request_intake(t),
+                              changes.CHANGE_REQUEST_INTAKE_SQL),
+    "apply_company_changes": (lambda s, d, t: intake.apply_company_changes(t),
+                              intake.APPLY_COMPANY_CHANGES_SQL),
+    "media_upload_intake": (lambda s, d, t: intake.media_upload_intake(t),
+                            intake.MEDIA_UPLOAD_INTAKE_SQL),
 }
 
 
