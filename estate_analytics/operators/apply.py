@@ -26,10 +26,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estate_analytics.operators import changes as C
-from estate_analytics.sources.schemas import DOMAINS, SCHEMAS, writable_columns
+from estate_analytics.sources.schemas import DOMAINS, SCHEMAS
 
 FORBIDDEN, VALIDATION, NOT_FOUND, CONFLICT = "FORBIDDEN", "VALIDATION_ERROR", "NOT_FOUND", "CONFLICT"
 
+#: Columns of every decision row.
 RESULT_COLUMNS = ["request_id", "entity", "op", "target_id", "seq", "applied", "error", "new_id"]
 
 
@@ -276,6 +277,3 @@ def apply_patches(tables, rules: EntityRules, table: DataFrame, changes: DataFra
     patched = table.join(ok_rows.select("id"), "id", "left_anti").unionByName(ok_rows)
     return results, patched
 
-
-def writable(entity: str) -> list[str]:
-    return writable_columns(entity)

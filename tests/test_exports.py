@@ -75,3 +75,14 @@ def test_media_manifest_reads_metadata(spark, tmp_path):
     got = {r.storage_key: (r.bytes, r.media_id, r.file_name)
            for r in E.media_manifest(spark, str(root), media).collect()}
     assert got == {"u1/a.jpg": (5, "m1", "a.jpg"), "x.pdf": (1, None, "x.pdf")}
+
+
+def test_jdbc_export_rerun_does_not_repeat(spark, sf_mid):
+    t = load_tables(spark, sf_mid)
+    url = "jdbc:derby:memory:estate_pay_rerun;create=true"
+    want = E.payments_to_export(t)
+    # A previous run that failed after some partitions committed.
+    want.limit(0).write.jdbc(url, "PAYMENTS", mode="overwrite", properties=DERBY)
+    want.limit(100).write.jdbc(url, "PAYMENTS", mode="append", properties=DERBY)
+    back = E.jdbc_export(t, url, "PAYMENTS", DERBY)
+    assert back.count() == want.count() == back.select("id").distinct().count()

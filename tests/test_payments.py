@@ -85,3 +85,12 @@ def test_fold_carries_state_across_arrow_batches(spark, sf_mid):
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert base == small
+
+
+def test_admitted_plus_rejected_cover_the_feed(spark, sf_mid):
+    t = load_tables(spark, sf_mid)
+    totals = P.contract_totals(t, P.payment_decisions(t))
+    counted = totals.agg({"admitted": "sum", "rejected": "sum"}).first()
+    known = t.payments.dropDuplicates(["id"]).join(
+        t.assignments.select(t.assignments.id.alias("assignment_id")), "assignment_id", "left_semi").count()
+    assert counted[0] + counted[1] == known
