@@ -1,7 +1,7 @@
 """Who may make a queued change: role rules per entity and operation, plus tenant rules.
 
-The role rules follow the original handlers. Tenant rules come in two
-policies: ``as_coded`` checks the tenant only where the original handlers did
+The role rules are those of the legacy write paths. Tenant rules come in two
+policies: ``as_coded`` checks the tenant only where the legacy write paths did
 (projects, and clusters by their current project), ``strict`` confines every
 admin write to rows of the admin's own company, including the destination of a
 move. The tenant of a row is found by one union of ``(entity, id, company)``
@@ -38,7 +38,7 @@ BODY_PARENT = {"clusters": ("project_id", "projects"), "units": ("cluster_id", "
                "assignments": ("unit_id", "units"), "payments": ("assignment_id", "assignments"),
                "progress": ("unit_id", "units"), "media": ("unit_id", "units")}
 
-#: Entities whose admin writes the original handlers confined to the admin's company.
+#: Entities whose admin writes the legacy write paths confined to the admin's company.
 TENANT_CHECKED_AS_CODED = ("projects", "clusters")
 
 

@@ -3,11 +3,11 @@
 A principal is ``(user_id, role, company_id)``. Scoping filters rows for a
 trusted job; it does not protect files from someone who can read them.
 
-Two policies exist because the original access rules were uneven:
+Two policies exist because the legacy access rules are uneven:
 
 * ``strict`` (default) confines admins to their company and customers to
   their own contracts and the units they actively own;
-* ``as_coded`` reproduces the original rules, under which units, payments,
+* ``as_coded`` reproduces the legacy rules, under which units, payments,
   reports and (for admins without a company) files were readable by all.
 """
 
