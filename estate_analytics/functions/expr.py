@@ -99,3 +99,9 @@ UUID_REGEX = r"\A[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-
 
 def is_uuid(c: Column | str) -> Column:
     return F.coalesce(_c(c).rlike(UUID_REGEX), F.lit(False))
+
+
+def nest_optional(key: Column | str, **fields: Column | str) -> Column:
+    """A nested object that is null as a whole when ``key`` is null (an outer join missed),
+    rather than an object of null fields."""
+    return F.when(_c(key).isNotNull(), F.struct(*[_c(v).alias(k) for k, v in fields.items()]))

@@ -46,6 +46,14 @@ def page_rows(df: DataFrame, order: list[Column], page: int = 1, limit: int = 20
     return ranked
 
 
+def page_meta(df: DataFrame, page: int = 1, limit: int = 20) -> DataFrame:
+    """One row: the page, the limit, the total of matching rows and the number of pages."""
+    check_page(page, limit)
+    return df.agg(F.count(F.lit(1)).alias("total")).select(
+        F.lit(page).alias("page"), F.lit(limit).alias("limit"), "total",
+        F.ceil(F.col("total") / F.lit(limit)).cast("long").alias("pages"))
+
+
 def rank_all(df: DataFrame, order: list[Column], key_cols: list[str],
              partitions: int | None = None) -> DataFrame:
     """Number every row of ``df`` by ``order`` (one-based ``rank``) without a single-task sort.

@@ -5,6 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+
+from estate_analytics.sources.schemas import SCHEMAS
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",
@@ -36,3 +39,19 @@ def write_tables(out_dir: str, frames: dict[str, DataFrame]) -> dict[str, str]:
 def write_json_lines(df: DataFrame, path: str, column: str = "document") -> None:
     """Write one JSON document per row (the text in ``column``) as JSON-lines files."""
     df.select(column).write.mode("overwrite").text(path)
+
+
+def json_source(spark, path: str, entity: str, multi_line: bool = True):
+    """Read JSON records of one entity with its declared schema (no inference).
+
+    A file may hold one JSON array of records (``multi_line``) or one record
+    per line. Records that do not parse keep their text in
+    ``_corrupt_record`` instead of failing the read, so they can be
+    quarantined.
+    """
+    schema = T.StructType(SCHEMAS[entity].fields + [T.StructField("_corrupt_record", T.StringType())])
+    return (spark.read.schema(schema)
+            .option("multiLine", str(multi_line).lower())
+            .option("mode", "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", "_corrupt_record")
+            .json(path))
