@@ -89,3 +89,19 @@ def test_stream_rate_excess_equals_batch(spark, t, tmp_path):
     want = S.batch_rate_windows(api).where("requests > 3")
     assert _rows(got) == _rows(want)
     assert got.count() > 0
+
+
+def test_rate_excess_counts_late_lines_in_arrival_order(spark, t, tmp_path):
+    api = t.api_requests
+    # Files follow the stored (arrival) order, so out-of-order lines land in later micro-batches.
+    src = str(tmp_path / "src")
+    (api.withColumn("_pos", F.monotonically_increasing_id())
+     .repartitionByRange(6, "_pos").sortWithinPartitions("_pos").drop("_pos")
+     .write.mode("overwrite").parquet(src))
+    files = sorted(f for f in os.listdir(src) if f.endswith(".parquet"))
+    for i, f in enumerate(files):
+        os.utime(os.path.join(src, f), (1_700_000_000 + i, 1_700_000_000 + i))
+    feed = S.read_feed(spark, src, "api_requests", files_per_batch=1)
+    got = S.stream_rate_excess(spark, feed, api, str(tmp_path / "ck"), str(tmp_path / "out"), limit=2)
+    want = S.batch_rate_windows(api).where("requests > 2")
+    assert _rows(got) == _rows(want)
