@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 
 
 def build_session(app_name: str = "estate_analytics", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  conf: dict[str, str] | None = None) -> SparkSession:
     """Return a session configured for the library.
 
     UTC session time zone (all stored times are UTC instants), adaptive query
@@ -37,6 +38,8 @@ def build_session(app_name: str = "estate_analytics", master: str | None = None,
                        "true"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark
@@ -46,22 +49,27 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def shared_dir(spark: SparkSession, *parts: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint folder.
+def shared_dir(spark: SparkSession, *parts: str, stable: bool = False) -> str:
+    """A folder under the cluster's shared checkpoint folder.
 
     The folder named by ``spark.checkpoint.dir`` is readable by every executor,
-    so written intermediate tables and job outputs go there. Only a local
-    session without that setting gets a private temporary folder; on a cluster
-    the setting is required.
+    so written intermediate tables and job outputs go there. By default each
+    call gets a fresh folder; with ``stable`` the same parts always give the
+    same folder, so a stream can resume from its checkpoint in a later
+    session. Only a local session without that setting gets a private
+    temporary folder; on a cluster the setting is required.
     """
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         base = tempfile.mkdtemp(prefix="estate-")
         spark.sparkContext.setCheckpointDir(base)
         base = spark.sparkContext.getCheckpointDir() or base
-    name = "-".join(parts + (uuid.uuid4().hex[:12],)) if parts else uuid.uuid4().hex
+    if stable:
+        name = "-".join(parts)
+    else:
+        name = "-".join(parts + (uuid.uuid4().hex[:12],)) if parts else uuid.uuid4().hex
     return os.path.join(str(base), "estate_analytics", name)
 
 

@@ -19,6 +19,7 @@ committed micro-batch.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Iterator
 
@@ -246,31 +247,33 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
 
 # --- jobs over a data folder: the table's file read as a stream ------------------------
 
-def _feed_job_paths(spark: SparkSession, name: str) -> tuple[str, str]:
-    base = shared_dir(spark, name)
+def _feed_job_paths(spark: SparkSession, name: str, data_dir: str) -> tuple[str, str]:
+    """Checkpoint and output folders fixed per job and input folder, so a re-run resumes."""
+    key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    base = shared_dir(spark, "streams", name, key, stable=True)
     return os.path.join(base, "checkpoint"), os.path.join(base, "output")
 
 
 def stream_paid_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    ckpt, out = _feed_job_paths(spark, "stream-paid-totals")
+    ckpt, out = _feed_job_paths(spark, "stream-paid-totals", data_dir)
     feed = read_feed(spark, data_dir, "payments", file_glob="payments.parquet")
     return stream_paid_totals(spark, feed, load_tables(spark, data_dir).assignments, ckpt, out)
 
 
 def stream_unit_progress_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    ckpt, out = _feed_job_paths(spark, "stream-unit-progress")
+    ckpt, out = _feed_job_paths(spark, "stream-unit-progress", data_dir)
     feed = read_feed(spark, data_dir, "progress", file_glob="progress.parquet")
     return stream_unit_progress(spark, feed, ckpt, out)
 
 
 def stream_admit_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    ckpt, out = _feed_job_paths(spark, "stream-admit-payments")
+    ckpt, out = _feed_job_paths(spark, "stream-admit-payments", data_dir)
     feed = read_feed(spark, data_dir, "payments", file_glob="payments.parquet")
     return stream_admit_payments(spark, feed, load_tables(spark, data_dir).assignments, ckpt, out)
 
 
 def stream_rate_excess_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    ckpt, out = _feed_job_paths(spark, "stream-rate-excess")
+    ckpt, out = _feed_job_paths(spark, "stream-rate-excess", data_dir)
     feed = read_feed(spark, data_dir, "api_requests", file_glob="api_requests.parquet")
     return stream_rate_excess(spark, feed, load_tables(spark, data_dir).api_requests, ckpt, out)
 
