@@ -312,3 +312,59 @@ SELECT batch_id, count(*)::BIGINT AS files, sum(bytes)::BIGINT AS total_bytes,
        count(*) BETWEEN 1 AND 10 AND NOT bool_or(fail) AS accepted
 FROM c GROUP BY batch_id
 """
+
+
+#: Bulk unit loads in SQL: request checks, then a recursive walk over batches in order
+#: that carries the unit numbers taken by batches applied so far.
+BULK_UNIT_LOAD_SQL = r"""
+WITH RECURSIVE r AS (SELECT DISTINCT ON (request_id) * FROM change_requests
+                     WHERE entity = 'units' AND op = 'insert'),
+j AS (SELECT r.*, coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false) AS obj,
+             us.role AS actor_role FROM r LEFT JOIN users us ON us.id = r.actor_id),
+f AS (SELECT *,
+        CASE WHEN obj AND json_type(body, '$.cluster_id') = 'VARCHAR'
+             THEN json_extract_string(body, '$.cluster_id') END AS cid,
+        CASE WHEN obj AND json_type(body, '$.unit_number') = 'VARCHAR'
+             THEN json_extract_string(body, '$.unit_number') END AS num,
+        CASE WHEN obj THEN json_type(body, '$.land_area') END AS tla,
+        CASE WHEN obj AND json_type(body, '$.land_area') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+             THEN json_extract(body, '$.land_area')::DOUBLE END AS vla,
+        CASE WHEN obj AND json_type(body, '$.building_area') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+             THEN json_extract(body, '$.building_area')::DOUBLE END AS vba,
+        CASE WHEN obj THEN json_type(body, '$.house_type') END AS tht,
+        CASE WHEN obj THEN json_type(body, '$.progress_pct') END AS tpp,
+        CASE WHEN obj AND json_type(body, '$.progress_pct') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+             THEN json_extract(body, '$.progress_pct')::DOUBLE END AS vpp
+      FROM j),
+k AS (SELECT *, CASE WHEN cid IS NOT NULL AND num IS NOT NULL THEN cid || chr(31) || num END AS key,
+             count(*) OVER (PARTITION BY batch_id, cid, num) AS dups FROM f),
+c AS (SELECT *,
+        coalesce(actor_role <> 'admin', true)
+        OR NOT obj
+        OR NOT coalesce(regexp_full_match(cid, '[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}')
+                        AND cid IN (SELECT id FROM clusters), false)
+        OR NOT coalesce(length(num) >= 1, false)
+        OR NOT coalesce(vla > 0, false) OR NOT coalesce(vba > 0, false)
+        OR (tht IS NOT NULL AND tht <> 'VARCHAR')
+        OR (tpp IS NOT NULL AND NOT coalesce(vpp BETWEEN 0 AND 100, false))
+        OR coalesce((cid, num) IN (SELECT (cluster_id, unit_number) FROM units), false)
+        OR (cid IS NOT NULL AND num IS NOT NULL AND dups > 1) AS own_fail
+      FROM k),
+b AS (SELECT batch_id, row_number() OVER (ORDER BY min(seq), batch_id) AS n, NOT bool_or(own_fail) AS ok,
+             list(DISTINCT key) FILTER (WHERE key IS NOT NULL) AS keys
+      FROM c GROUP BY batch_id),
+walk(n, batch_id, applied, taken_before, taken_after) AS (
+  SELECT 0, NULL::VARCHAR, false, []::VARCHAR[], []::VARCHAR[]
+  UNION ALL
+  SELECT b.n, b.batch_id,
+         b.ok AND NOT list_has_any(w.taken_after, coalesce(b.keys, [])),
+         w.taken_after,
+         CASE WHEN b.ok AND NOT list_has_any(w.taken_after, coalesce(b.keys, []))
+              THEN list_concat(w.taken_after, coalesce(b.keys, [])) ELSE w.taken_after END
+  FROM walk w JOIN b ON b.n = w.n + 1)
+SELECT c.batch_id, count(*)::BIGINT AS requests,
+       count(*) FILTER (WHERE c.own_fail OR coalesce(list_contains(w.taken_before, c.key), false))::BIGINT AS failed,
+       any_value(w.applied) AS applied
+FROM c JOIN walk w ON w.batch_id = c.batch_id
+GROUP BY c.batch_id
+"""

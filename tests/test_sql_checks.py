@@ -27,6 +27,7 @@ CASES = {
                               intake.APPLY_COMPANY_CHANGES_SQL),
     "media_upload_intake": (lambda s, d, t: intake.media_upload_intake(t),
                             intake.MEDIA_UPLOAD_INTAKE_SQL),
+    "bulk_unit_load": (lambda s, d, t: intake.bulk_unit_load(t), intake.BULK_UNIT_LOAD_SQL),
 }
 
 
