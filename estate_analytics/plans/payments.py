@@ -103,8 +103,3 @@ SELECT a.id AS assignment_id, a.price,
        (SELECT count(*) FROM d WHERE d.assignment_id = a.id AND NOT d.admitted)::BIGINT AS rejected
 FROM assignments a
 """
-
-#: The same decisions without the amount, as the admission stream reports them.
-STREAM_ADMIT_PAYMENTS_SQL = f"""
-SELECT id, assignment_id, admitted, reason, paid_after FROM ({ADMIT_PAYMENTS_SQL})
-"""

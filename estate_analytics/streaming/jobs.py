@@ -34,6 +34,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from estate_analytics.functions.expr import build_status, capped_percent
 from estate_analytics.operators.admission import (EXCEEDS, INVALID, OK, UNKNOWN, from_cents,
                                                   to_cents)
+from estate_analytics.plans.payments import ADMIT_PAYMENTS_SQL
 from estate_analytics.session import shared_dir
 from estate_analytics.sources.schemas import SCHEMAS
 from estate_analytics.sources.tables import load_tables
@@ -307,3 +308,8 @@ SELECT client_ip, date_trunc('minute', ts) AS window_start,
        date_trunc('minute', ts) + INTERVAL 1 MINUTE AS window_end, count(*)::BIGINT AS requests
 FROM r GROUP BY client_ip, date_trunc('minute', ts) HAVING count(*) > 100
 """
+
+#: Final decisions of the admission stream: the batch fold's decisions without the amount.
+STREAM_ADMIT_PAYMENTS_SQL = f"""
+SELECT id, assignment_id, admitted, reason, paid_after FROM ({ADMIT_PAYMENTS_SQL})
+"""
