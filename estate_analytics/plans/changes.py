@@ -224,3 +224,25 @@ SELECT request_id, batch_id, seq, entity, op, body_ok,
             ELSE []::VARCHAR[] END AS unknown_fields
 FROM k
 """
+
+
+#: Field-by-field merge of unit patches in SQL; arg_max_null keeps an explicit null.
+MERGE_UNIT_PATCHES_SQL = """
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM change_requests WHERE entity = 'units' AND op = 'patch'),
+o AS (SELECT * FROM r WHERE coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false)
+                        AND target_id IN (SELECT id FROM units)),
+f AS (SELECT target_id, seq, request_id,
+             json_type(body, '$.house_type') AS tht, json_extract_string(body, '$.house_type') AS vht,
+             json_type(body, '$.progress_pct') AS tpp, json_extract(body, '$.progress_pct') AS vpp FROM o)
+SELECT u.id AS unit_id,
+       CASE WHEN count(tht) > 0
+            THEN arg_max_null(CASE WHEN tht = 'VARCHAR' THEN vht END, (f.seq, f.request_id)) FILTER (WHERE tht IS NOT NULL)
+            ELSE any_value(u.house_type) END AS house_type,
+       CASE WHEN count(tpp) > 0
+            THEN arg_max_null(CASE WHEN tpp IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN trunc(vpp::DOUBLE)::INTEGER END,
+                              (f.seq, f.request_id)) FILTER (WHERE tpp IS NOT NULL)
+            ELSE any_value(u.progress_pct)::INTEGER END AS progress_pct,
+       count(*)::BIGINT AS patches
+FROM f JOIN units u ON u.id = f.target_id
+GROUP BY u.id
+"""

@@ -28,6 +28,7 @@ CASES = {
     "media_upload_intake": (lambda s, d, t: intake.media_upload_intake(t),
                             intake.MEDIA_UPLOAD_INTAKE_SQL),
     "bulk_unit_load": (lambda s, d, t: intake.bulk_unit_load(t), intake.BULK_UNIT_LOAD_SQL),
+    "merge_unit_patches": (lambda s, d, t: changes.merge_unit_patches(t), changes.MERGE_UNIT_PATCHES_SQL),
 }
 
 
