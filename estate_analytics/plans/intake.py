@@ -155,8 +155,13 @@ def resolve_batches(keys: DataFrame, batches: DataFrame) -> DataFrame:
 
 
 def bulk_unit_load(t: Tables, as_of=None, out_dir: str | None = None) -> DataFrame:
-    """Per batch of unit inserts: requests, failing requests and whether it was applied."""
-    checked = unit_insert_checks(t)
+    """Per batch of unit inserts: requests, failing requests and whether it was applied.
+
+    The checked requests feed the batch table, the key table, every resolution
+    round and the final counts, so they are materialised once.
+    """
+    ensure_checkpoint_dir(t.spark)
+    checked = unit_insert_checks(t).checkpoint(eager=True)
     batches = (checked.groupBy("batch_id")
                .agg(F.min("seq").alias("first_seq"), F.max(F.col("own_fail")).alias("any_fail"))
                .select("batch_id", F.struct("first_seq", "batch_id").alias("ord"),
