@@ -21,6 +21,7 @@ def test_authorization_rules(spark, sf_mid):
     sa = t.users.where("role = 'super_admin'").first()
     other_project = t.projects.where(F.col("company_id") != admin.company_id).first()
     own_project = t.projects.where(F.col("company_id") == admin.company_id).first()
+    # Made-up requests against real rows.
     rows = [("a1", "b", 1, "projects", "delete", other_project.id, admin.id, None),
             ("a2", "b", 2, "projects", "patch", own_project.id if own_project else "x", admin.id, '{"name": "Abc"}'),
             ("a3", "b", 3, "projects", "insert", None, sa.id, '{"name": "Abc", "location": "Xyz"}'),
@@ -40,6 +41,7 @@ def test_contract_patches_keep_price_above_paid(spark, sf_mid, tmp_path):
     sa = t.users.where("role = 'super_admin'").first().id
     paid = t.assignments.where("paid_total > 0").orderBy("id").first()
     active = t.assignments.where((F.col("status") == "active") & (F.col("id") != paid.id)).orderBy("id").first()
+    # Made-up patches of real contracts.
     rows = [("p1", "b", 1, "assignments", "patch", paid.id, sa, f'{{"price": {float(paid.paid_total) - 1}}}'),
             ("p2", "b", 2, "assignments", "patch", active.id, sa, '{"mortgage_note": null}'),
             ("p3", "b", 3, "assignments", "patch", "missing", sa, '{"status": "inactive"}')]
@@ -76,6 +78,7 @@ def test_patches_of_one_row_stand_or_fall_together(spark, sf_mid, tmp_path):
     t = load_tables(spark, sf_mid)
     sa = t.users.where("role = 'super_admin'").first().id
     paid = t.assignments.where("paid_total > 0").orderBy("id").first()
+    # Made-up patches of one real contract.
     rows = [("q1", "b", 1, "assignments", "patch", paid.id, sa, '{"mortgage_note": "n"}'),
             ("q2", "b", 2, "assignments", "patch", paid.id, sa, f'{{"price": {float(paid.paid_total) - 1}}}')]
     tt = _with_requests(spark, t, rows)

@@ -71,6 +71,7 @@ def test_delete_projects_cascade_keeps_sold_projects(spark, t):
 
 
 def test_delete_progress_reports_refreshes_units(spark, tmp_path):
+    # Made-up units, reports and files.
     units = spark.createDataFrame([("u1", 90), ("u2", 5)], "id string, progress_pct short")
     progress = spark.createDataFrame([("r1", "u1", 60), ("r2", "u1", 30), ("r3", "u2", 5)],
                                      "id string, unit_id string, progress_pct short")

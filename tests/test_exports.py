@@ -65,6 +65,7 @@ def test_jdbc_export_appends_once(spark, sf_mid):
 
 
 def test_media_manifest_reads_metadata(spark, tmp_path):
+    # Made-up stored files and media rows.
     root = tmp_path / "files"
     (root / "u1").mkdir(parents=True)
     (root / "u1" / "a.jpg").write_bytes(b"12345")

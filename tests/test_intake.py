@@ -27,6 +27,7 @@ def test_company_codes_first_valid_wins(spark, sf_mid, tmp_path):
         .withColumn("address", F.lit(None).cast("string")).withColumn("logo_url", F.lit(None).cast("string")) \
         .withColumn("created_at", F.current_timestamp()).withColumn("updated_at", F.current_timestamp()) \
         .withColumn("seq", F.lit(1).cast("long"))
+    # Made-up company requests.
     rows = [("r1", "b", 1, "companies", "insert", None, "cu", '{"name": "X", "code": "NEW"}'),
             ("r2", "b", 2, "companies", "insert", None, "sa", '{"name": "X", "code": "aaa"}'),
             ("r3", "b", 3, "companies", "insert", None, "sa", '{"name": "X", "code": "AAA"}'),
@@ -45,6 +46,7 @@ def test_company_codes_first_valid_wins(spark, sf_mid, tmp_path):
 
 
 def test_bulk_unit_batches_all_or_nothing_in_order(spark, sf_mid):
+    # Made-up clusters, units and unit requests.
     clusters = spark.createDataFrame([(C1,), (C2,)], "id string")
     units = spark.createDataFrame([(C1, "A-1")], "cluster_id string, unit_number string")
     body = lambda n, extra="": (f'{{"cluster_id": "{C1}", "unit_number": "{n}", "land_area": 90, '
@@ -84,6 +86,7 @@ def test_bulk_unit_load_on_queue_writes_units(spark, sf_mid, tmp_path):
 
 
 def test_media_upload_limits(spark, sf_mid):
+    # Made-up units, reports, files and upload requests.
     units = spark.createDataFrame([("u1",)], "id string")
     progress = spark.createDataFrame([("p1",)], "id string")
     media = spark.createDataFrame([("m1", "k1")], "id string, storage_key string")

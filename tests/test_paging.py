@@ -8,6 +8,7 @@ from estate_analytics.operators.paging import page_rows, rank_within
 
 
 def _rows(n=400, seed=7):
+    """Made-up rows for the test."""
     rnd = random.Random(seed)
     # One hot group holds most rows; a few small groups and a null group.
     groups = ["hot"] * 6 + ["a", "b", None]
