@@ -1,8 +1,9 @@
 """Similarity join of documents on their word n-grams, with prefix trees.
 
 The n-grams of all documents have one global order, rare ones first. Two sets
-that are similar enough must share one of their first few n-grams, so only
-documents that do are brought together. There a prefix tree holds the ordered
+that are similar enough must share several of their first n-grams. Documents
+that share fewer with the rest of the corpus are set aside at once; the others
+are brought together by the first n-grams they share. There a prefix tree holds the ordered
 sets: sets with the same beginning share its path and the overlap counted on
 it, and a branch is left as soon as what remains cannot reach the threshold,
 or when all of it is already known to be linked with the document at hand.
@@ -24,14 +25,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estate_analytics.llm.components import connected_components
-from estate_analytics.llm.frames import WORD, add_columns, column, read, without
+from estate_analytics.llm.frames import add_columns, column, read, without
 from estate_analytics.session import ensure_checkpoint_dir
 
 #: Sets in a block that one task compares.
 BLOCK = 256
 #: Counters for finding frequent n-grams; each task keeps one array of this size.
 COUNTERS = 1 << 21
-_LOWER = {c: c + 32 for c in range(65, 91)}
 _MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9))
 
 
@@ -39,22 +39,21 @@ class Shingler:
     """Turns texts into sets of hashed word n-grams; remembers the hashes of words seen."""
 
     def __init__(self, words: int):
-        import re
-
         import xxhash
-        self.words, self.find, self.hash = words, re.compile(WORD).findall, xxhash.xxh64_intdigest
-        self.known: dict[str, int] = {}
+        self.words, self.hash = words, xxhash.xxh64_intdigest
+        self.known: dict[bytes, int] = {}
 
     def __call__(self, text: str | None) -> np.ndarray:
         """Sorted hashes of the distinct n-grams; with fewer words than n, the whole sequence is one."""
-        words = self.find((text or "").translate(_LOWER))
+        # Bytes have the lower case and the white space of ASCII alone.
+        words = (text or "").encode("utf-8", "surrogatepass").lower().split()
         if not words:
             return np.empty(0, np.uint64)
         if len(self.known) > 500_000:
             self.known.clear()
         known = self.known
         for word in set(words).difference(known):
-            known[word] = self.hash(word.encode("utf-8", "surrogatepass"))
+            known[word] = self.hash(word)
         codes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
         width = min(self.words, len(codes))
         mixed = np.full(len(codes) - width + 1, width, np.uint64)
@@ -74,7 +73,7 @@ def frequent_counters(docs: DataFrame, text: str, words: int) -> DataFrame:
         shingle, counts = Shingler(words), np.zeros(COUNTERS, np.int32)
         for batch in batches:
             for value in batch.column(0).to_pylist():
-                np.add.at(counts, (shingle(value) & np.uint64(COUNTERS - 1)).astype(np.int64), 1)
+                counts[(shingle(value) & np.uint64(COUNTERS - 1)).astype(np.int64)] += 1
         frequent = np.flatnonzero(counts >= max(8, 8 * counts.mean()))
         yield pa.RecordBatch.from_arrays([pa.array(frequent), pa.array(counts[frequent].astype(np.int64))],
                                          names=["counter", "n"])
@@ -89,6 +88,11 @@ def _ordered(shingles: np.ndarray, levels: np.ndarray) -> np.ndarray:
     return np.sort((level << np.uint64(57)) | (shingles >> np.uint64(7))).astype(np.int64)
 
 
+def spare(size: int, percent: int) -> int:
+    """N-grams of a set that a similar set may lack."""
+    return size - -(-percent * size // 100)
+
+
 class PrefixTree:
     """Ordered sets by their common beginnings, joined on the way in."""
 
@@ -195,7 +199,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, text:
                 size = len(shingles)
                 sizes.append(size)
                 nodes.append(shingle.hash(shingles.tobytes()) - (1 << 63) if size else None)
-                first = size - -(-percent * size // 100) + 1
+                # Of the n-grams that two similar sets share, the first spare + 1 are among these.
+                first = 2 * spare(size, percent) + 1
                 heads.append(_ordered(shingles, shared_levels.value)[:first].tolist() if size else [])
             return sizes, nodes, heads
         return run
@@ -204,13 +209,20 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, text:
                             "size long, node long, head array<long>", describe).drop("text").checkpoint()
     heads = described.where("size > 0").groupBy("node").agg(F.first("size").alias("size"),
                                                             F.first("head").alias("head"))
+    # A similar set may be smaller, and then shares only as many as its own size allows.
+    least = F.ceil(F.col("size") * percent / 100)
+    fewest = least - F.ceil(least * percent / 100) + 1
+    first = heads.select("node", F.explode("head").alias("gram")).repartition("gram")
+    common = first.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    shared = first.join(common, "gram").groupBy("node").agg(F.count("*").alias("shared"))
+    near = heads.join(shared, "node").where(F.col("shared") >= fewest)
+
     # Only sizes within the threshold of each other can link: each node is in two neighbouring bands.
     band = F.floor(F.log(F.col("size").cast("double")) / float(np.log(100 / percent)) + 1e-9)
-    first = heads.select("node", band.alias("band"), F.explode("head").alias("gram"))
-    common = first.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1")
-    members = (first.join(common.select("gram"), "gram")
-               .select("node", F.explode(F.array("band", F.col("band") + 1)).alias("band"), "gram")
-               .select("node", F.xxhash64("gram", "band").alias("group")))
+    one_shared = F.slice("head", F.lit(1), (F.col("size") - F.ceil(F.col("size") * percent / 100) + 1).cast("int"))
+    members = (near.select("node", band.alias("band"), F.explode(one_shared).alias("gram"))
+               .select("node", "gram", F.explode(F.array("band", F.col("band") + 1)).alias("band"))
+               .select("node", F.xxhash64("gram", "band").alias("group")).repartition("group"))
     groups = members.groupBy("group").agg(F.count("*").alias("n"), F.min("node").alias("lead")).where("n > 1")
     members = members.join(groups, "group").checkpoint()
 
@@ -230,7 +242,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, text:
     texts = (docs.select(column(key).alias("id"), column(text).alias("text"))
              .join(wanted.select("id").distinct(), "id"))
     sets = (add_columns(texts, "text", "node long, grams array<long>", gather).select("node", "grams")
-            .dropDuplicates(["node"]).checkpoint())
+            .checkpoint())
 
     def compare(grouped: DataFrame) -> DataFrame:
         return (grouped.join(sets, "node").groupBy("group", "block", "other")
