@@ -90,9 +90,10 @@ class Finder:
             for step in range(STEPS):
                 letter = letters[at]
                 if step in chosen:
-                    key = (key ^ letter) * np.uint64(0x9E3779B97F4A7C15)
-                    key ^= key >> np.uint64(32)
+                    key *= np.uint64(0x9E3779B97F4A7C15)
+                    key += letter
                 at += walk[step][letter]
+            key ^= key >> np.uint64(32)
             found.append(key * np.uint64(0xC2B2AE3D27D4EB4F))
         return owner, starts - begins[owner] if len(starts) else starts, found
 
@@ -142,7 +143,8 @@ def find_passages(docs: DataFrame, items: DataFrame, text: str = "text") -> Data
 
     def prepare():
         finder = Finder(shared.value)
-        return lambda values: [finder(values)]
+        # Few texts at a time keep the walk's arrays in the processor's cache.
+        return lambda values: [[found for k in range(0, len(values), 128) for found in finder(values[k:k + 128])]]
 
     return add_columns(docs, text, "passages array<struct<item_id: long, edits: int>>", prepare)
 

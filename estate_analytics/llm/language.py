@@ -20,6 +20,8 @@ from estate_analytics.llm.frames import add_columns, id_remainder, read
 
 #: N-grams in a profile.
 PROFILE_SIZE = 400
+#: Documents of a language that its profile is learned from, about.
+MAX_LABELLED = 5_000
 #: Characters counted at once, which bounds a task's memory for texts of any length.
 _STEP = 1 << 19
 _BLANK = 1
@@ -80,12 +82,18 @@ def gram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(codes), np.concatenate(counts)
 
 
-def learn_profiles(docs: DataFrame, size: int = PROFILE_SIZE) -> DataFrame:
+def learn_profiles(docs: DataFrame, size: int = PROFILE_SIZE, most: int = MAX_LABELLED) -> DataFrame:
     """The profile of every non-null ``lang`` in ``docs``: ``lang``, ``gram``, ``rank`` from 0.
 
-    Counts cover all texts given. Ties in frequency go to the smaller n-gram
-    code. A language whose texts hold no letter gets no profile.
+    Profiles are fitted on about ``most`` texts of each language, chosen by a
+    hash of the text. Ties in frequency go to the smaller n-gram code. A
+    language whose texts hold no letter gets no profile.
     """
+    labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
+    shares = labelled.groupBy("lang").agg((most * float(1 << 20) / F.count("*")).alias("share"))
+    chosen = (labelled.join(shares, "lang").where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.col("share"))
+              .select("lang", "text"))
+
     def count(batches):
         for batch in batches:
             texts: dict[str, list[str]] = {}
@@ -104,7 +112,7 @@ def learn_profiles(docs: DataFrame, size: int = PROFILE_SIZE) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array([lang] * len(gram), pa.string()),
                                            pa.array(gram), pa.array(n)], names=["lang", "gram", "n"])
 
-    counts = (docs.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
+    counts = (chosen
               .mapInArrow(count, "lang string, gram long, n long")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")

@@ -4,8 +4,9 @@ Each source has a target number of words. Document rates start at one copy and
 are tilted exponentially, ``rate = exp(tilt * size)`` capped at three copies,
 with one tilt per source such that the expected words meet the target: the
 dual of "stay as close to the given corpus as possible (in relative entropy)
-under the word constraints". The dual is solved by Newton steps over word
-counts grouped by source and size, so an iteration never reads a text. The
+under the word constraints". Each constraint concerns one source, so the dual
+falls apart into sources, which tasks solve side by side by Newton steps over
+the source's documents counted by size. An iteration never reads a text. The
 rates are then rounded into whole copies, longest documents first, carrying
 each rounding error into the next size.
 """
@@ -61,61 +62,42 @@ def source_targets(sizes: DataFrame, weights: list[int], max_copies: int = MAX_C
         F.least("most", F.coalesce(F.col("shared") * F.col("weight"), F.col("most"))).alias("target"))
 
 
-def solve_tilts(cells: DataFrame, targets: DataFrame, max_copies: int = MAX_COPIES,
-                tolerance: float = 1e-6, max_steps: int = 40) -> DataFrame:
-    """``source``, ``tilt``: the multiplier at which the expected words meet the target.
+def solve_tilt(size: np.ndarray, n: np.ndarray, target: float, max_copies: int) -> float:
+    """The tilt at which the expected words of one source meet its target.
 
-    ``cells`` has one row per ``source`` and ``size`` with ``n`` documents.
-    Newton steps run for all sources at once; a step that leaves the interval
-    known to hold the root halves it instead. Sources whose target is their
-    largest possible get an infinite tilt.
+    Newton steps on the dual; a step that leaves the interval known to hold the
+    root halves it instead. Infinite if only the largest rates meet the target.
     """
-    ensure_checkpoint_dir(cells.sparkSession)
-    state = targets.where("source_size > 0").select(
-        F.col("source").alias("key"), "target", "source_size",
-        F.lit(0.0).alias("tilt"), F.lit(-60.0).alias("low"), F.lit(60.0).alias("high"),
-        (F.col("target") >= F.col("source_size") * max_copies * (1 - tolerance)).alias("done")
-    ).withColumn("tilt", F.when(F.col("done"), F.lit(float("inf"))).otherwise(F.col("tilt"))).checkpoint()
-    words = F.col("n") * F.col("size")
-    for _ in range(max_steps):
-        rate = F.least(F.lit(float(max_copies)), F.exp(F.col("tilt") * F.col("size") / UNIT))
-        sums = (cells.join(state.where(~F.col("done")), F.col("source").eqNullSafe(F.col("key")))
-                .withColumn("rate", rate)
-                .groupBy(F.col("source").alias("of"))
-                .agg(F.sum(words * F.col("rate")).alias("got"),
-                     F.sum(F.when(F.col("rate") < max_copies,
-                                  words * F.col("rate") * F.col("size") / UNIT)
-                           .otherwise(0.0)).alias("slope")))
-        joined = state.join(sums, F.col("key").eqNullSafe(F.col("of")), "left").drop("of")
-        gap = F.col("got") - F.col("target")
-        low = F.when(gap < 0, F.col("tilt")).otherwise(F.col("low"))
-        high = F.when(gap > 0, F.col("tilt")).otherwise(F.col("high"))
-        step = F.col("tilt") - gap / F.col("slope")
-        state = (joined.withColumn("met", F.col("done") | (F.abs(gap) <= F.col("target") * 1e-4))
-                 .withColumn("to", F.when(F.col("met"), F.col("tilt"))
-                             .when((F.col("slope") > 0) & (step > low) & (step < high), step)
-                             .otherwise((low + high) / 2))
-                 .select("key", "target", "source_size", F.col("to").alias("tilt"), low.alias("low"),
-                         high.alias("high"), F.col("met").alias("done")).checkpoint())
-        if state.where(~F.col("done")).isEmpty():
+    words = n * size
+    if target >= words.sum() * max_copies * (1 - 1e-6):
+        return np.inf
+    tilt, low, high = 0.0, -1e4, 1e4
+    for _ in range(100):
+        rate = np.exp(np.minimum(tilt * size / UNIT, np.log(max_copies)))
+        gap = (words * rate).sum() - target
+        if abs(gap) <= 1e-6 * target:
             break
-    return state.select(F.col("key").alias("source"), "tilt")
+        low, high = (tilt, high) if gap < 0 else (low, tilt)
+        slope = (words * rate * size / UNIT)[rate < max_copies].sum()
+        step = tilt - gap / slope if slope > 0 else np.inf
+        tilt = step if low < step < high else (low + high) / 2
+    return tilt
 
 
-def _round_copies(max_copies: int):
+def _copies_of_source(max_copies: int):
     def run(group: pd.DataFrame) -> pd.DataFrame:
         """Whole copies for each cell of a source, longest documents first."""
         group = group.sort_values(["size", "cell"], ascending=[False, True])
-        tilt = group["tilt"].fillna(0.0).to_numpy(float)
-        with np.errstate(over="ignore", invalid="ignore"):
-            rate = np.where(np.isinf(tilt), max_copies,
-                            np.minimum(max_copies, np.exp(tilt * group["size"] / UNIT)))
+        sizes, numbers = group["size"].to_numpy(float), group["n"].to_numpy(float)
+        tilt = solve_tilt(sizes, numbers, float(group["target"].iloc[0]), max_copies) if sizes.any() else 0.0
+        rates = np.exp(np.minimum(np.multiply(tilt, sizes, where=sizes > 0, out=np.zeros(len(sizes))) / UNIT,
+                                  np.log(max_copies)))
         copies, owed = [], 0.0
-        for size, n, r in zip(group["size"].tolist(), group["n"].tolist(), rate.tolist()):
+        for size, n, rate in zip(sizes.tolist(), group["n"].tolist(), rates.tolist()):
             if size == 0:
                 copies.append(n)
                 continue
-            wanted = n * r * size + owed
+            wanted = n * rate * size + owed
             taken = min(max(round(wanted / size), 0), n * max_copies)
             owed = wanted - taken * size
             copies.append(taken)
@@ -143,12 +125,9 @@ def mix_sources(docs: DataFrame, weights: list[int], max_copies: int = MAX_COPIE
              .withColumnRenamed("__cell", "cell").checkpoint())
     totals = cells.groupBy("source").agg(F.sum(F.col("n") * F.col("size")).alias("source_size"))
     targets = source_targets(totals, weights, max_copies).checkpoint()
-    by_size = cells.where("size > 0").groupBy("source", "size").agg(F.sum("n").alias("n"))
-    tilts = solve_tilts(by_size, targets, max_copies).withColumnRenamed("source", "key")
-    known = targets.join(tilts, F.col("source").eqNullSafe(F.col("key")), "left").select(
-        F.col("source").alias("of"), "source_size", "target", "tilt")
-    plan = (cells.join(known, F.col("source").eqNullSafe(F.col("of"))).groupBy("source")
-            .applyInPandas(_round_copies(max_copies),
+    plan = (cells.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
+            .groupBy("source")
+            .applyInPandas(_copies_of_source(max_copies),
                            "cell long, n long, source_size long, target double, copies long")
             .withColumnRenamed("cell", "__cell"))
     place = F.row_number().over(Window.partitionBy("__cell").orderBy(column(key)))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estate_analytics.llm.frames import add_columns, id_remainder, read
+from estate_analytics.session import ensure_checkpoint_dir
 
 #: Labelled documents that the lexicon and the model are fitted on, about.
 MAX_LABELLED = 20_000
@@ -25,6 +26,8 @@ MAX_LABELLED = 20_000
 MAX_TERMS, MIN_TOXIC = 2_000, 4
 #: Log odds from which a term belongs to the lexicon.
 MIN_WEIGHT = 2.0
+#: Words in at least this share of the toxic documents are also found misspelled.
+MISSPELLED_FROM = 0.05
 STEMS = (5, 6, 7)
 WINDOW = 6
 #: Words that mark reported speech, and words that address someone, in the corpus's languages.
@@ -44,38 +47,42 @@ def terms_of(text: str | None) -> set[str]:
     return words.union(*({w[:n] + "*" for w in words if len(w) > n} for n in STEMS))
 
 
-class Lexicon:
-    """Weighted terms; finds the one that a word is, begins with, or misspells by one edit."""
+class Lexicon(dict):
+    """Weighted terms; maps a word to the one that it is, begins with, or misspells by one edit.
 
-    def __init__(self, weights: dict[str, float]):
+    The value is the term's weight and the edits between them, or None. Signs
+    around the word do not count. Answers are kept for words that return.
+    """
+
+    def __init__(self, weights: dict[str, float], common: set[str] | None = None):
+        """``common`` are the words to find misspelled too; by default all."""
+        super().__init__()
         self.words = {t: w for t, w in weights.items() if not t.endswith("*")}
         self.stems = {t[:-1]: w for t, w in weights.items() if t.endswith("*")}
         self.root: dict = {}
-        self.heads, self.tails = set(), set()
+        self.halves: set[tuple[int, str]] = set()
         for term, weight in self.words.items():
-            if len(term) >= 5 and term.isalpha():
-                # One edit leaves the first or the last two letters as they are.
-                self.heads.add(term[:2])
-                self.tails.add(term[-2:])
+            if len(term) >= 5 and term.isalpha() and (common is None or term in common):
+                # One edit leaves one half of the term as it is.
+                half = len(term) // 2
+                self.halves |= {(len(term), term[:half]), (-len(term), term[half:])}
                 node = self.root
                 for letter in term:
                     node = node.setdefault(letter, {})
                 node[""] = weight
-        self.seen: dict[str, tuple[float, int] | None] = {}
 
-    def find(self, word: str) -> tuple[float, int] | None:
-        """The weight of the word's term and the edits between them, or None."""
-        if word not in self.seen:
-            if len(self.seen) > 300_000:
-                self.seen.clear()
-            self.seen[word] = self._find(word)
-        return self.seen[word]
+    def __missing__(self, word: str) -> tuple[float, int] | None:
+        if len(self) > 300_000:
+            self.clear()
+        self[word] = found = self.look_up(word.strip(_EDGES))
+        return found
 
-    def _find(self, word: str) -> tuple[float, int] | None:
+    def look_up(self, word: str) -> tuple[float, int] | None:
         stems = [self.stems[word[:n]] for n in STEMS if word[:n] in self.stems and len(word) > n]
         if word in self.words or stems:
             return max([self.words.get(word, 0.0), *stems]), 0
-        if 4 <= len(word) <= 40 and (word[:2] in self.heads or word[-2:] in self.tails):
+        if any((n, word[:n // 2]) in self.halves or (-n, word[n // 2 - n:]) in self.halves
+               for n in range(max(5, len(word) - 1), len(word) + 2)):
             weight = self.misspelled(word)
             return (weight, 1) if weight else None
         return None
@@ -107,14 +114,14 @@ class Lexicon:
 
 def describe(text: str | None, lexicon: Lexicon) -> list[float]:
     """Hits of the lexicon in a text and their contexts, as the model's inputs."""
-    words = split_words(text)
-    hit = {w: found for w in set(words) if (found := lexicon.find(w))}
+    words = (text or "").lower().split()
+    hit = {w: found for w in set(words) if (found := lexicon[w])}
     if not hit:
         return [0.0] * 6 + [math.log1p(len(words))]
     times = quoted = addressed = edited = 0
     for k, word in enumerate(words):
         if word in hit:
-            around = words[max(0, k - WINDOW):k + WINDOW + 1]
+            around = [w.strip(_EDGES) for w in words[max(0, k - WINDOW):k + WINDOW + 1]]
             times += 1
             quoted += not REPORTING.isdisjoint(around)
             addressed += not ADDRESS.isdisjoint(around)
@@ -137,8 +144,8 @@ def _counts(labelled: DataFrame, known: frozenset[str] | None) -> DataFrame:
     return labelled.select("text").mapInArrow(count, "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
 
 
-def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
-    """Terms with their log odds, from ``text`` and ``toxic`` (0 or 1)."""
+def learn_lexicon(labelled: DataFrame) -> tuple[dict[str, float], set[str]]:
+    """Terms with their log odds, and the common ones, from ``text`` and ``toxic`` (0 or 1)."""
     n = {r.toxic: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     toxic = (_counts(labelled.where("toxic = 1"), None).where(F.col("n") >= MIN_TOXIC)
              .orderBy(F.desc("n"), "term").limit(20 * MAX_TERMS).collect())
@@ -146,7 +153,7 @@ def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
     weights = {r.term: math.log((r.n + 0.5) / (n.get(1, 0) + 1))
                - math.log((clean.get(r.term, 0) + 0.5) / (n.get(0, 0) + 1)) for r in toxic}
     best = sorted((-w, t) for t, w in weights.items() if w >= MIN_WEIGHT)[:MAX_TERMS]
-    return {t: -w for w, t in best}
+    return {t: -w for w, t in best}, {r.term for r in toxic if r.n >= MISSPELLED_FROM * n.get(1, 0)}
 
 
 def score_toxicity(docs: DataFrame, labelled: DataFrame, text: str = "text") -> DataFrame:
@@ -157,14 +164,15 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, text: str = "text") ->
     """
     labelled = labelled.where("toxic IN (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"))
     share = min(1.0, MAX_LABELLED / max(1, labelled.count()))
-    labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
+    ensure_checkpoint_dir(docs.sparkSession)
+    labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)).checkpoint()
     kinds = {r.toxic for r in labelled.select("toxic").distinct().collect()}
     if len(kinds) < 2:
         return docs.withColumn("score", F.lit(float(max(kinds, default=0))))
-    weights = learn_lexicon(labelled)
+    weights, common = learn_lexicon(labelled)
 
     def inputs():
-        lexicon = Lexicon(weights)
+        lexicon = Lexicon(weights, common)
         return lambda values: [[describe(v, lexicon) for v in values]]
 
     known = add_columns(labelled, "text", "inputs array<double>", inputs)
@@ -173,7 +181,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, text: str = "text") ->
     factors, base = model.coefficients.toArray().tolist(), float(model.intercept)
 
     def score():
-        lexicon = Lexicon(weights)
+        lexicon = Lexicon(weights, common)
 
         def run(values):
             margins = [base + sum(a * b for a, b in zip(factors, describe(v, lexicon))) for v in values]
