@@ -120,9 +120,8 @@ def mix_sources(docs: DataFrame, weights: list[int], max_copies: int = MAX_COPIE
     # A cell holds the documents of one source and size, dealt into CELLS parts by key.
     sized = kept.withColumn("size", word_count(column(text))).withColumn(
         "__cell", F.xxhash64(column(source), "size", F.pmod(F.xxhash64(column(key)), F.lit(CELLS))))
-    cells = (sized.groupBy("__cell").agg(F.first(column(source)).alias("source"),
-                                         F.first("size").alias("size"), F.count("*").alias("n"))
-             .withColumnRenamed("__cell", "cell").checkpoint())
+    cells = (sized.groupBy(F.col("__cell").alias("cell"), column(source).alias("source"), "size")
+             .agg(F.count("*").alias("n")).checkpoint())
     totals = cells.groupBy("source").agg(F.sum(F.col("n") * F.col("size")).alias("source_size"))
     targets = source_targets(totals, weights, max_copies).checkpoint()
     plan = (cells.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
