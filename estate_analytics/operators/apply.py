@@ -58,6 +58,26 @@ class EntityRules:
         return out
 
 
+#: Columns that a change may leave out but never set to null.
+NEVER_NULL: dict[str, tuple[str, ...]] = {
+    "users": ("name", "email", "role", "status"),
+    "projects": ("company_id", "name", "location", "status"),
+    "clusters": ("project_id", "name", "planned_units"),
+    "units": ("cluster_id", "unit_number", "build_status", "progress_pct"),
+    "assignments": ("user_id", "unit_id", "purchased_on", "status", "payment_method", "price", "paid_total"),
+    "progress": ("unit_id", "stage", "progress_pct", "reported_on"),
+}
+
+
+def _clears_never_null(typed: DataFrame, entity: str, fields: Column) -> Column:
+    """Whether one of the request's ``fields`` sets a never-null column to null."""
+    found = F.lit(False)
+    for c in NEVER_NULL.get(entity, ()):
+        if c in typed.columns:
+            found = found | (F.coalesce(F.array_contains(fields, c), F.lit(False)) & F.col(c).isNull())
+    return found
+
+
 RULES: dict[str, EntityRules] = {
     "users": EntityRules(
         "users", ("name", "phone", "status"), required=("name", "email"),
@@ -155,7 +175,8 @@ def apply_inserts(tables, rules: EntityRules, changes: DataFrame, auth: DataFram
     typed = typed.withColumn("pre_error", _first_error(
         (~F.coalesce(F.col("allowed"), F.lit(False)), FORBIDDEN),
         (~F.col("is_object") | (F.size("type_errors") > 0)
-         | F.coalesce(required_missing, F.lit(False)) | ~rules_ok, VALIDATION),
+         | F.coalesce(required_missing, F.lit(False)) | ~rules_ok
+         | _clears_never_null(typed, entity, F.col("set_fields")), VALIDATION),
         (F.col("ref_missing"), NOT_FOUND)))
     typed = typed.withColumn("conflict", F.lit(False))
     stored = tables[entity]
@@ -220,7 +241,8 @@ def apply_patches(tables, rules: EntityRules, table: DataFrame, changes: DataFra
     typed = typed.withColumn("pre_error", _first_error(
         (F.col("found").isNull(), NOT_FOUND),
         (~F.coalesce(F.col("allowed"), F.lit(False)), FORBIDDEN),
-        (~F.col("is_object") | (F.size("bad_types") > 0), VALIDATION)))
+        (~F.col("is_object") | (F.size("bad_types") > 0)
+         | _clears_never_null(typed, entity, F.col("patched_fields")), VALIDATION)))
     good = typed.where(F.col("pre_error").isNull())
     order = F.struct("seq", "request_id")
     aggs = [F.max(F.struct("seq", "request_id")).alias("_last")]

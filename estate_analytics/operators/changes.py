@@ -258,8 +258,8 @@ def assign_row_ids(tables, changes: DataFrame) -> DataFrame:
     among the new ids and distinct from every stored id.
 
     The id is a hash of (entity, batch_id, seq). A hash that meets a stored id
-    or another new id is drawn again with a salt; a second meeting would need a
-    122-bit collision twice.
+    or another new id is drawn again with the request's own id, so requests that
+    share entity, batch and position still differ.
     """
     r = distinct_requests(changes.where(F.col("op") == INSERT)).select(
         "request_id", "entity", "batch_id", "seq")
@@ -270,5 +270,5 @@ def assign_row_ids(tables, changes: DataFrame) -> DataFrame:
               .withColumn("clash", F.coalesce("taken", F.lit(False)) | (F.col("uses") > 1)))
     return marked.select(
         "request_id", "entity",
-        F.when(F.col("clash"), stable_uuid("entity", "batch_id", "seq", F.lit("salt-1")))
+        F.when(F.col("clash"), stable_uuid("entity", "batch_id", "seq", "request_id"))
         .otherwise(F.col("new_id")).alias("new_id"))

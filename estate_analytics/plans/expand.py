@@ -21,13 +21,13 @@ from estate_analytics.sources.tables import load_tables
 MONEY = T.DecimalType(15, 2)
 AREA = T.DecimalType(10, 2)
 
-#: Default house types: (name, land area m², building area m²).
-HOUSE_TYPES = [("Tipe 36", 72, 36), ("Tipe 45", 90, 45), ("Tipe 60", 120, 60), ("Tipe 72", 150, 72)]
+#: House types that the registered job plans with: (name, land area m², building area m²).
+PLANNED_TYPES = [("36/72", 72, 36), ("54/108", 108, 54), ("Ruko 3 Lantai", 90, 210)]
 
-#: Default construction stages with the cumulative percent reached at each.
-STAGES = [("Persiapan Lahan", 10), ("Pondasi", 25), ("Struktur Beton", 45),
-          ("Dinding & Plesteran", 65), ("Atap & Rangka Baja", 80),
-          ("Finishing & Pengecatan", 95), ("Serah Terima Unit (STU)", 100)]
+#: Stages that site reports use, with the cumulative percent that the registered job gives each.
+REPORTED_STAGES = [("Site clearing", 8), ("Foundation", 20), ("Structure", 38), ("Walls", 50), ("Roof", 62),
+                   ("Electrical and plumbing", 72), ("Plastering", 82), ("Finishing", 96),
+                   ("Handover check", 100)]
 
 
 def expand_payment_plan(assignments: DataFrame, down_share: float | Decimal = Decimal("0.20")) -> DataFrame:
@@ -62,7 +62,7 @@ def expand_payment_plan(assignments: DataFrame, down_share: float | Decimal = De
                        note.alias("note"))
 
 
-def expand_unit_plan(clusters: DataFrame, house_types=None) -> DataFrame:
+def expand_unit_plan(clusters: DataFrame, house_types: list[tuple]) -> DataFrame:
     """Each cluster's planned units: 'Blok L-u' for u = 1..planned_units, cycling house types.
 
     The letter is the cluster's position within its project (by creation time,
@@ -70,11 +70,10 @@ def expand_unit_plan(clusters: DataFrame, house_types=None) -> DataFrame:
     position comes from a range-partitioned rank rather than a window per
     project.
     """
-    types = house_types or HOUSE_TYPES
     palette = F.array(*[F.struct(F.lit(n).alias("house_type"),
                                  F.lit(Decimal(str(la))).cast(AREA).alias("land_area"),
                                  F.lit(Decimal(str(ba))).cast(AREA).alias("building_area"))
-                        for n, la, ba in types])
+                        for n, la, ba in house_types])
     positions = rank_within(clusters.select("id", "project_id", "created_at", "planned_units"),
                             ["project_id"], [F.col("created_at").asc(), F.col("id").asc()])
     lettered = (positions.withColumn("i", F.col("rank") - 1)
@@ -82,7 +81,7 @@ def expand_unit_plan(clusters: DataFrame, house_types=None) -> DataFrame:
                 .where(F.col("planned_units") >= 1))
     units = lettered.select(F.col("id").alias("cluster_id"), "letter",
                             F.explode(F.sequence(F.lit(1), F.col("planned_units"))).alias("u"))
-    kind = F.element_at(palette, F.pmod(F.col("u") - 1, F.lit(len(types))) + 1)
+    kind = F.element_at(palette, F.pmod(F.col("u") - 1, F.lit(len(house_types))) + 1)
     return units.select("cluster_id",
                         F.format_string("Blok %s-%d", F.col("letter"), F.col("u")).alias("unit_number"),
                         kind["house_type"].alias("house_type"), kind["land_area"].alias("land_area"),
@@ -91,9 +90,8 @@ def expand_unit_plan(clusters: DataFrame, house_types=None) -> DataFrame:
                         F.lit(NOT_STARTED).alias("build_status"))
 
 
-def expand_milestones(units: DataFrame, stages=None) -> DataFrame:
+def expand_milestones(units: DataFrame, stages: list[tuple[str, int]]) -> DataFrame:
     """One report per stage whose cumulative percent is at most the unit's stored percent."""
-    stages = stages or STAGES
     pcts = [p for _, p in stages]
     if any(b <= a for a, b in zip(pcts, pcts[1:])) or pcts[-1] != 100:
         raise ValueError("stage percents must increase strictly and end at 100")
@@ -110,11 +108,11 @@ def expand_payment_plan_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expand_unit_plan_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return expand_unit_plan(load_tables(spark, data_dir).clusters)
+    return expand_unit_plan(load_tables(spark, data_dir).clusters, PLANNED_TYPES)
 
 
 def expand_milestones_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return expand_milestones(load_tables(spark, data_dir).units)
+    return expand_milestones(load_tables(spark, data_dir).units, REPORTED_STAGES)
 
 
 EXPAND_PAYMENT_PLAN_SQL = """
@@ -134,22 +132,22 @@ FROM b, range(1, k + 1) r(n) WHERE k >= 1
 """
 
 EXPAND_MILESTONES_SQL = """
-WITH s(stage_no, stage, pct) AS (VALUES (1, 'Persiapan Lahan', 10), (2, 'Pondasi', 25),
-  (3, 'Struktur Beton', 45), (4, 'Dinding & Plesteran', 65), (5, 'Atap & Rangka Baja', 80),
-  (6, 'Finishing & Pengecatan', 95), (7, 'Serah Terima Unit (STU)', 100))
+WITH s(stage_no, stage, pct) AS (VALUES (1, 'Site clearing', 8), (2, 'Foundation', 20), (3, 'Structure', 38),
+  (4, 'Walls', 50), (5, 'Roof', 62), (6, 'Electrical and plumbing', 72), (7, 'Plastering', 82),
+  (8, 'Finishing', 96), (9, 'Handover check', 100))
 SELECT u.id AS unit_id, s.stage_no::INTEGER AS stage_no, s.stage, s.pct::SMALLINT AS progress_pct
 FROM units u JOIN s ON s.pct <= u.progress_pct
 """
 
 EXPAND_UNIT_PLAN_SQL = """
-WITH h(j, house_type, land_area, building_area) AS (VALUES (0, 'Tipe 36', 72, 36),
-  (1, 'Tipe 45', 90, 45), (2, 'Tipe 60', 120, 60), (3, 'Tipe 72', 150, 72)),
+WITH h(j, house_type, land_area, building_area) AS (VALUES (0, '36/72', 72, 36), (1, '54/108', 108, 54),
+  (2, 'Ruko 3 Lantai', 90, 210)),
 c AS (SELECT id, planned_units,
              chr(65 + ((row_number() OVER (PARTITION BY project_id ORDER BY created_at, id) - 1) % 26)::INTEGER) AS letter
       FROM clusters)
 SELECT c.id AS cluster_id, 'Blok ' || c.letter || '-' || u AS unit_number, h.house_type,
        h.land_area::DECIMAL(10,2) AS land_area, h.building_area::DECIMAL(10,2) AS building_area,
        0::SMALLINT AS progress_pct, 'not_started' AS build_status
-FROM c, range(1, c.planned_units + 1) r(u) JOIN h ON h.j = (u - 1) % 4
+FROM c, range(1, c.planned_units + 1) r(u) JOIN h ON h.j = (u - 1) % 3
 WHERE c.planned_units >= 1
 """

@@ -2,6 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from estate_analytics.operators.changes import assign_row_ids
 from estate_analytics.operators.authorize import authorize_changes
 from estate_analytics.plans import apply as P
 from estate_analytics.sources.tables import load_tables
@@ -84,3 +85,22 @@ def test_patches_of_one_row_stand_or_fall_together(spark, sf_mid, tmp_path):
     tt = _with_requests(spark, t, rows)
     out = {r.request_id: r.applied for r in P.apply_entity_changes(tt, "assignments").collect()}
     assert out == {"q1": False, "q2": False}
+
+
+def test_never_null_columns_stay_set(spark, sf_mid):
+    """Made-up patches: a null name is refused, a null description clears the column."""
+    t = load_tables(spark, sf_mid)
+    admins = t.users.where("role = 'admin' AND status = 'active'").select("company_id", F.col("id").alias("admin"))
+    row = t.projects.where("length(trim(name)) > 3").join(admins, "company_id").orderBy("id", "admin").first()
+    admin = row.admin
+    tt = _with_requests(spark, t, [
+        ("null-name", "b1", 1, "projects", "patch", row.id, admin, '{"name": null, "status": null}'),
+        ("null-text", "b2", 2, "projects", "patch", row.id, admin, '{"description": null}')])
+    rows = P.apply_entity_changes(tt, "projects").collect()
+    assert {r.request_id: r.error for r in rows} == {"null-name": "VALIDATION_ERROR", "null-text": None}
+
+
+def test_new_ids_differ_for_requests_in_one_place(spark, sf_mid):
+    t = load_tables(spark, sf_mid)
+    tt = _with_requests(spark, t, [(f"twin-{k}", "b1", 1, "projects", "insert", None, None, "{}") for k in range(2)])
+    assert len({r.new_id for r in assign_row_ids(tt, tt.change_requests).collect()}) == 2

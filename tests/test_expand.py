@@ -13,8 +13,8 @@ def test_expansions_match_sql(spark, request, folder):
     path = request.getfixturevalue(folder)
     t = load_tables(spark, path)
     assert_same(X.expand_payment_plan(t.assignments), X.EXPAND_PAYMENT_PLAN_SQL, path)
-    assert_same(X.expand_milestones(t.units), X.EXPAND_MILESTONES_SQL, path)
-    assert_same(X.expand_unit_plan(t.clusters), X.EXPAND_UNIT_PLAN_SQL, path)
+    assert_same(X.expand_milestones(t.units, X.REPORTED_STAGES), X.EXPAND_MILESTONES_SQL, path)
+    assert_same(X.expand_unit_plan(t.clusters, X.PLANNED_TYPES), X.EXPAND_UNIT_PLAN_SQL, path)
 
 
 def test_instalments_have_no_remainder_correction(spark):
@@ -32,9 +32,13 @@ def test_instalments_have_no_remainder_correction(spark):
     assert {r.assignment_id for r in out} == {"a", "b"}
 
 
+# Made up: seven stages in steps of ten percent, and the rest.
+STAGES = [(f"stage {k}", 10 * k) for k in range(1, 7)] + [("done", 100)]
+
+
 def test_milestones_below_first_stage_yield_nothing(spark):
     df = spark.createDataFrame([("u1", 9), ("u2", 45), ("u3", 100)], "id string, progress_pct short")
     got = {}
-    for r in X.expand_milestones(df).collect():
+    for r in X.expand_milestones(df, STAGES).collect():
         got.setdefault(r.unit_id, []).append(r.stage_no)
-    assert got == {"u2": [1, 2, 3], "u3": list(range(1, 8))}
+    assert got == {"u2": [1, 2, 3, 4], "u3": list(range(1, 8))}
