@@ -26,9 +26,10 @@ from estate_analytics.operators.admission import admit_payments
 from estate_analytics.operators.authorize import authorize_changes
 from estate_analytics.operators.rollups import refresh_touched
 from estate_analytics.plans import deletes as D
+from estate_analytics.plans import intake
 from estate_analytics.session import ensure_checkpoint_dir, shared_dir
 from estate_analytics.sources.files import write_tables
-from estate_analytics.sources.schemas import SCHEMAS
+from estate_analytics.sources.schemas import MAX_FILES_PER_UPLOAD, SCHEMAS
 from estate_analytics.sources.tables import Tables, load_tables
 
 ENTITY_ORDER = ("companies", "users", "projects", "clusters", "units", "assignments", "payments",
@@ -86,6 +87,8 @@ class ChangeRun:
         self.present = {(r.entity, r.op) for r in
                         self.changes.select("entity", "op").distinct().collect()}
         self._typed: dict[str, DataFrame] = {}
+        #: Contracts removed by this run: ``user_id``, ``unit_id`` and the ``ended`` position in the queue.
+        self.ended: DataFrame | None = None
 
     def has(self, entity: str, op: str) -> bool:
         return (entity, op) in self.present
@@ -121,9 +124,18 @@ class ChangeRun:
     def add_result(self, entity: str, res: DataFrame) -> None:
         self.results.append((entity, _freeze(res)))
 
-    def result(self, entity: str | None = None) -> DataFrame:
-        """Decisions so far, of one entity or of all."""
-        frames = [df for e, df in self.results if entity is None or e == entity]
+    def insert_batches(self, entity: str, decided: DataFrame, rows) -> None:
+        """Record inserts that :mod:`estate_analytics.plans.intake` decided, and add their ``rows``."""
+        decided = _freeze(decided.join(self.new_ids, "request_id", "left"))
+        applied = F.col("error").isNull()
+        self.add_result(entity, decided.select(
+            "request_id", "entity", "op", "target_id", "seq", applied.alias("applied"), "error",
+            F.when(applied, F.col("new_id")).alias("new_id")))
+        self.update(**{entity: self.t[entity].unionByName(rows(decided.where(applied), self.as_of))})
+
+    def result(self, since: int = 0) -> DataFrame:
+        """Decisions so far, or those added after the first ``since`` steps."""
+        frames = [df for _, df in self.results[since:]]
         out = frames[0] if frames else _empty_results(self.t.spark)
         for r in frames[1:]:
             out = out.unionByName(r)
@@ -132,6 +144,52 @@ class ChangeRun:
 
 # --- per entity --------------------------------------------------------------------------
 
+def _companies(run: ChangeRun) -> None:
+    if run.has("companies", C.INSERT):
+        run.insert_batches("companies", intake.decide_companies(run.t.replace(change_requests=run.changes)),
+                           intake.company_rows)
+
+
+def _units(run: ChangeRun) -> None:
+    """Unit inserts: each batch whole or not at all."""
+    if run.has("units", C.INSERT):
+        reqs, _ = intake.decide_unit_batches(run.t.replace(change_requests=run.changes), run.auth)
+        run.insert_batches("units", intake.with_batch_errors(reqs), intake.unit_rows)
+
+
+def _uploads(run: ChangeRun) -> None:
+    """Media inserts: each upload whole or not at all, within the limit of files."""
+    if not run.has("media", C.INSERT):
+        return
+    files = intake.upload_checks(run.t.replace(change_requests=run.changes))
+    counts = files.groupBy("batch_id").agg(F.count(F.lit(1)).alias("files"))
+    error = (F.when(~F.coalesce("allowed", F.lit(False)), F.lit(A.FORBIDDEN))
+             .when(F.col("unit_ref").isNotNull() & F.col("unit_ok").isNull(), F.lit(A.NOT_FOUND))
+             .when(F.col("fail") | (F.col("files") > MAX_FILES_PER_UPLOAD), F.lit(A.VALIDATION)))
+    checked = (files.join(counts, "batch_id").join(run.auth.select("request_id", "allowed"), "request_id", "left")
+               .withColumn("own_error", error))
+    run.insert_batches("media", intake.with_batch_errors(checked), intake.upload_rows)
+
+
+def _split_early(reqs: DataFrame, ended: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
+    """Set aside deletes queued before the delete of a contract that held their target in place.
+
+    ``ended`` holds ``target_id`` and ``ended``. Deletes are applied entity by
+    entity, so without this an earlier request would profit from a later one.
+    """
+    if ended is None:
+        return reqs, None
+    last = ended.groupBy("target_id").agg(F.max("ended").alias("ended"))
+    early = _freeze(reqs.join(last, "target_id").where(F.col("seq") < F.col("ended")).select(*reqs.columns))
+    return reqs.join(early.select("request_id"), "request_id", "left_anti"), early
+
+
+def _refuse_early(run: ChangeRun, entity: str, early: DataFrame | None) -> None:
+    if early is not None:
+        blocked = early.select("target_id").distinct().withColumn("outcome", F.lit("blocked"))
+        run.add_result(entity, _delete_results(early, run.auth, blocked, "target_id"))
+
+
 def _allowed(outcomes: DataFrame, reqs: DataFrame, auth: DataFrame, key: str) -> DataFrame:
     """Decisions for targets named by at least one authorised delete request."""
     ok = _allowed_targets(reqs, auth).withColumnRenamed("id", key)
@@ -144,7 +202,9 @@ def _users(run: ChangeRun, inserts: bool = True, patches: bool = True, deletes:
     if patches:
         run.patch("users")
     if deletes and run.has("users", C.DELETE):
-        reqs = _deletes(run.changes, "users")
+        ended = None if run.ended is None else run.ended.select(F.col("user_id").alias("target_id"), "ended")
+        reqs, early = _split_early(_deletes(run.changes, "users"), ended)
+        _refuse_early(run, "users", early)
         outcomes = _freeze(D.delete_users(run.t, reqs.select("target_id")))
         run.add_result("users", _delete_results(reqs, run.auth, outcomes, "user_id"))
         removed = _allowed(outcomes, reqs, run.auth, "user_id").where(F.col("outcome") == "removed")
@@ -169,7 +229,12 @@ def _projects(run: ChangeRun, inserts: bool = True, patches: bool = True,
     if patches:
         run.patch("projects")
     if deletes and run.has("projects", C.DELETE):
-        reqs = _deletes(run.changes, "projects")
+        ended = None if run.ended is None else (
+            run.ended.join(run.t.units.select(F.col("id").alias("unit_id"), "cluster_id"), "unit_id")
+            .join(run.t.clusters.select(F.col("id").alias("cluster_id"), "project_id"), "cluster_id")
+            .select(F.col("project_id").alias("target_id"), "ended"))
+        reqs, early = _split_early(_deletes(run.changes, "projects"), ended)
+        _refuse_early(run, "projects", early)
         listed = _freeze(D.delete_projects_cascade(run.t, reqs.select("target_id")))
         root = (listed.where(F.col("table_name") == "projects")
                 .select(F.col("id").alias("project_id"), "outcome"))
@@ -219,6 +284,9 @@ def _assignments(run: ChangeRun, inserts: bool = True, patches: bool = True,
         outcomes = reqs.select("target_id").distinct().join(exists, "target_id", "left")
         run.add_result("assignments", _delete_results(reqs, run.auth, outcomes, "target_id"))
         ids = _allowed_targets(reqs, run.auth)
+        when = (reqs.join(run.auth.where(F.col("allowed")).select("request_id"), "request_id", "left_semi")
+                .groupBy(F.col("target_id").alias("id")).agg(F.min("seq").alias("ended")))
+        run.ended = _freeze(run.t.assignments.join(when, "id").select("user_id", "unit_id", "ended"))
         # A contract's payments go with it.
         run.update(
             assignments=run.t.assignments.join(ids, "id", "left_anti"),
@@ -265,7 +333,7 @@ def _progress(run: ChangeRun, inserts: bool = True, patches: bool = True,
     if not ((inserts and run.has("progress", C.INSERT)) or (patches and run.has("progress", C.PATCH))
             or (deletes and run.has("progress", C.DELETE))):
         return
-    before = run.t.progress.select("id", F.col("unit_id").alias("old_unit"))
+    before, done = run.t.progress.select("id", F.col("unit_id").alias("old_unit")), len(run.results)
     if inserts:
         run.insert("progress")
     if patches:
@@ -283,8 +351,8 @@ def _progress(run: ChangeRun, inserts: bool = True, patches: bool = True,
                  .withColumn("progress_id", F.when(F.col("_unlink"), F.lit(None).cast("string"))
                              .otherwise(F.col("progress_id"))).select(*run.t.media.columns))
         run.update(progress=run.t.progress.join(ids, "id", "left_anti"), media=media)
-    # Old and new units of every changed report are refreshed.
-    changed = run.result("progress").where(F.col("applied"))
+    # Old and new units of every report changed in this step are refreshed.
+    changed = run.result(since=done).where(F.col("applied"))
     new_side = (run.t.progress.join(changed.select(F.coalesce("target_id", "new_id").alias("id")),
                                     "id", "left_semi").select("unit_id"))
     old_side = (before.join(changed.select(F.col("target_id").alias("id")), "id", "left_semi")
@@ -339,16 +407,23 @@ def apply_change_set(t: Tables, policy: str = "strict", as_of=None, after_seq: i
 
     Requests with ``seq`` at or below ``after_seq`` were applied by an earlier
     run and are skipped, so a run can resume after the last applied request.
-    Unit inserts, company inserts and media uploads have their own batch rules
-    and are applied by :mod:`estate_analytics.plans.intake`; here their
-    requests are authorised and reported like the others.
+    Company inserts, unit inserts and media uploads follow the rules of
+    :mod:`estate_analytics.plans.intake`; a request of a refused batch that has
+    no fault of its own gets the error of the batch's first failing request.
+    Every distinct request is in the result once. Those whose operation does
+    not exist for their entity are refused.
     """
     changes = t.change_requests if after_seq is None else t.change_requests.where(F.col("seq") > after_seq)
     run = ChangeRun(t, changes, policy, as_of)
     # Inserts, parents before children, so a child may name a parent inserted in the same set.
-    for entity in ("users", "projects", "clusters", "assignments", "progress"):
+    _companies(run)
+    for entity in ("users", "projects", "clusters"):
+        STEPS[entity](run, patches=False, deletes=False)
+    _units(run)
+    for entity in ("assignments", "progress"):
         STEPS[entity](run, patches=False, deletes=False)
     _payments(run)
+    _uploads(run)
     for entity in ("users", "projects", "clusters", "assignments", "progress"):
         STEPS[entity](run, inserts=False, deletes=False)
     run.patch("units")
@@ -356,6 +431,12 @@ def apply_change_set(t: Tables, policy: str = "strict", as_of=None, after_seq: i
     _media_deletes(run)
     for entity in ("progress", "assignments", "clusters", "projects", "users"):
         STEPS[entity](run, inserts=False, patches=False)
+    rest = (C.distinct_requests(run.changes).join(run.result().select("request_id"), "request_id", "left_anti")
+            .join(run.auth.select("request_id", "allowed"), "request_id", "left"))
+    run.add_result("rest", rest.select(
+        "request_id", "entity", "op", "target_id", "seq", F.lit(False).alias("applied"),
+        F.when(F.col("allowed"), F.lit(A.VALIDATION)).otherwise(F.lit(A.FORBIDDEN)).alias("error"),
+        F.lit(None).cast("string").alias("new_id")))
     out = run.result()
     if out_dir is not None:
         write_tables(out_dir, {name: run.t[name] for name in ENTITY_ORDER})

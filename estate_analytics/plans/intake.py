@@ -49,8 +49,8 @@ def _new_ids(t: Tables) -> DataFrame:
 
 # --- companies -------------------------------------------------------------------------
 
-def apply_company_changes(t: Tables, as_of=None, out_dir: str | None = None) -> DataFrame:
-    """Decide each company insert: FORBIDDEN, VALIDATION_ERROR, CONFLICT or applied."""
+def decide_companies(t: Tables) -> DataFrame:
+    """Company inserts with ``error``: FORBIDDEN, VALIDATION_ERROR, CONFLICT or null if applied."""
     r = _requests(t, "companies", C.INSERT)
     v = F.col("v")
     name = B.text_value(v, "name")
@@ -63,22 +63,38 @@ def apply_company_changes(t: Tables, as_of=None, out_dir: str | None = None) ->
     passing = r.where(F.col("first_error").isNull())
     winners = (passing.groupBy("code_value")
                .agg(F.min_by("request_id", F.struct("seq", "request_id")).alias("winner")))
-    decided = (r.join(taken, "code_value", "left").join(winners, "code_value", "left")
-               .withColumn("error", F.coalesce(
-                   F.col("first_error"),
-                   F.when(F.col("taken") | (F.col("winner") != F.col("request_id")), F.lit(CONFLICT))))
-               .withColumn("applied", F.col("error").isNull()))
-    out = decided.select("request_id", "seq", "applied", "error")
+    return (r.join(taken, "code_value", "left").join(winners, "code_value", "left")
+            .withColumn("error", F.coalesce(
+                F.col("first_error"),
+                F.when(F.col("taken") | (F.col("winner") != F.col("request_id")), F.lit(CONFLICT)))))
+
+
+def company_rows(applied: DataFrame, as_of=None) -> DataFrame:
+    """Table rows of applied company inserts that have their ``new_id``."""
+    v, stamp = F.col("v"), _stamp(as_of)
+    return applied.select(F.col("new_id").alias("id"), F.col("name_value").alias("name"),
+                          F.col("code_value").alias("code"),
+                          B.text_value(v, "address").alias("address"),
+                          B.text_value(v, "logo_url").alias("logo_url"),
+                          stamp.alias("created_at"), stamp.alias("updated_at"), "seq")
+
+
+def apply_company_changes(t: Tables, as_of=None, out_dir: str | None = None) -> DataFrame:
+    """Decide each company insert: FORBIDDEN, VALIDATION_ERROR, CONFLICT or applied."""
+    decided = decide_companies(t)
     if out_dir is not None:
-        stamp = _stamp(as_of)
-        new_rows = (decided.where(F.col("applied")).join(_new_ids(t), "request_id", "inner")
-                    .select(F.col("new_id").alias("id"), F.col("name_value").alias("name"),
-                            F.col("code_value").alias("code"),
-                            B.text_value(v, "address").alias("address"),
-                            B.text_value(v, "logo_url").alias("logo_url"),
-                            stamp.alias("created_at"), stamp.alias("updated_at"), "seq"))
-        write_tables(out_dir, {"companies": t.companies.unionByName(new_rows)})
-    return out
+        applied = decided.where(F.col("error").isNull()).join(_new_ids(t), "request_id", "inner")
+        write_tables(out_dir, {"companies": t.companies.unionByName(company_rows(applied, as_of))})
+    return decided.select("request_id", "seq", F.col("error").isNull().alias("applied"), "error")
+
+
+def with_batch_errors(requests: DataFrame) -> DataFrame:
+    """Add ``error`` to requests of all-or-nothing batches: a request's ``own_error``, or else
+    that of the first failing request of its batch."""
+    first = (requests.where(F.col("own_error").isNotNull()).groupBy("batch_id")
+             .agg(F.min_by("own_error", F.struct("seq", "request_id")).alias("batch_error")))
+    return (requests.join(first, "batch_id", "left")
+            .withColumn("error", F.coalesce("own_error", "batch_error")).drop("batch_error"))
 
 
 # --- bulk unit loads ---------------------------------------------------------------------
@@ -89,9 +105,16 @@ def _positive_number(field: str) -> Column:
     return B.is_number(v, field) & F.coalesce(x > 0, F.lit(False))
 
 
-def unit_insert_checks(t: Tables) -> DataFrame:
-    """Unit insert requests with their key and whether they fail on their own."""
+def unit_insert_checks(t: Tables, auth: DataFrame | None = None) -> DataFrame:
+    """Unit insert requests with their key and whether they fail on their own.
+
+    With ``auth`` (``request_id``, ``allowed``), requests that it does not allow fail too.
+    """
     r = _requests(t, "units", C.INSERT)
+    denied = F.coalesce(F.col("actor_role") != "admin", F.lit(True))
+    if auth is not None:
+        r = r.join(auth.select("request_id", "allowed"), "request_id", "left")
+        denied = denied | ~F.coalesce("allowed", F.lit(False))
     v = F.col("v")
     present = lambda f: B.has_key(F.col("keys"), f)
     cluster = F.when(B.is_text(v, "cluster_id"), B.get_as(v, "cluster_id", "string"))
@@ -102,19 +125,20 @@ def unit_insert_checks(t: Tables) -> DataFrame:
     r = (r.withColumn("cluster_id", cluster).withColumn("unit_number", number)
          .join(clusters, "cluster_id", "left")
          .join(existing, ["cluster_id", "unit_number"], "left"))
-    own_fail = (F.coalesce(F.col("actor_role") != "admin", F.lit(True))
-                | ~F.col("is_object")
-                | ~(is_uuid(F.col("cluster_id")) & F.coalesce(F.col("cluster_ok"), F.lit(False)))
-                | ~F.coalesce(F.length("unit_number") >= 1, F.lit(False))
-                | ~_positive_number("land_area") | ~_positive_number("building_area")
-                | (present("house_type") & ~B.is_text(v, "house_type"))
-                | (present("progress_pct") & ~(B.is_number(v, "progress_pct")
-                                               & F.coalesce((pct >= 0) & (pct <= 100), F.lit(False))))
-                | F.coalesce(F.col("number_taken"), F.lit(False)))
+    invalid = (~F.col("is_object") | ~is_uuid(F.col("cluster_id"))
+               | ~F.coalesce(F.length("unit_number") >= 1, F.lit(False))
+               | ~_positive_number("land_area") | ~_positive_number("building_area")
+               | (present("house_type") & ~B.is_text(v, "house_type"))
+               | (present("progress_pct") & ~(B.is_number(v, "progress_pct")
+                                              & F.coalesce((pct >= 0) & (pct <= 100), F.lit(False)))))
+    first_error = (F.when(denied, F.lit(FORBIDDEN)).when(invalid, F.lit(VALIDATION))
+                   .when(F.col("cluster_ok").isNull(), F.lit(NOT_FOUND))
+                   .when(F.col("number_taken"), F.lit(CONFLICT)))
     dup = (r.where(F.col("unit_number").isNotNull() & F.col("cluster_id").isNotNull())
            .groupBy("batch_id", "cluster_id", "unit_number").agg(F.count(F.lit(1)).alias("dups")))
     return (r.join(dup, ["batch_id", "cluster_id", "unit_number"], "left")
-            .withColumn("own_fail", own_fail | F.coalesce(F.col("dups") > 1, F.lit(False))))
+            .withColumn("own_error", F.coalesce(first_error, F.when(F.col("dups") > 1, F.lit(CONFLICT))))
+            .withColumn("own_fail", F.col("own_error").isNotNull()))
 
 
 def resolve_batches(keys: DataFrame, batches: DataFrame) -> DataFrame:
@@ -154,14 +178,14 @@ def resolve_batches(keys: DataFrame, batches: DataFrame) -> DataFrame:
     return state
 
 
-def bulk_unit_load(t: Tables, as_of=None, out_dir: str | None = None) -> DataFrame:
-    """Per batch of unit inserts: requests, failing requests and whether it was applied.
+def decide_unit_batches(t: Tables, auth: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Unit inserts with ``own_error``, and the batches with their ``status``.
 
     The checked requests feed the batch table, the key table, every resolution
-    round and the final counts, so they are materialised once.
+    round and the final decisions, so they are materialised once.
     """
     ensure_checkpoint_dir(t.spark)
-    checked = unit_insert_checks(t).checkpoint(eager=True)
+    checked = unit_insert_checks(t, auth).checkpoint(eager=True)
     batches = (checked.groupBy("batch_id")
                .agg(F.min("seq").alias("first_seq"), F.max(F.col("own_fail")).alias("any_fail"))
                .select("batch_id", F.struct("first_seq", "batch_id").alias("ord"),
@@ -175,35 +199,42 @@ def bulk_unit_load(t: Tables, as_of=None, out_dir: str | None = None) -> DataFra
     reqs = (checked.join(batches.select("batch_id", "ord"), "batch_id")
             .withColumn("key", F.struct("cluster_id", "unit_number"))
             .join(first_applied, "key", "left")
-            .withColumn("failed", F.col("own_fail")
-                        | F.coalesce(F.col("taken_from") < F.col("ord"), F.lit(False))))
+            .withColumn("own_error", F.coalesce("own_error", F.when(
+                F.col("taken_from") < F.col("ord"), F.lit(CONFLICT)))))
+    return reqs, state
+
+
+def unit_rows(applied: DataFrame, as_of=None) -> DataFrame:
+    """Table rows of applied unit inserts that have their ``new_id``; construction has not started."""
+    v, stamp, area = F.col("v"), _stamp(as_of), T.DecimalType(10, 2)
+    return applied.select(
+        F.col("new_id").alias("id"), "cluster_id", "unit_number",
+        F.when(B.is_text(v, "house_type"), B.get_as(v, "house_type", "string")).alias("house_type"),
+        B.get_as(v, "land_area", "decimal(38,10)").cast(area).alias("land_area"),
+        B.get_as(v, "building_area", "decimal(38,10)").cast(area).alias("building_area"),
+        F.lit(NOT_STARTED).alias("build_status"), F.lit(0).cast("short").alias("progress_pct"),
+        stamp.alias("created_at"), stamp.alias("updated_at"), "seq")
+
+
+def bulk_unit_load(t: Tables, as_of=None, out_dir: str | None = None) -> DataFrame:
+    """Per batch of unit inserts: requests, failing requests and whether it was applied."""
+    reqs, state = decide_unit_batches(t)
     out = (reqs.groupBy("batch_id")
-           .agg(F.count(F.lit(1)).alias("requests"),
-                F.count(F.when(F.col("failed"), F.lit(1))).alias("failed"))
+           .agg(F.count(F.lit(1)).alias("requests"), F.count("own_error").alias("failed"))
            .join(state.select("batch_id", (F.col("status") == "applied").alias("applied")), "batch_id")
            .select("batch_id", "requests", "failed", "applied"))
     if out_dir is not None:
-        stamp = _stamp(as_of)
-        v = F.col("v")
-        area = T.DecimalType(10, 2)
-        new_units = (reqs.join(applied.select("batch_id"), "batch_id", "left_semi")
-                     .join(_new_ids(t), "request_id", "inner")
-                     .select(F.col("new_id").alias("id"), "cluster_id", "unit_number",
-                             F.when(B.is_text(v, "house_type"), B.get_as(v, "house_type", "string"))
-                             .alias("house_type"),
-                             B.get_as(v, "land_area", "decimal(38,10)").cast(area).alias("land_area"),
-                             B.get_as(v, "building_area", "decimal(38,10)").cast(area).alias("building_area"),
-                             F.lit(NOT_STARTED).alias("build_status"),
-                             F.lit(0).cast("short").alias("progress_pct"),
-                             stamp.alias("created_at"), stamp.alias("updated_at"), "seq"))
+        applied = state.where(F.col("status") == "applied").select("batch_id")
+        new_units = unit_rows(reqs.join(applied, "batch_id", "left_semi")
+                              .join(_new_ids(t), "request_id", "inner"), as_of)
         write_tables(out_dir, {"units": t.units.unionByName(new_units)})
     return out
 
 
 # --- media uploads -----------------------------------------------------------------------
 
-def media_upload_intake(t: Tables, as_of=None, out_dir: str | None = None) -> DataFrame:
-    """Per upload batch: files, total bytes and whether the whole batch is accepted."""
+def upload_checks(t: Tables) -> DataFrame:
+    """Media inserts with ``fail``: whether a file's metadata breaks a rule on its own."""
     r = _requests(t, "media", C.INSERT)
     v = F.col("v")
     present = lambda f: B.has_key(F.col("keys"), f)
@@ -224,24 +255,36 @@ def media_upload_intake(t: Tables, as_of=None, out_dir: str | None = None) -> Da
             | (present("size_bytes") & ~whole_size)
             | (present("progress_id") & ~B.is_json_null(v, "progress_id")
                & ~F.coalesce(F.col("report_ok"), F.lit(False))))
+    return r.withColumn("fail", fail)
+
+
+def upload_rows(accepted: DataFrame, as_of=None) -> DataFrame:
+    """Table rows of accepted files that have their ``new_id``."""
+    v, stamp = F.col("v"), _stamp(as_of)
+    return accepted.select(
+        F.col("new_id").alias("id"), F.col("unit_ref").alias("unit_id"),
+        F.col("report_ref").alias("progress_id"), B.text_value(v, "kind").alias("kind"),
+        B.text_value(v, "url").alias("url"), B.text_value(v, "storage_key").alias("storage_key"),
+        B.text_value(v, "file_name").alias("file_name"),
+        B.get_as(v, "size_bytes", "decimal(38,10)").try_cast("long").alias("size_bytes"),
+        F.col("actor_id").alias("created_by"), stamp.alias("created_at"), "seq")
+
+
+def media_upload_intake(t: Tables, as_of=None, out_dir: str | None = None) -> DataFrame:
+    """Per upload batch: files, total bytes and whether the whole batch is accepted."""
+    r, v = upload_checks(t), F.col("v")
+    size = B.get_as(v, "size_bytes", "decimal(38,10)")
     bytes_ = F.coalesce(F.when(B.is_number(v, "size_bytes"), size.try_cast("long")), F.lit(0))
     out = (r.groupBy("batch_id")
            .agg(F.count(F.lit(1)).alias("files"), F.sum(bytes_).cast("long").alias("total_bytes"),
-                F.max(fail).alias("any_fail"))
+                F.max("fail").alias("any_fail"))
            .select("batch_id", "files", "total_bytes",
                    ((F.col("files") >= 1) & (F.col("files") <= MAX_FILES_PER_UPLOAD)
                     & ~F.col("any_fail")).alias("accepted")))
     if out_dir is not None:
-        stamp = _stamp(as_of)
         accepted = out.where(F.col("accepted")).select("batch_id")
-        new_rows = (r.join(accepted, "batch_id", "left_semi").join(_new_ids(t), "request_id", "inner")
-                    .select(F.col("new_id").alias("id"), F.col("unit_ref").alias("unit_id"),
-                            F.col("report_ref").alias("progress_id"),
-                            B.text_value(v, "kind").alias("kind"), B.text_value(v, "url").alias("url"),
-                            B.text_value(v, "storage_key").alias("storage_key"),
-                            B.text_value(v, "file_name").alias("file_name"),
-                            size.try_cast("long").alias("size_bytes"),
-                            F.col("actor_id").alias("created_by"), stamp.alias("created_at"), "seq"))
+        new_rows = upload_rows(r.join(accepted, "batch_id", "left_semi")
+                               .join(_new_ids(t), "request_id", "inner"), as_of)
         deletes = (C.distinct_requests(t.change_requests.where(
             (F.col("entity") == "media") & (F.col("op") == C.DELETE)))
             .select(F.col("target_id").alias("id")))

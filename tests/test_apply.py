@@ -62,8 +62,7 @@ def test_contract_patches_keep_price_above_paid(spark, sf_mid, tmp_path):
 def test_change_set_keeps_constraints(spark, sf_mid, tmp_path):
     t = load_tables(spark, sf_mid)
     out = P.apply_change_set(t, as_of=dt.datetime(2027, 1, 1), out_dir=str(tmp_path / "cs"))
-    n = t.change_requests.select("request_id").distinct().where(
-        ~F.col("request_id").isin([])).count()
+    n = t.change_requests.select("request_id").distinct().count()
     results = out.collect()
     assert len({r.request_id for r in results}) == len(results)
     assert {r.error for r in results} <= {None, "FORBIDDEN", "VALIDATION_ERROR", "NOT_FOUND", "CONFLICT"}
@@ -72,7 +71,10 @@ def test_change_set_keeps_constraints(spark, sf_mid, tmp_path):
     assert new.assignments.where("status = 'active'").groupBy("unit_id").count().where("count > 1").count() <= \
         t.assignments.where("status = 'active'").groupBy("unit_id").count().where("count > 1").count()
     assert new.assignments.where("paid_total > price").count() == t.assignments.where("paid_total > price").count()
-    assert n >= len(results)
+    assert n == len(results)
+    for name in ("companies", "units", "media"):
+        added = {r.new_id for r in results if r.entity == name and r.op == "insert" and r.applied}
+        assert added <= {r.id for r in new[name].select("id").collect()}
 
 
 def test_patches_of_one_row_stand_or_fall_together(spark, sf_mid, tmp_path):
@@ -104,3 +106,37 @@ def test_new_ids_differ_for_requests_in_one_place(spark, sf_mid):
     t = load_tables(spark, sf_mid)
     tt = _with_requests(spark, t, [(f"twin-{k}", "b1", 1, "projects", "insert", None, None, "{}") for k in range(2)])
     assert len({r.new_id for r in assign_row_ids(tt, tt.change_requests).collect()}) == 2
+
+
+def test_change_set_keeps_queue_order_and_later_patches(spark, sf_mid, tmp_path):
+    """Made-up requests: a buyer deleted before and after the buyer's contract, and a patched unit."""
+    t = load_tables(spark, sf_mid)
+    sa = t.users.where("role = 'super_admin' AND status = 'active'").orderBy("id").first().id
+    single = t.assignments.groupBy("user_id").agg(F.count("*").alias("n"), F.min("id").alias("contract")).where("n = 1")
+    buyer = single.join(t.users.select(F.col("id").alias("user_id")), "user_id").orderBy("user_id").first()
+    place = (t.units.alias("u").join(t.clusters.alias("c"), F.expr("c.id = u.cluster_id"))
+             .join(t.projects.alias("p"), F.expr("p.id = c.project_id"))
+             .join(t.users.alias("a"), F.expr("a.company_id = p.company_id AND a.role = 'admin'"))
+             .selectExpr("u.id AS unit", "c.id AS cluster", "a.id AS admin").orderBy("unit", "admin").first())
+    unit = '{"cluster_id": "%s", "unit_number": "%s", "land_area": 90, "building_area": %d}'
+    rows = [("early", "b1", 1, "users", "delete", buyer.user_id, sa, None),
+            ("contract", "b1", 2, "assignments", "delete", buyer.contract, sa, None),
+            ("late", "b1", 3, "users", "delete", buyer.user_id, sa, None),
+            ("report", "b1", 4, "progress", "insert", None, place.admin,
+             '{"unit_id": "%s", "stage": "Roof", "progress_pct": 5, "reported_on": "2026-01-02"}' % place.unit),
+            ("unit", "b1", 5, "units", "patch", place.unit, place.admin, '{"progress_pct": 77}'),
+            ("new-1", "b2", 6, "units", "insert", None, place.admin, unit % (place.cluster, "made-up-1", 40)),
+            ("bad-1", "b3", 7, "units", "insert", None, place.admin, unit % (place.cluster, "made-up-2", 40)),
+            ("bad-2", "b3", 8, "units", "insert", None, place.admin, unit % (place.cluster, "made-up-3", -1)),
+            ("none", "b4", 9, "units", "delete", place.unit, place.admin, None)]
+    report = t.progress.where(F.col("unit_id") != place.unit).orderBy("id").first().id
+    rows.append(("gone", "b5", 10, "progress", "delete", report, sa, None))
+    out = P.apply_change_set(_with_requests(spark, t, rows), as_of=dt.datetime(2027, 1, 1), out_dir=str(tmp_path / "o"))
+    got = {r.request_id: r.error for r in out.collect()}
+    assert len(got) == len(rows) == out.count()
+    assert {k: got[k] for k in ("early", "contract", "late")} == {"early": "CONFLICT", "contract": None, "late": None}
+    assert (got["new-1"], got["bad-1"], got["bad-2"]) == (None, "VALIDATION_ERROR", "VALIDATION_ERROR")
+    assert got["unit"] is None and got["none"] == "FORBIDDEN"
+    new = load_tables(spark, str(tmp_path / "o"))
+    assert new.units.where(F.col("id") == place.unit).first().progress_pct == 77
+    assert [r.unit_number for r in new.units.where("unit_number LIKE 'made-up-%'").collect()] == ["made-up-1"]
