@@ -14,7 +14,7 @@ each rounding error into the next size.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -85,15 +85,15 @@ def solve_tilt(size: np.ndarray, n: np.ndarray, target: float, max_copies: int)
 
 
 def _copies_of_source(max_copies: int):
-    def run(group: pd.DataFrame) -> pd.DataFrame:
+    def run(group: pa.Table) -> pa.Table:
         """Whole copies for each cell of a source, longest documents first."""
-        group = group.sort_values(["size", "cell"], ascending=[False, True])
-        sizes, numbers = group["size"].to_numpy(float), group["n"].to_numpy(float)
-        tilt = solve_tilt(sizes, numbers, float(group["target"].iloc[0]), max_copies) if sizes.any() else 0.0
+        group = group.sort_by([("size", "descending"), ("cell", "ascending")])
+        sizes, numbers = (group[c].to_numpy().astype(float) for c in ("size", "n"))
+        tilt = solve_tilt(sizes, numbers, group["target"][0].as_py(), max_copies) if sizes.any() else 0.0
         rates = np.exp(np.minimum(np.multiply(tilt, sizes, where=sizes > 0, out=np.zeros(len(sizes))) / UNIT,
                                   np.log(max_copies)))
         copies, owed = [], 0.0
-        for size, n, rate in zip(sizes.tolist(), group["n"].tolist(), rates.tolist()):
+        for size, n, rate in zip(sizes.tolist(), group["n"].to_pylist(), rates.tolist()):
             if size == 0:
                 copies.append(n)
                 continue
@@ -101,7 +101,8 @@ def _copies_of_source(max_copies: int):
             taken = min(max(round(wanted / size), 0), n * max_copies)
             owed = wanted - taken * size
             copies.append(taken)
-        return group[["cell", "n", "source_size", "target"]].assign(copies=copies)
+        return (group.select(["cell", "n", "source_size", "target"])
+                .append_column("copies", pa.array(copies, pa.int64())))
     return run
 
 
@@ -126,8 +127,8 @@ def mix_sources(docs: DataFrame, weights: list[int], max_copies: int = MAX_COPIE
     targets = source_targets(totals, weights, max_copies).checkpoint()
     plan = (cells.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
             .groupBy("source")
-            .applyInPandas(_copies_of_source(max_copies),
-                           "cell long, n long, source_size long, target double, copies long")
+            .applyInArrow(_copies_of_source(max_copies),
+                          "cell long, n long, source_size long, target double, copies long")
             .withColumnRenamed("cell", "__cell"))
     place = F.row_number().over(Window.partitionBy("__cell").orderBy(column(key)))
     extra = (F.col("__place") <= F.col("__copies") % F.col("__n")).cast("int")
