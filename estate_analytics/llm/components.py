@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from estate_analytics.session import ensure_checkpoint_dir
 
 
+def _state(stars: DataFrame) -> Row:
+    """Number and checksum of the links: equal when a step has changed nothing."""
+    return stars.agg(F.count("*"), F.sum(F.xxhash64("node", "to").cast("decimal(38,0)"))).first()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node``, ``component`` (its smallest node) for every node of the links ``a``, ``b``.
 
@@ -19,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(links.sparkSession)
     stars = (links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("to"))
              .distinct().checkpoint())
-    state = None
+    state = _state(stars)
     while True:
         both = stars.unionByName(stars.select(F.col("to").alias("node"), F.col("node").alias("to")))
         least = both.groupBy("node").agg(F.min("to").alias("least"))
@@ -29,7 +34,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         stars = (large.join(down, "node")
                  .select(F.explode(F.array("node", "to")).alias("node"), F.col("least").alias("to"))
                  .where("node <> to").distinct().checkpoint())
-        now = stars.agg(F.count("*"), F.sum(F.xxhash64("node", "to").cast("decimal(38,0)"))).first()
+        now = _state(stars)
         if now == state:
             return (stars.select("node", F.col("to").alias("component"))
                     .unionByName(stars.select(F.col("to").alias("node"), F.col("to").alias("component")))

@@ -160,13 +160,16 @@ class PrefixTree:
 
 
 def _join_groups(percent: int):
+    """Link the components of a block: sets of one component are not compared with each other."""
     def run(block: pa.Table) -> pa.Table:
-        nodes = block["node"].to_pylist()
         grams = block["grams"].combine_chunks()
+        component = dict(zip(block["node"].to_pylist(), block["component"].to_pylist()))
+        row = {node: k for k, node in enumerate(block["node"].to_pylist())}
         tree, links = PrefixTree(percent), []
-        for node, k in sorted(zip(nodes, range(len(nodes)))):
-            if node not in tree.parent:
-                links += [(node, other) for other in tree.join(node, grams[k].as_py())]
+        tree.parent.update({c: c for c in component.values()})
+        for node in sorted(row):
+            tree.parent.setdefault(node, component[node])
+            links += [(component[node], component[other]) for other in tree.join(node, grams[row[node]].as_py())]
         return pa.table([pa.array([a for a, _ in links], pa.int64()),
                          pa.array([b for _, b in links], pa.int64())], names=["a", "b"])
     return run
@@ -255,25 +258,36 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, text:
     leads = sizes.select(F.col("group").alias("node"), "group", "n",
                          F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("block"))
     links = compare(placed.select("node", "group", "block").unionByName(leads.select("node", "group", "block"))
-                    .distinct().withColumn("other", F.col("block"))).checkpoint()
+                    .distinct().withColumns({"other": F.col("block"), "component": F.col("node")}))
 
     known = connected_components(links)
     labelled = (members.join(known, "node", "left")
-                .select("node", "group", "n", F.coalesce("component", "node").alias("component")))
-    apart = (labelled.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                           F.count("*").alias("n"),
-                                           F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("same"))
-             .where("low <> high").groupBy("n", "same").agg(F.min("group").alias("group")))
-    blocks = F.ceil(F.col("n") / BLOCK).cast("long")
-    open_groups = (labelled.drop("n").join(apart.select("group", "n"), "group")
-                   .withColumn("own", F.pmod(F.xxhash64("node"), blocks))
-                   .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-                   .select("node", "group", F.least("own", "with").alias("block"),
+                .select("node", "group", F.coalesce("component", "node").alias("component")))
+    # In a group, only different components are left to compare: the largest one against all
+    # others, which are few where a group is large because of its copies.
+    parts = labelled.groupBy("group", "component").agg(
+        F.count("*").alias("n"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("same"))
+    apart = (parts.groupBy("group").agg(F.count("*").alias("parts"), F.sum("n").alias("n"), F.max("n").alias("most"),
+                                        F.max_by("component", F.struct("n", "component")).alias("main"),
+                                        F.sum("same").alias("same"))
+             .where("parts > 1").groupBy("n", "same", "most", "main").agg(F.min("group").alias("group")))
+    small = F.col("n") <= BLOCK
+    others = F.when(small, 1).otherwise(F.ceil((F.col("n") - F.col("most")) / BLOCK)).cast("long")
+    mains = F.when(small, 0).otherwise(F.ceil(F.col("most") / BLOCK)).cast("long")
+    in_main = ~small & (F.col("component") == F.col("main"))
+    split = F.xxhash64("node")
+    open_groups = (labelled.join(apart.withColumns({"others": others, "mains": mains}), "group")
+                   .withColumn("own", F.when(in_main, F.col("others") + F.pmod(split, F.greatest("mains", F.lit(1))))
+                               .otherwise(F.pmod(split, "others")))
+                   .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.when(
+                       in_main, F.col("others") - 1).otherwise(F.col("others") + F.col("mains") - 1))))
+                   .select("node", "component", "group", F.least("own", "with").alias("block"),
                            F.greatest("own", "with").alias("other")))
-    links = links.unionByName(compare(open_groups))
 
-    final = connected_components(links)
-    classes = described.join(final, "node", "left").withColumn("class", F.coalesce("component", "node"))
+    merged = connected_components(compare(open_groups)).select(
+        F.col("node").alias("component"), F.col("component").alias("class"))
+    classes = (described.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
+               .join(merged, "component", "left").withColumn("class", F.coalesce("class", "component")))
     named = classes.groupBy("class").agg(F.min("id").alias("component_id"))
     result = classes.join(named, "class", "left").select(
         "id", F.col("size").alias("n_shingles"),
