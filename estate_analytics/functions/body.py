@@ -3,9 +3,9 @@ null, text and number.
 
 A typed JSON read turns an absent field and an explicit null into the same
 null, and turns ``"45.5"`` into a number. Patches need the first distinction
-and validation the second, so bodies are parsed once into a VARIANT
-(``try_parse_json``) and the top-level keys come from ``json_object_keys``,
-which keeps keys whose value is null.
+and validation the second, so bodies are parsed into a VARIANT, and keys and
+values both come from it. A body must be one whole JSON value: text after it,
+single quotes or a repeated key make it unreadable.
 """
 
 from __future__ import annotations
@@ -18,8 +18,7 @@ NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 def body_keys(body: Column | str = "body") -> Column:
     """Top-level keys of a JSON object body (null values included); null if not an object."""
-    b = F.col(body) if isinstance(body, str) else body
-    return F.json_object_keys(b)
+    return F.map_keys(F.try_variant_get(parsed(body), "$", "map<string,variant>"))
 
 
 def is_object(body: Column | str = "body") -> Column:
@@ -27,8 +26,15 @@ def is_object(body: Column | str = "body") -> Column:
 
 
 def parsed(body: Column | str = "body") -> Column:
+    """The body as a VARIANT; null unless the whole text is one JSON value.
+
+    The parser ignores what follows a value. No text but a single value is
+    complete both inside brackets and as a member of an object.
+    """
     b = F.col(body) if isinstance(body, str) else body
-    return F.try_parse_json(b)
+    listed = F.try_parse_json(F.concat(F.lit("["), b, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"body":'), b, F.lit("}")))
+    return F.when(listed.isNotNull(), F.try_variant_get(member, "$.body", "variant"))
 
 
 def has_key(keys: Column, field: str) -> Column:

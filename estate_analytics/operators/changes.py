@@ -253,22 +253,12 @@ def merge_patches(patches: DataFrame, fields: dict[str, Column]) -> DataFrame:
     return patches.groupBy("target_id").agg(*aggs)
 
 
-def assign_row_ids(tables, changes: DataFrame) -> DataFrame:
-    """A new UUID for every distinct insert request: the same on every run, unique
-    among the new ids and distinct from every stored id.
+def assign_row_ids(changes: DataFrame) -> DataFrame:
+    """A new UUID for every distinct insert request, the same on every run.
 
-    The id is a hash of (entity, batch_id, seq). A hash that meets a stored id
-    or another new id is drawn again with the request's own id, so requests that
-    share entity, batch and position still differ.
+    The id is a hash of the request, its own id included, so requests that share
+    entity, batch and position still differ. A stored row has this id only if an
+    earlier run applied the request.
     """
-    r = distinct_requests(changes.where(F.col("op") == INSERT)).select(
-        "request_id", "entity", "batch_id", "seq")
-    first = r.withColumn("new_id", stable_uuid("entity", "batch_id", "seq"))
-    stored = entity_ids(tables).select(F.col("target_id").alias("new_id")).withColumn("taken", F.lit(True))
-    dup = first.groupBy("new_id").agg(F.count(F.lit(1)).alias("uses"))
-    marked = (first.join(dup, "new_id", "left").join(stored.distinct(), "new_id", "left")
-              .withColumn("clash", F.coalesce("taken", F.lit(False)) | (F.col("uses") > 1)))
-    return marked.select(
-        "request_id", "entity",
-        F.when(F.col("clash"), stable_uuid("entity", "batch_id", "seq", "request_id"))
-        .otherwise(F.col("new_id")).alias("new_id"))
+    return distinct_requests(changes.where(F.col("op") == INSERT)).select(
+        "request_id", "entity", stable_uuid("entity", "batch_id", "seq", "request_id").alias("new_id"))

@@ -71,6 +71,19 @@ def _freeze(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _applied_before(t: Tables, requests: DataFrame) -> DataFrame:
+    """Results of the inserts whose rows an earlier run has stored."""
+    ids = C.assign_row_ids(requests)
+    stored = _empty_results(t.spark).select("request_id", "new_id")
+    for entity in ENTITY_ORDER:
+        own = ids.where(F.col("entity") == entity).select("request_id", "new_id")
+        stored = stored.unionByName(
+            t[entity].select(F.col("id").alias("new_id")).join(own, "new_id").select("request_id", "new_id"))
+    return C.distinct_requests(requests).join(stored.distinct(), "request_id").select(
+        "request_id", "entity", "op", F.lit(None).cast("string").alias("target_id"), "seq",
+        F.lit(True).alias("applied"), F.lit(None).cast("string").alias("error"), "new_id")
+
+
 class ChangeRun:
     """One run over a change queue: current tables, authorisation and ids."""
 
@@ -78,11 +91,15 @@ class ChangeRun:
                  as_of=None):
         ensure_checkpoint_dir(t.spark)
         self.t = t
-        self.changes = _freeze(t.change_requests if changes is None else changes)
+        self.results: list[tuple[str, DataFrame]] = []
+        requests = t.change_requests if changes is None else changes
+        done = _freeze(_applied_before(t, requests))
+        self.add_result("done", done)
+        self.changes = _freeze(requests.join(done.select("request_id"), "request_id", "left_anti")
+                               .select(*requests.columns))
         self.as_of = as_of
         self.auth = _freeze(authorize_changes(t, self.changes, policy))
-        self.new_ids = _freeze(C.assign_row_ids(t, self.changes).select("request_id", "new_id"))
-        self.results: list[tuple[str, DataFrame]] = []
+        self.new_ids = _freeze(C.assign_row_ids(self.changes).select("request_id", "new_id"))
         # Which (entity, op) pairs occur: a bounded table of at most 27 rows.
         self.present = {(r.entity, r.op) for r in
                         self.changes.select("entity", "op").distinct().collect()}
@@ -378,8 +395,23 @@ def _media_deletes(run: ChangeRun) -> None:
     run.update(media=run.t.media.join(ids, "id", "left_anti"))
 
 
-STEPS = {"users": _users, "projects": _projects, "clusters": _clusters,
-         "assignments": _assignments, "progress": _progress}
+def _unit_changes(run: ChangeRun) -> None:
+    _units(run)
+    run.patch("units")
+
+
+def _refuse_rest(run: ChangeRun) -> None:
+    """Refuse the requests whose operation does not exist for their entity."""
+    rest = (C.distinct_requests(run.changes).join(run.result().select("request_id"), "request_id", "left_anti")
+            .join(run.auth.select("request_id", "allowed"), "request_id", "left"))
+    run.add_result("rest", rest.select(
+        "request_id", "entity", "op", "target_id", "seq", F.lit(False).alias("applied"),
+        F.when(F.col("allowed"), F.lit(A.VALIDATION)).otherwise(F.lit(A.FORBIDDEN)).alias("error"),
+        F.lit(None).cast("string").alias("new_id")))
+
+
+STEPS = {"users": _users, "projects": _projects, "clusters": _clusters, "units": _unit_changes,
+         "assignments": _assignments, "payments": _payments, "progress": _progress}
 
 
 def apply_entity_changes(t: Tables, entity: str, policy: str = "strict", as_of=None,
@@ -387,6 +419,7 @@ def apply_entity_changes(t: Tables, entity: str, policy: str = "strict", as_of=N
     """Decide and apply the queued changes of one entity; write the changed tables."""
     run = ChangeRun(t, t.change_requests.where(F.col("entity") == entity), policy, as_of)
     STEPS[entity](run)
+    _refuse_rest(run)
     out = run.result()
     if out_dir is not None:
         write_tables(out_dir, {name: run.t[name] for name in _touched_tables(entity)})
@@ -397,6 +430,8 @@ def _touched_tables(entity: str) -> tuple[str, ...]:
     return {"users": ("users", "projects", "assignments", "payments", "progress", "media"),
             "projects": ("projects", "clusters", "units", "progress", "media"),
             "clusters": ("clusters",),
+            "units": ("units",),
+            "payments": ("payments", "assignments"),
             "assignments": ("assignments", "payments"),
             "progress": ("progress", "media", "units")}[entity]
 
@@ -431,12 +466,7 @@ def apply_change_set(t: Tables, policy: str = "strict", as_of=None, after_seq: i
     _media_deletes(run)
     for entity in ("progress", "assignments", "clusters", "projects", "users"):
         STEPS[entity](run, inserts=False, patches=False)
-    rest = (C.distinct_requests(run.changes).join(run.result().select("request_id"), "request_id", "left_anti")
-            .join(run.auth.select("request_id", "allowed"), "request_id", "left"))
-    run.add_result("rest", rest.select(
-        "request_id", "entity", "op", "target_id", "seq", F.lit(False).alias("applied"),
-        F.when(F.col("allowed"), F.lit(A.VALIDATION)).otherwise(F.lit(A.FORBIDDEN)).alias("error"),
-        F.lit(None).cast("string").alias("new_id")))
+    _refuse_rest(run)
     out = run.result()
     if out_dir is not None:
         write_tables(out_dir, {name: run.t[name] for name in ENTITY_ORDER})
@@ -468,6 +498,8 @@ apply_project_changes_job = _job("projects")
 apply_cluster_changes_job = _job("clusters")
 apply_contract_changes_job = _job("assignments")
 apply_progress_reports_job = _job("progress")
+apply_unit_changes_job = _job("units")
+apply_payment_requests_job = _job("payments")
 
 
 def apply_change_set_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,7 +63,7 @@ def merge_unit_patches(t: Tables) -> DataFrame:
 
 
 def assign_row_ids(t: Tables) -> DataFrame:
-    return C.assign_row_ids(t, t.change_requests)
+    return C.assign_row_ids(t.change_requests)
 
 
 def conform_records(t: Tables, as_of=None) -> DataFrame:

@@ -4,8 +4,8 @@ Requested keys arrive as a DataFrame. Every decision is a semi or anti join
 against the key sets, carried down the chain project - cluster - unit -
 report/file. Blocked roots are found before anything is removed, so a
 restricted child keeps its whole subtree. Each function returns one row per
-decision and, given an output folder, writes the affected tables without the
-removed rows (and with cleared references).
+decision and, given an output folder, always writes the same tables: those that
+can lose rows or references, also when none does.
 """
 
 from __future__ import annotations
@@ -26,11 +26,6 @@ def _keys(requested: DataFrame, name: str) -> DataFrame:
     return requested.select(F.col(requested.columns[0]).alias(name)).distinct()
 
 
-def _affected(counts: DataFrame) -> set[str]:
-    """Names of tables with at least one change, from a count per table (a handful of rows)."""
-    return {r[0] for r in counts.where(F.col("n") > 0).collect()}
-
-
 def _stored(out: DataFrame, out_dir: str) -> DataFrame:
     """Write the decisions once and read them back, so the table rewrites that
     follow reuse them instead of re-deriving them each time."""
@@ -89,16 +84,7 @@ def delete_users(t: Tables, ids: DataFrame, out_dir: str | None = None) -> DataF
                             .withColumn("created_by", F.when(F.col("gone"), F.lit(None).cast("string"))
                                         .otherwise(F.col("created_by")))
                             .select(*df.columns))
-        # Only tables that lose rows or references are rewritten.
-        counts = None
-        for name in AUTHORED_TABLES:
-            part = (t[name].select("created_by").join(removed, "created_by", "left_semi")
-                    .agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("t"), "n"))
-            counts = part if counts is None else counts.unionByName(part)
-        counts = counts.unionByName(removed.agg(F.count(F.lit(1)).alias("n"))
-                                    .select(F.lit("users").alias("t"), "n"))
-        changed = _affected(counts)
-        write_tables(out_dir, {k: v for k, v in frames.items() if k in changed})
+        write_tables(out_dir, frames)
     return out
 
 
@@ -154,12 +140,7 @@ def delete_projects_cascade(t: Tables, ids: DataFrame, out_dir: str | None = Non
                   "units": without(t.units, "units"),
                   "progress": without(t.progress, "progress"),
                   "media": media}
-        # Only tables that lose rows (or, for files, links) are rewritten.
-        changed = _affected(out.where(F.col("outcome") == "removed")
-                            .groupBy("table_name").agg(F.count(F.lit(1)).alias("n")))
-        if "progress" in changed:
-            changed.add("media")
-        write_tables(out_dir, {k: v for k, v in frames.items() if k in changed})
+        write_tables(out_dir, frames)
     return out
 
 

@@ -44,7 +44,7 @@ def _stamp(as_of) -> Column:
 
 
 def _new_ids(t: Tables) -> DataFrame:
-    return C.assign_row_ids(t, t.change_requests).select("request_id", "new_id")
+    return C.assign_row_ids(t.change_requests).select("request_id", "new_id")
 
 
 # --- companies -------------------------------------------------------------------------

@@ -14,8 +14,9 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
                 partition_by: list[str] | None = None) -> None:
     """Write Parquet to ``path``, appending or replacing, optionally split into folders.
 
-    Spark writes through its commit protocol: files appear only when the job
-    commits, so a failed run leaves the previous contents as they were.
+    Files appear only when the job commits, so a failed append leaves the
+    folder as it was. Replacing clears the folder first: where readers need the
+    previous contents until the new ones are complete, write to a new folder.
     """
     if mode not in ("append", "overwrite"):
         raise ValueError("mode must be 'append' or 'overwrite'")

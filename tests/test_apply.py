@@ -105,7 +105,7 @@ def test_never_null_columns_stay_set(spark, sf_mid):
 def test_new_ids_differ_for_requests_in_one_place(spark, sf_mid):
     t = load_tables(spark, sf_mid)
     tt = _with_requests(spark, t, [(f"twin-{k}", "b1", 1, "projects", "insert", None, None, "{}") for k in range(2)])
-    assert len({r.new_id for r in assign_row_ids(tt, tt.change_requests).collect()}) == 2
+    assert len({r.new_id for r in assign_row_ids(tt.change_requests).collect()}) == 2
 
 
 def test_change_set_keeps_queue_order_and_later_patches(spark, sf_mid, tmp_path):
@@ -140,3 +140,38 @@ def test_change_set_keeps_queue_order_and_later_patches(spark, sf_mid, tmp_path)
     new = load_tables(spark, str(tmp_path / "o"))
     assert new.units.where(F.col("id") == place.unit).first().progress_pct == 77
     assert [r.unit_number for r in new.units.where("unit_number LIKE 'made-up-%'").collect()] == ["made-up-1"]
+
+
+def test_second_run_adds_no_row(spark, sf_mid, tmp_path):
+    """A made-up project insert, applied again over the tables that the first run wrote."""
+    t = load_tables(spark, sf_mid)
+    admin = t.users.where("role = 'admin' AND status = 'active' AND company_id IS NOT NULL").orderBy("id").first().id
+    tt = _with_requests(spark, t, [("again", "b1", 1, "projects", "insert", None, admin, 
+                                 '{"name": "Made-up Park", "location": "Made-up Road"}')])
+    first = P.apply_entity_changes(tt, "projects", out_dir=str(tmp_path / "one")).first()
+    stored = spark.read.parquet(str(tmp_path / "one" / "projects.parquet"))
+    second = P.apply_entity_changes(tt.replace(projects=stored), "projects", out_dir=str(tmp_path / "two")).first()
+    assert first.applied and first == second
+    assert spark.read.parquet(str(tmp_path / "two" / "projects.parquet")).count() == t.projects.count() + 1
+
+
+def test_unit_patches_and_queued_payments(spark, sf_mid):
+    """Made-up requests: a unit patch, a unit delete, which does not exist, and two payments."""
+    t = load_tables(spark, sf_mid)
+    root = t.users.where("role = 'super_admin'").first().id
+    admins = t.users.where("role = 'admin' AND status = 'active'").select("company_id", F.col("id").alias("admin"))
+    unit, admin = (t.units.select(F.col("id").alias("unit_id"), "cluster_id")
+                   .join(t.clusters.select(F.col("id").alias("cluster_id"), "project_id"), "cluster_id")
+                   .join(t.projects.select(F.col("id").alias("project_id"), "company_id"), "project_id")
+                   .join(admins, "company_id").select("unit_id", "admin").first())
+    deal = t.assignments.where("price > paid_total + 10").orderBy("id").first()
+    tt = _with_requests(spark, t, [
+        ("u1", "b1", 1, "units", "patch", unit, admin, '{"house_type": "made-up"}'),
+        ("u2", "b1", 2, "units", "delete", unit, admin, None),
+        ("p1", "b1", 3, "payments", "insert", None, root, f'{{"assignment_id": "{deal.id}", "amount": 5}}'),
+        ("p2", "b1", 4, "payments", "insert", None, root,
+         f'{{"assignment_id": "{deal.id}", "amount": {float(deal.price)}}}')])
+    units = {r.request_id: r.applied for r in P.apply_entity_changes(tt, "units").collect()}
+    payments = {r.request_id: r.applied for r in P.apply_entity_changes(tt, "payments").collect()}
+    assert units == {"u1": True, "u2": False}
+    assert payments == {"p1": True, "p2": False}

@@ -4,6 +4,7 @@ import re
 from pyspark.sql import functions as F
 
 from estate_analytics.plans import changes as P
+from estate_analytics.functions.body import body_keys
 from estate_analytics.sources.tables import Tables, load_tables
 
 CR_SCHEMA = ("request_id string, batch_id string, seq long, entity string, op string, "
@@ -120,3 +121,14 @@ def test_conform_coerces_and_defaults(spark, tmp_path):
     unit = json.loads(out["i2"].record)
     assert unit["building_area"] == 45.5 and unit["build_status"] == "not_started"
     assert out["i2"].type_errors == ["progress_pct"]
+
+
+def test_bodies_are_one_whole_object(spark):
+    """Made-up bodies that lenient parsers accept."""
+    bad = ['{"a": 1} xyz', '{"a": 1}{"b": 2}', '{"a": 1}, {"b": 2}', "{'a': 1}", '{"a": 1, "a": 2}', '{}] x', '{}} x',
+           '{"a": 1}, "b": 2', '[{}]', '1', '', None]
+    good = ['{"b": null, "a": {"c": [1]}}', ' {} ']
+    df = spark.createDataFrame([(b,) for b in bad + good], "body string")
+    keys = [r[0] for r in df.select(body_keys("body")).collect()]
+    assert keys[:len(bad)] == [None] * len(bad)
+    assert [sorted(k) for k in keys[len(bad):]] == [["a", "b"], []]

@@ -42,12 +42,9 @@ def test_delete_users_restricts_buyers_and_clears_authors(spark, t):
     assert got[buyer] == ("blocked", 0) and got["nope"] == ("not_found", 0)
     assert got[author][0] == "removed" and got[author][1] > 0
     for name in ("projects", "assignments", "payments", "progress", "media"):
-        path = f"{out_dir}/{name}.parquet"
-        if os.path.exists(path.split(":", 1)[-1]):
-            assert spark.read.parquet(path).where(F.col("created_by") == author).count() == 0
-        else:
-            # Only tables that held a reference are rewritten.
-            assert t[name].where(F.col("created_by") == author).count() == 0
+        written = spark.read.parquet(f"{out_dir}/{name}.parquet")
+        assert written.where(F.col("created_by") == author).count() == 0
+        assert written.count() == t[name].count()
     assert spark.read.parquet(f"{out_dir}/users.parquet").where(F.col("id") == author).count() == 0
 
 
