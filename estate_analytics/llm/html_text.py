@@ -17,11 +17,13 @@ from estate_analytics.llm.frames import add_columns, read
 
 # Elements by role in HTML's content model.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = set("head script style template noscript title meta link object iframe svg math canvas audio "
-             "video select datalist textarea".split())
+HIDDEN = set("head script style template noscript title meta link object iframe canvas audio video datalist "
+             "desc metadata defs symbol clippath mask annotation annotation-xml".split())
 BLOCKS = set("html body address article aside blockquote center dd details dialog dir div dl dt fieldset "
              "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre "
              "search section summary table tr ul".split())
+#: Parts of menus and drawings that are not blocks of the page, but stand apart from each other.
+APART = set("option optgroup text".split())
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl pre blockquote table figure".split())
 # Start tags that end an open element, up to the given container.
 ENDS = {
@@ -32,6 +34,12 @@ ENDS = {
        for t in ("thead", "tbody", "tfoot")},
     "body": ({"head"}, {"html"}),
 }
+SECTIONS = {"thead", "tbody", "tfoot"}
+# Parts of a table and what may be open between them and the table. Anything else that is not in
+# a cell or caption moves before the table.
+PARTS = {"td": SECTIONS | {"tr"}, "th": SECTIONS | {"tr"}, "tr": SECTIONS,
+         **{t: set() for t in ("caption", "colgroup", "col", *SECTIONS)}}
+FRAME = SECTIONS | {"table", "tr", "colgroup"}
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 _UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
 
@@ -44,7 +52,7 @@ class Element:
 
 
 class TreeBuilder(HTMLParser):
-    """A tree of elements and strings; every end tag that may be left out is implied."""
+    """A tree of elements and strings; every tag that may be left out is implied."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -61,20 +69,51 @@ class TreeBuilder(HTMLParser):
                     self.open = [self.root]
                 return self.end(tags, within)
 
+    def table(self) -> int:
+        """The place of the innermost open table; 0 without one."""
+        return next((k for k in range(len(self.open) - 1, 0, -1) if self.open[k].tag == "table"), 0)
+
+    def enter(self, tag: str, table: int) -> None:
+        """Close what is open in a table, down to where its part ``tag`` belongs."""
+        at = table
+        while at + 1 < len(self.open) and self.open[at + 1].tag in PARTS[tag]:
+            at += 1
+        del self.open[at + 1:]
+        if tag in ("td", "th") and self.open[-1].tag != "tr":
+            self.handle_starttag("tr", [])
+
+    def add(self, node: Element | str) -> None:
+        """Add a node where it is shown: before the table if it stands between the table's cells."""
+        parent = self.open[-1]
+        if parent.tag in FRAME and (node.strip() if isinstance(node, str) else node.tag not in PARTS):
+            if table := self.table():
+                self.open[table - 1].children.insert(-1, node)
+                return
+        parent.children.append(node)
+
     def handle_starttag(self, tag, attrs):
         if tag == "html":
             return
-        if tag in ENDS:
+        if tag in PARTS and (table := self.table()):
+            self.enter(tag, table)
+        elif tag in ENDS:
             self.end(*ENDS[tag])
         elif tag in BLOCKS:
             self.end({"p", "head"}, {"td", "th", "li", "div", "table", "button"})
+        if self.open[-1].tag in FRAME and tag in ("form", "table") and (table := self.table()):
+            if tag == "form":
+                return
+            del self.open[table:]
         element = Element(tag, dict(attrs))
-        self.open[-1].children.append(element)
+        self.add(element)
         if tag not in VOID:
             self.open.append(element)
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
+        # Only drawings and formulas have elements that end in their start tag.
+        if self.open[-1].tag == tag and any(e.tag in ("svg", "math") for e in self.open):
+            self.open.pop()
 
     def handle_endtag(self, tag):
         if tag == "br":
@@ -87,7 +126,7 @@ class TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data):
-        self.open[-1].children.append(data)
+        self.add(data)
 
 
 def hidden(element: Element) -> bool:
@@ -177,10 +216,11 @@ def layout(element: Element, depth: int = 0) -> list[str]:
             page.end_line(1)
             page.add(table_lines(node, depth + 1))
             page.gap = 1
-        elif node.tag == "pre":
-            page.end_line(1)
+        elif node.tag in ("pre", "textarea"):
+            gap = int(node.tag in SPACED)
+            page.end_line(gap)
             page.add(text_of(node).strip("\n").split("\n"))
-            page.gap = 1
+            page.gap = gap
         elif node.tag == "li" and depth < MAX_DEPTH:
             mark = "- "
             if element.tag == "ol":
@@ -192,11 +232,13 @@ def layout(element: Element, depth: int = 0) -> list[str]:
             page.end_line(gap)
             page.add(layout(node, depth + 1))
             page.gap = gap
-        elif node.tag in BLOCKS:
+        elif node.tag in BLOCKS | APART:
             gap = int(node.tag in SPACED)
             page.end_line(gap)
             stack.append((gap,))
             stack.extend(reversed(node.children))
+            if node.tag == "optgroup":
+                stack += [(0,), node.attrs.get("label") or ""]
         else:
             stack.extend(reversed(node.children))
     page.end_line()

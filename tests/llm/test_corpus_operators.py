@@ -291,6 +291,19 @@ def test_page_layout():
     assert "deep" in html_text.visible_text("<ul><li>" * 3000 + "deep")
 
 
+@pytest.mark.parametrize("html,text", [
+    ("<table><td>a<td>b</table>", "a | b"),
+    ("<table><tr><form><td>a<td>b</form><tr><div><td>c</table>", "a | b\nc"),
+    ("x<table>stray <b>text</b><tr><td>a</td></tr><p>more</table>y", "xstray text\n\nmore\n\na\n\ny"),
+    ("<table><tr><td><table><td>in</table><td>out</table>", "in | out"),
+    ("<p>Note <textarea>one\n  two</textarea>", "Note\none\n  two"),
+    ("<select><optgroup label=Red><option>a<option>b</select>", "Red\na\nb"),
+    ("<math><mi>x</mi><mo>=</mo><mn>2</mn></math> <svg><title>no</title><defs/><text>A</text><text>B</text></svg>", "x=2\nA\nB"),
+])
+def test_visible_text_of_loose_tables_and_controls(html, text):
+    assert html_text.visible_text(html) == text
+
+
 def test_benchmark_passages_with_edits(spark):
     rng = random.Random(12)
     text = lambda n: " ".join("".join(rng.choices("abcdefghij", k=rng.randrange(2, 8))) for _ in range(n))
