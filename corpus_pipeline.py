@@ -19,15 +19,20 @@ from estate_analytics.session import shared_dir
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without any text in a language: null, blank, or no letter at all."""
     judged = language.identify(docs, language.learn_profiles(docs))
-    return judged.where("lang_pred <> 'und'").select(docs.columns)
+    # Without any known language to compare with, texts with letters are undetermined too.
+    return judged.where((F.col("lang_pred") != "und") | F.col("text").rlike(r"\p{L}")).select(docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of documents with similar five-word sequences."""
-    groups = ngram_join.similar_documents(docs)
-    first = groups.where("component_id = doc_id").select("doc_id").distinct()
-    return (docs.join(first, "doc_id", "left_semi").withColumn("__text", F.xxhash64("text"))
-            .dropDuplicates(["doc_id", "__text"]).select(docs.columns))
+    """Keep the smallest id of each group of documents with similar five-word sequences.
+
+    A document without an id is known by its text and comes after those with one.
+    """
+    by_text = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    known = docs.withColumns({"__id": F.coalesce("doc_id", by_text), "__text": F.xxhash64("text")})
+    groups = ngram_join.similar_documents(known, key="__id")
+    first = groups.where("component_id = __id").select("__id").distinct()
+    return known.join(first, "__id", "left_semi").dropDuplicates(["__id", "__text"]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
