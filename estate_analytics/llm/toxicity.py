@@ -26,8 +26,6 @@ MAX_LABELLED = 20_000
 MAX_TERMS, MIN_TOXIC = 2_000, 4
 #: Log odds from which a term belongs to the lexicon.
 MIN_WEIGHT = 2.0
-#: Words in at least this share of the toxic documents are also found misspelled.
-MISSPELLED_FROM = 0.05
 STEMS = (5, 6, 7)
 WINDOW = 6
 #: Words that mark reported speech, and words that address someone, in the corpus's languages.
@@ -54,22 +52,20 @@ class Lexicon(dict):
     around the word do not count. Answers are kept for words that return.
     """
 
-    def __init__(self, weights: dict[str, float], common: set[str] | None = None):
-        """``common`` are the words to find misspelled too; by default all."""
+    def __init__(self, weights: dict[str, float]):
         super().__init__()
         self.words = {t: w for t, w in weights.items() if not t.endswith("*")}
         self.stems = {t[:-1]: w for t, w in weights.items() if t.endswith("*")}
-        self.root: dict = {}
-        self.halves: set[tuple[int, str]] = set()
+        self.tries: dict[tuple[int, str], dict] = {}
         for term, weight in self.words.items():
-            if len(term) >= 5 and term.isalpha() and (common is None or term in common):
-                # One edit leaves one half of the term as it is.
+            if len(term) >= 5 and term.isalpha():
+                # One edit leaves one half of the term as it is; a trie for each half holds the others.
                 half = len(term) // 2
-                self.halves |= {(len(term), term[:half]), (-len(term), term[half:])}
-                node = self.root
-                for letter in term:
-                    node = node.setdefault(letter, {})
-                node[""] = weight
+                for key, rest in (((len(term), term[:half]), term[half:]), ((-len(term), term[half:]), term[:half])):
+                    node = self.tries.setdefault(key, {})
+                    for letter in rest:
+                        node = node.setdefault(letter, {})
+                    node[""] = weight
 
     def __missing__(self, word: str) -> tuple[float, int] | None:
         if len(self) > 300_000:
@@ -81,14 +77,23 @@ class Lexicon(dict):
         stems = [self.stems[word[:n]] for n in STEMS if word[:n] in self.stems and len(word) > n]
         if word in self.words or stems:
             return max([self.words.get(word, 0.0), *stems]), 0
-        if any((n, word[:n // 2]) in self.halves or (-n, word[n // 2 - n:]) in self.halves
-               for n in range(max(5, len(word) - 1), len(word) + 2)):
-            weight = self.misspelled(word)
-            return (weight, 1) if weight else None
-        return None
+        weight = self.misspelled(word)
+        return (weight, 1) if weight else None
 
     def misspelled(self, word: str) -> float:
-        """The largest weight of a term within one edit.
+        """The largest weight of a term within one edit."""
+        best = 0.0
+        for n in range(max(5, len(word) - 1), len(word) + 2):
+            half = n // 2
+            if trie := self.tries.get((n, word[:half])):
+                best = max(best, self.within_one_edit(trie, word[half:]))
+            if trie := self.tries.get((-n, word[half - n:])):
+                best = max(best, self.within_one_edit(trie, word[:half - n]))
+        return best
+
+    @staticmethod
+    def within_one_edit(trie: dict, word: str) -> float:
+        """The largest weight in a trie within one edit of ``word``.
 
         The automaton's state is two sets of positions in the word, as bits:
         those reached without an edit and those reached with one.
@@ -97,7 +102,7 @@ class Lexicon(dict):
         for k, letter in enumerate(word):
             places[letter] = places.get(letter, 0) | 2 << k
         end, best = 1 << len(word), 0.0
-        stack = [(self.root, 1, 3)]
+        stack = [(trie, 1, 3)]
         while stack:
             node, exact, edited = stack.pop()
             if edited & end and "" in node:
@@ -144,8 +149,8 @@ def _counts(labelled: DataFrame, known: frozenset[str] | None) -> DataFrame:
     return labelled.select("text").mapInArrow(count, "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
 
 
-def learn_lexicon(labelled: DataFrame) -> tuple[dict[str, float], set[str]]:
-    """Terms with their log odds, and the common ones, from ``text`` and ``toxic`` (0 or 1)."""
+def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
+    """Terms with their log odds, from ``text`` and ``toxic`` (0 or 1)."""
     n = {r.toxic: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     toxic = (_counts(labelled.where("toxic = 1"), None).where(F.col("n") >= MIN_TOXIC)
              .orderBy(F.desc("n"), "term").limit(20 * MAX_TERMS).collect())
@@ -153,7 +158,7 @@ def learn_lexicon(labelled: DataFrame) -> tuple[dict[str, float], set[str]]:
     weights = {r.term: math.log((r.n + 0.5) / (n.get(1, 0) + 1))
                - math.log((clean.get(r.term, 0) + 0.5) / (n.get(0, 0) + 1)) for r in toxic}
     best = sorted((-w, t) for t, w in weights.items() if w >= MIN_WEIGHT)[:MAX_TERMS]
-    return {t: -w for w, t in best}, {r.term for r in toxic if r.n >= MISSPELLED_FROM * n.get(1, 0)}
+    return {t: -w for w, t in best}
 
 
 def score_toxicity(docs: DataFrame, labelled: DataFrame, text: str = "text") -> DataFrame:
@@ -169,10 +174,10 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, text: str = "text") ->
     kinds = {r.toxic for r in labelled.select("toxic").distinct().collect()}
     if len(kinds) < 2:
         return docs.withColumn("score", F.lit(float(max(kinds, default=0))))
-    weights, common = learn_lexicon(labelled)
+    weights = learn_lexicon(labelled)
 
     def inputs():
-        lexicon = Lexicon(weights, common)
+        lexicon = Lexicon(weights)
         return lambda values: [[describe(v, lexicon) for v in values]]
 
     known = add_columns(labelled, "text", "inputs array<double>", inputs)
@@ -181,7 +186,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, text: str = "text") ->
     factors, base = model.coefficients.toArray().tolist(), float(model.intercept)
 
     def score():
-        lexicon = Lexicon(weights, common)
+        lexicon = Lexicon(weights)
 
         def run(values):
             margins = [base + sum(a * b for a, b in zip(factors, describe(v, lexicon))) for v in values]

@@ -216,6 +216,17 @@ def test_toxic_terms_with_misspellings_and_quotes(spark):
     assert score[1] > 0.5 and score[2] > 0.3 and max(score[3], score[4], score[5]) < 0.1
 
 
+def test_rare_toxic_terms_are_found_misspelled(spark):
+    rng = random.Random(7)
+    terms = ["".join(rng.choices("abcdefghijklmnop", k=9)) for _ in range(40)]  # each in 1 of 40 toxic documents
+    rows = [(" ".join(words(rng, 40) + ([terms[k // 4 % 40]] if k % 4 == 0 else [])), int(k % 4 == 0)) for k in range(1600)]
+    labelled = spark.createDataFrame(rows, "text string, toxic int")
+    asked = spark.createDataFrame([(k, " ".join(words(rng, 40) + (["0" + terms[k][1:]] if k < 40 else []))) for k in range(80)],
+                                  "doc_id long, text string")
+    score = {r.doc_id: r.score for r in toxicity.score_toxicity(asked, labelled).collect()}
+    assert min(score[k] for k in range(40)) > 0.3 and max(score[k] for k in range(40, 80)) < 0.1
+
+
 def test_automaton_accepts_what_is_within_one_edit():
     lexicon, rng = toxicity.Lexicon({"idiotic": 1.0, "clown": 2.0}), random.Random(8)
 
