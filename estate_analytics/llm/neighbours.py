@@ -3,7 +3,7 @@
 Every tree of the forest is a sorted array of long hash strings: one bit per
 random hyperplane. A query descends to its longest matching prefixes and then
 ascends in all trees at once, one bit at a time, until the prefixes shared
-hold enough candidates, which are compared exactly.
+hold enough other rows, which are compared exactly.
 
 Rows are dealt into blocks of bounded size, each with its own forest, and
 every block of queries visits every block of rows. Recall therefore does not
@@ -22,8 +22,8 @@ from estate_analytics.llm.frames import column, read
 TREES = 128
 #: Bits of a hash string.
 BITS = 24
-#: Prefixes are shortened until the trees together offer this share of a block's rows.
-SHARE = 0.45
+#: Prefixes are shortened until the trees together offer this share of a block's rows, and so many at least.
+SHARE, LEAST = 0.45, 512
 ROWS_PER_BLOCK = 16_384
 QUERIES_PER_BLOCK = 4_096
 
@@ -53,8 +53,13 @@ class Forest:
         for planes in self.planes:
             yield (vectors @ planes > 0) @ weights
 
-    def candidates(self, queries: np.ndarray):
-        """Per query, the rows that share its longest prefixes, in all trees at the same length."""
+    def candidates(self, queries: np.ndarray, others, least: int):
+        """Each query's place and the other rows that share its longest prefixes, in all trees at the same length.
+
+        ``others`` gives a query's rows that count, as a mask. Prefixes are
+        shortened until ``least`` of them are found, or all there are.
+        """
+        wanted = max(least, SHARE * self.size)
         hashes = list(self._hash(queries))
         first = np.zeros((TREES, len(queries)), np.int64)
         last = np.zeros((TREES, len(queries)), np.int64)
@@ -67,12 +72,15 @@ class Forest:
                 prefix = hashes[tree][at] >> free << free
                 first[tree, at] = np.searchsorted(strings, prefix)
                 last[tree, at] = np.searchsorted(strings, prefix + (1 << free))
-            climbing[at] = (last - first)[:, at].sum(axis=0) < min(SHARE * self.size, TREES * self.size)
-        for query in range(len(queries)):
-            found = np.zeros(self.size, bool)
-            for tree, rows in enumerate(self.rows):
-                found[rows[first[tree, query]:last[tree, query]]] = True
-            yield np.flatnonzero(found)
+            # Trees may offer the same rows, so those with enough hits are counted exactly.
+            for query in at[((last - first)[:, at].sum(axis=0) >= wanted) | (free == BITS)]:
+                found = np.zeros(self.size, bool)
+                for tree, rows in enumerate(self.rows):
+                    found[rows[first[tree, query]:last[tree, query]]] = True
+                found &= others(query)
+                if free == BITS or np.count_nonzero(found) >= wanted:
+                    climbing[query] = False
+                    yield query, np.flatnonzero(found)
 
 
 def _search_block(k: int):
@@ -90,14 +98,15 @@ def _search_block(k: int):
         queries, query_ids = unit[asked], ids[asked]
         found: list[list] = [[], [], []]
         if len(rows) and len(queries):
-            for query, query_id, near in zip(queries, query_ids, Forest(rows).candidates(queries)):
-                near = near[row_ids[near] != query_id]
+            others = lambda place: row_ids != query_ids[place]
+            for place, near in Forest(rows).candidates(queries, others, max(k, LEAST)):
+                query = queries[place]
                 rough = rows[near] @ query
                 if len(near) > k:
                     near = near[rough >= np.partition(rough, len(rough) - k)[len(rough) - k] - 1e-9]
                 score = (rows[near] * query).sum(axis=1)
                 best = np.lexsort((row_ids[near], -score))[:k]
-                found[0] += [query_id] * len(best)
+                found[0] += [int(query_ids[place])] * len(best)
                 found[1] += row_ids[near][best].tolist()
                 found[2] += score[best].tolist()
         return pa.table([pa.array(found[0], pa.int64()), pa.array(found[1], pa.int64()),

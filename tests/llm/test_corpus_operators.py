@@ -107,6 +107,18 @@ def test_nearest_recall_and_exact_scores(spark):
     assert next(r.vec_id for r in found if r.query_id == 3 and r.rank == 1) == 7
 
 
+@pytest.mark.parametrize("n", [3, 200, 500])
+def test_nearest_among_few_rows(spark, n):
+    vectors = np.random.default_rng(n).standard_normal((n, 32))
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found: dict[int, list[int]] = {}
+    for r in neighbours.nearest(table, table.where("vec_id % 10 = 0")).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    expected = {q: [int(k) for k in np.argsort(-(unit @ unit[q])) if k != q][:5] for q in range(0, n, 10)}
+    assert found == expected
+
+
 def test_language_of_held_out_texts(spark):
     syllables = {"aa": "ba be bi bo".split(), "bb": "ku ké kí ko".split(), "cc": "sch üng zt ein".split()}
     rng = random.Random(1)
