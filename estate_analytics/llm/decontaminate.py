@@ -1,12 +1,10 @@
 """Finding benchmark passages in documents, also with small edits.
 
-The CGK random walk reads a string with a pointer that, at each step, emits
-the character under it and then stays or moves on, as a random table says for
-that step and character. Strings at a small edit distance walk into step again
-soon after an edit, so their embeddings differ in few places. Windows start at
-every word of the items and of the documents. Each repetition samples places
-of the embedding as a hash key, and documents whose window has the key of an
-item's window are compared with the whole item by exact edit distance.
+Items are cut into short pieces. An edit changes one piece at most, so a passage
+within the edits allowed still holds a known number of its item's pieces as they
+are, all shifted by about the same distance. Only places of a document with that
+many pieces are compared with the whole item by exact edit distance, and no
+passage within the limit is missed.
 """
 
 from __future__ import annotations
@@ -17,10 +15,10 @@ from pyspark.sql import functions as F
 
 from estate_analytics.llm.frames import add_columns, read
 
-#: Steps of the walk that keys sample from, and places in a key.
-STEPS, PLACES = 40, 24
-#: Independent walks and samples; each finds what another may miss.
-REPETITIONS = 3
+#: Characters of a piece.
+PIECE = 5
+#: Items with fewer characters have to occur as they are.
+SHORTEST = 40
 #: Edits allowed, as a share of an item's length.
 MAX_EDITS = 0.15
 #: Items are held by every task, so there is a limit to their text.
@@ -56,81 +54,91 @@ def match_end(item: str, text: str, most: int) -> tuple[int, int] | None:
     return best
 
 
+def piece_codes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the pieces at every position of the joined texts, and where each text begins."""
+    joined = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
+    codes = np.zeros(max(0, len(joined) - PIECE + 1), np.uint64)
+    for k in range(PIECE):
+        codes *= np.uint64(0x9E3779B97F4A7C15)
+        codes += joined[k:len(codes) + k]
+    codes ^= codes >> np.uint64(32)
+    codes *= np.uint64(0xC2B2AE3D27D4EB4F)
+    return codes, np.cumsum([0] + [len(t) for t in texts])
+
+
 class Finder:
-    """Keys of the items' windows, and the search for them in documents."""
-
-    def __init__(self, items: list[tuple[int, str]], seed: int = 11):
-        random = np.random.default_rng(seed)
-        self.items = dict(enumerate(items))
-        self.walks = random.integers(0, 2, (REPETITIONS, STEPS, 256)).astype(np.int32)
-        self.samples = [np.sort(random.choice(STEPS, PLACES, replace=False)) for _ in range(REPETITIONS)]
-        self.whole = [k for k, (_, text) in self.items.items() if len(text) < STEPS]
-        self.tables = []
-        texts = [text for _, text in items]
-        owner, start, keys = self.keys(texts)
-        room = np.array([len(t) for t in texts] or [0])[owner] - start if len(owner) else np.empty(0)
-        inside = room >= STEPS // 2
-        for key in keys:
-            order = np.argsort(key[inside], kind="stable")
-            quick = np.zeros(1 << 20, bool)
-            quick[(key[inside] >> np.uint64(44)).astype(np.int64)] = True
-            self.tables.append((quick, key[inside][order], owner[inside][order], start[inside][order]))
-
-    def keys(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-        """The text and position of each word start, and its window's key in every repetition."""
-        pad = " " * (STEPS + 1)
-        joined = np.frombuffer((pad + pad.join(texts) + pad).encode("utf-32-le", "surrogatepass"), np.uint32)
-        letters = (joined ^ joined >> 8).astype(np.uint8)
-        begins = np.cumsum([len(pad)] + [len(t) + len(pad) for t in texts])[:-1]
-        starts = np.flatnonzero((joined[1:] != 32) & (joined[:-1] == 32)).astype(np.int32) + 1
-        owner = np.searchsorted(begins, starts, side="right") - 1
-        found = []
-        for walk, sample in zip(self.walks, self.samples):
-            at, key, chosen = starts.copy(), np.zeros(len(starts), np.uint64), set(sample.tolist())
-            for step in range(STEPS):
-                letter = letters[at]
-                if step in chosen:
-                    key *= np.uint64(0x9E3779B97F4A7C15)
-                    key += letter
-                at += walk[step][letter]
-            key ^= key >> np.uint64(32)
-            found.append(key * np.uint64(0xC2B2AE3D27D4EB4F))
-        return owner, starts - begins[owner] if len(starts) else starts, found
+    """Pieces of the items, and the search for them in documents."""
+
+    def __init__(self, items: list[tuple[int, str]]):
+        self.items = items
+        self.whole = [k for k, (_, text) in enumerate(items) if len(text) < SHORTEST]
+        lengths = np.array([len(text) for _, text in items], np.int64)
+        self.longest = int(lengths.max(initial=0))
+        self.most = (MAX_EDITS * lengths).astype(np.int64)
+        self.least = lengths // PIECE - self.most
+        codes, begins = piece_codes([text for _, text in items])
+        pieces = [(k, at) for k, (_, text) in enumerate(items) if len(text) >= SHORTEST
+                  for at in range(0, len(text) - PIECE + 1, PIECE)]
+        item, offset = np.array(pieces, np.int64).reshape(-1, 2).T
+        codes = codes[begins[item] + offset]
+        order = np.argsort(codes, kind="stable")
+        self.item, self.offset = item[order], offset[order]
+        self.codes, self.first, self.times = np.unique(codes[order], return_index=True, return_counts=True)
+        self.quick = np.zeros(1 << 20, bool)
+        self.quick[(self.codes >> np.uint64(44)).astype(np.int64)] = True
+
+    def places(self, texts: list[str]):
+        """Text, item, and the range of positions where the item may begin, for places with enough pieces."""
+        codes, begins = piece_codes(texts)
+        near = np.flatnonzero(self.quick[(codes >> np.uint64(44)).astype(np.int64)])
+        if not len(near):
+            return
+        known = np.minimum(np.searchsorted(self.codes, codes[near]), len(self.codes) - 1)
+        owner = np.searchsorted(begins, near, side="right") - 1
+        same = (self.codes[known] == codes[near]) & (near + PIECE <= begins[owner + 1])
+        near, known, owner = near[same], known[same], owner[same]
+        times = self.times[known]
+        hit = np.arange(times.sum()) + np.repeat(self.first[known] - np.cumsum(times) + times, times)
+        item = self.item[hit]
+        begin = np.repeat(near - begins[owner], times) - self.offset[hit] + self.longest
+        # Unchanged pieces of a passage are shifted by as many places as there are edits, at most:
+        # they are all in one of the stretches of twice that length that overlap by half. A piece
+        # that occurs again in a stretch counts once.
+        span = self.longest + max(map(len, texts)) + 2
+        stretch = (np.repeat(owner, times) * len(self.items) + item) * span + begin // (self.most[item] + 1) + 1
+        stretch = np.concatenate([stretch, stretch - 1])
+        room = self.longest + 1
+        held = np.sort(stretch * room + np.tile(self.offset[hit], 2))
+        held = held[np.diff(held, prepend=-1) > 0]
+        stretch, n = np.unique(held // room, return_counts=True)
+        group, at = np.divmod(stretch, span)
+        owner, item = np.divmod(group, len(self.items))
+        enough = n >= self.least[item]
+        width = self.most[item] + 1
+        start = (at - 1) * width - self.longest
+        yield from zip(*(x[enough].tolist() for x in (owner, item, start, start + 2 * width)))
 
     def __call__(self, texts: list[str | None]) -> list[list[dict]]:
         texts = [normalize(t) for t in texts]
-        wanted: list[dict[tuple[int, int], int]] = [{} for _ in texts]
-        owner, start, keys = self.keys(texts)
-        for key, (quick, known, item, offset) in zip(keys, self.tables):
-            near = np.flatnonzero(quick[(key >> np.uint64(44)).astype(np.int64)])
-            low, high = np.searchsorted(known, key[near]), np.searchsorted(known, key[near], side="right")
-            for window, a, b in zip(near[low < high], low[low < high], high[low < high]):
-                for k in range(a, b):
-                    begin = int(start[window] - offset[k])
-                    wanted[owner[window]].setdefault((int(item[k]), begin // 64), begin)
-        found = []
-        for text, places in zip(texts, wanted):
-            best: dict[int, int] = {}
-            for (k, _), begin in places.items():
-                if best.get(k) == 0:
-                    continue
-                passage = self.items[k][1]
-                most = int(MAX_EDITS * len(passage))
-                # A hit's place is known up to the edits before it.
-                part = text[max(0, begin - most - 64):begin + len(passage) + most + 64]
-                if passage in part:
-                    best[k] = 0
-                elif (match := match_end(passage, part, most)) and match[0] < best.get(k, most + 1):
-                    best[k] = match[0]
-            best |= {k: 0 for k in self.whole if f" {self.items[k][1]} " in f" {text} "}
-            found.append([{"item_id": self.items[k][0], "edits": d} for k, d in sorted(best.items())])
-        return found
+        best: list[dict[int, int]] = [{} for _ in texts]
+        for owner, k, start, end in self.places(texts):
+            if best[owner].get(k) == 0:
+                continue
+            passage, most = self.items[k][1], int(self.most[k])
+            part = texts[owner][max(0, start - most):max(0, end + len(passage) + 2 * most)]
+            if passage in part:
+                best[owner][k] = 0
+            elif (match := match_end(passage, part, most)) and match[0] < best[owner].get(k, most + 1):
+                best[owner][k] = match[0]
+        for text, found in zip(texts, best):
+            found |= {k: 0 for k in self.whole if f" {self.items[k][1]} " in f" {text} "}
+        return [[{"item_id": self.items[k][0], "edits": d} for k, d in sorted(found.items())] for found in best]
 
 
 def find_passages(docs: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with ``passages``: the ``item_id`` and ``edits`` of each benchmark item found.
 
-    Case and white space are ignored. Items shorter than a window have to occur
+    Case and white space are ignored. Items under ``SHORTEST`` characters have to occur
     as they are, between spaces; null and blank ones are not searched for. A
     null text has no passages.
     """
@@ -143,7 +151,7 @@ def find_passages(docs: DataFrame, items: DataFrame, text: str = "text") -> Data
 
     def prepare():
         finder = Finder(shared.value)
-        # Few texts at a time keep the walk's arrays in the processor's cache.
+        # Few texts at a time keep the arrays in the processor's cache.
         return lambda values: [[found for k in range(0, len(values), 128) for found in finder(values[k:k + 128])]]
 
     return add_columns(docs, text, "passages array<struct<item_id: long, edits: int>>", prepare)

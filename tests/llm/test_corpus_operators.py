@@ -348,6 +348,21 @@ def test_benchmark_passages_with_edits(spark):
     assert sum(map(len, found.values())) >= 0.97 * sum(map(len, expected.values()))
 
 
+@pytest.mark.parametrize("share", [0.05, 0.1, 0.15])
+def test_short_passages_with_scattered_edits_are_all_found(share):
+    rng = random.Random(14)
+    text = lambda n: "".join(rng.choices("abcdefghij", k=n))
+    items = [(k, text(rng.randrange(40, 130))) for k in range(60)]
+    finder = decontaminate.Finder(items)
+    for k, passage in items * 5:
+        letters = list(passage)
+        for _ in range(int(share * len(passage))):
+            at = rng.randrange(len(letters))
+            letters[at:at + rng.randrange(2)] = text(rng.randrange(2))
+        before, after = text(rng.randrange(300)), text(rng.randrange(300))
+        assert k in {p["item_id"] for p in finder(["", before + "".join(letters) + after])[1]}
+
+
 def test_edit_distance_within_text():
     rng = random.Random(13)
     for _ in range(300):
