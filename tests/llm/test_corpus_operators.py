@@ -304,6 +304,12 @@ def test_trees_add_spans_and_keep_strict_ones(spark):
     assert rows[-1].spans == [] and rows[-1].clean is None and rows[-2].clean == ""
 
 
+def test_numbers_in_pairs_of_digits_are_proposed(spark, monkeypatch):
+    monkeypatch.setattr(personal_data, "fit_trees", lambda docs, text: lambda inputs: F.lit(True))
+    docs = spark.createDataFrame([("call 06 12 34 56 78 now",)], "text string")
+    assert [(s.start, s.end) for s in personal_data.find_personal_data(docs).first().spans] == [(5, 19)]
+
+
 def test_page_layout():
     html = ("<html><head><title>no</title><style>p{}</style></head><body><h1>Title</h1><p>One <b>two</b>\n three<p>Next<br>line"
             "<ul><li>a<li>b<ol><li>c</ol></ul><p style='display:none'>no</p><div hidden>no</div><script>var t='</p>'</script>"
