@@ -35,11 +35,11 @@ def id_remainder(doc_id: Column, divisor: int) -> Column:
 
 
 def add_columns(df: DataFrame, source: str, fields: str,
-                compute: Callable[[], Callable[[list], list[list]]]) -> DataFrame:
+                compute: Callable[[], Callable[[list], list[list]]], rows: int = 1024) -> DataFrame:
     """Append the columns declared in ``fields`` (DDL), computed from column ``source``.
 
     ``compute`` runs once per task and returns the function that turns a list
-    of source values into one list per new column. Other columns pass through
+    of up to ``rows`` source values into one list per new column. Other columns pass through
     as Arrow data. Columns of ``df`` that clash with new ones are replaced.
     """
     new = _parse_datatype_string(fields)
@@ -50,8 +50,8 @@ def add_columns(df: DataFrame, source: str, fields: str,
     def run(batches):
         work = compute()
         for batch in batches:
-            for start in range(0, batch.num_rows, 1024):
-                part = batch.slice(start, 1024)
+            for start in range(0, batch.num_rows, rows):
+                part = batch.slice(start, rows)
                 added = work(part.column(0).to_pylist())
                 arrays = part.columns[1:] + [pa.array(v, type=t) for v, t in zip(added, types)]
                 yield pa.RecordBatch.from_arrays(arrays, names=schema.names)

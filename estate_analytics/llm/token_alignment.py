@@ -30,6 +30,8 @@ from estate_analytics.session import shared_dir
 SENT_PAIRS = 1 << 20
 #: A pair is the first id times this, plus the second.
 PAIR = 1 << 32
+#: Groups whose written form a task remembers.
+REMEMBERED = 200_000
 
 
 def load_pieces(path: str | None = None) -> bytes:
@@ -46,27 +48,37 @@ def align(a: list[int], b: list[int]) -> list[tuple[int, int, int, int]]:
     """
     stretches, i, j, n = [], 0, 0, len(a)
     while i < n:
-        start, step = i, 1
-        while i < n and a[i:i + step] == b[j:j + step]:
-            i, j, step = min(i + step, n), j + min(step, n - i), 2 * step
-        while step > 1:
+        shift, k, step = j - i, i, 1
+        while k < n and a[k:k + step] == b[k + shift:k + shift + step]:
+            k, step = k + step, 2 * step
+        while step > 1 and k < n:
             step //= 2
-            if i < n and a[i:i + step] == b[j:j + step]:
-                i, j = min(i + step, n), j + min(step, n - i)
-        if i > start:
-            stretches.append((start, i, j - (i - start), j))
-        if i < n:
-            x, y = i, j
+            if a[k:k + step] == b[k + shift:k + shift + step]:
+                k += step
+        k = min(k, n)
+        if k > i:
+            stretches.append((i, k, j, k + shift))
+        if k < n:
+            x, y = k, k + shift
             while a[x] != b[y]:
                 if a[x] < b[y]:
                     x += 1
                 else:
                     y += 1
-            stretches.append((i, x + 1, j, y + 1))
-            i, j = x + 1, y + 1
+            stretches.append((k, x + 1, k + shift, y + 1))
+            k, shift = x + 1, y - x
+        i, j = k, k + shift
     return stretches
 
 
+class GroupTexts(dict):
+    """The written form of one-to-one groups, by their two ids."""
+
+    def __missing__(self, pair: tuple[int, int]) -> str:
+        self[pair] = text = "%d|%d" % pair
+        return text
+
+
 def aligner(ranks: dict[bytes, int], pieces: bytes):
     """A function from a text to ``(n_a, n_b, n_groups, groups, links)``."""
     import sentencepiece
@@ -77,6 +89,20 @@ def aligner(ranks: dict[bytes, int], pieces: bytes):
     bytes_b = [bytes([int(model.id_to_piece(k)[3:5], 16)]) if model.is_byte(k)
                else model.id_to_piece(k).replace("▁", " ").encode() for k in range(model.get_piece_size())]
     nothing = (0, 0, 0, "", [])
+    single, several = GroupTexts(), {}
+
+    def resolve(own_a: tuple, own_b: tuple):
+        """The written form of an irregular group, and its overlapping tokens."""
+        ends_a, ends_b = (list(accumulate(len(of[k]) for k in own)) for of, own in ((bytes_a, own_a), (bytes_b, own_b)))
+        linked_a, linked_b, i, j = [], [], 0, 0
+        while i < len(own_a) and j < len(own_b):
+            linked_a.append(own_a[i])
+            linked_b.append(own_b[j])
+            if ends_a[i] < ends_b[j]:
+                i += 1
+            else:
+                j += 1
+        return f"{','.join(map(str, own_a))}|{','.join(map(str, own_b))}", linked_a, linked_b
 
     def run(text: str | None):
         if not text:
@@ -87,23 +113,24 @@ def aligner(ranks: dict[bytes, int], pieces: bytes):
         data = whole.encode()
         if b"".join(tokens_a) != data or b"".join(tokens_b) != data:
             return nothing
+        if len(single) + len(several) > REMEMBERED:
+            single.clear()
+            several.clear()
         ends_a, ends_b = list(accumulate(map(len, tokens_a))), list(accumulate(map(len, tokens_b)))
         groups, linked_a, linked_b = [], [], []
         for i, next_i, j, next_j in align(ends_a, ends_b):
             own_a, own_b = ids_a[i:next_i], ids_b[j:next_j]
             if ends_a[i] == ends_b[j]:
-                groups.extend(map("%d|%d".__mod__, zip(own_a, own_b)))
-                linked_a += own_a
-                linked_b += own_b
-                continue
-            groups.append(f"{','.join(map(str, own_a))}|{','.join(map(str, own_b))}")
-            while i < next_i and j < next_j:
-                linked_a.append(ids_a[i])
-                linked_b.append(ids_b[j])
-                if ends_a[i] < ends_b[j]:
-                    i += 1
-                else:
-                    j += 1
+                groups += map(single.__getitem__, zip(own_a, own_b))
+            else:
+                key = tuple(own_a), tuple(own_b)
+                group = several.get(key)
+                if group is None:
+                    group = several[key] = resolve(*key)
+                written, own_a, own_b = group
+                groups.append(written)
+            linked_a += own_a
+            linked_b += own_b
         links = np.array(linked_a, np.int64) * PAIR + np.array(linked_b, np.int64)
         return len(ids_a), len(ids_b), len(groups), ";".join(groups), links
     return run
@@ -124,7 +151,8 @@ def align_documents(docs: DataFrame, ranks: dict[bytes, int] | None = None, piec
     def start():
         work = aligner(*shared.value)
         return lambda texts: list(zip(*map(work, texts))) or [[]] * 5
-    return add_columns(docs, text, "n_a long, n_b long, n_groups long, groups string, links array<long>", start)
+    return add_columns(docs, text, "n_a long, n_b long, n_groups long, groups string, links array<long>", start,
+                       rows=64)
 
 
 def count_links(aligned: DataFrame) -> DataFrame:
@@ -167,7 +195,7 @@ def rate_links(aligned: DataFrame, counts: DataFrame, sent: int = SENT_PAIRS) ->
             return add(best), add(n), rest
         return run
 
-    rated = add_columns(aligned, "links", "n_best long, count_sum long, rest array<long>", start)
+    rated = add_columns(aligned, "links", "n_best long, count_sum long, rest array<long>", start, rows=256)
     if all(k >= lowest for k in sizes):
         return rated.drop("rest")
     rare = (rated.select("row", F.explode("rest").alias("pair")).join(counts.where(level < lowest), "pair")
