@@ -5,18 +5,17 @@ own stays within the contract's price; otherwise it is rejected and the amount
 admitted stays as it was, so a later, smaller payment may still pass. With a
 price of 100, payments of 60, 50 and 40 admit the first and the third.
 
-The decision depends on every earlier decision of the same contract, so one
-contract's payments are necessarily folded in order. The plan keeps that fold
-cheap and memory-bounded at any size:
-
-* payments are hash-partitioned by contract and sorted by (contract, seq, id)
-  inside each partition, which Spark does with its spilling external sorter;
-* ``mapInPandas`` walks the sorted Arrow batches of a partition, carrying the
-  open contract's running amount from one batch to the next, so no contract is
-  ever gathered into one in-memory group, however many payments it has;
-* within a batch, a contract whose admitted running sum never passes its price
-  is decided with one vectorised cumulative sum; only contracts that overflow
-  are walked row by row.
+Payments are decided in two stages:
+
+* A contract whose valid payments together fit its price admits them all, so
+  only their running sum is needed. Rows are range-partitioned by contract and
+  order, which spreads a contract with very many payments over several tasks;
+  each adds up its part, and the parts before it are added from one small row
+  per task and contract.
+* Where a price is passed, each decision depends on every earlier one. These
+  contracts are folded in order: hash-partitioned by contract, sorted by Spark's
+  spilling sorter, and read as Arrow batches that carry the open contract's
+  amount along, so no contract is ever gathered in memory.
 
 Money travels as integer cents, which keeps the arithmetic exact.
 """
@@ -27,11 +26,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from estate_analytics.operators.rollups import distinct_payments
+from estate_analytics.session import ensure_checkpoint_dir
 
 MONEY = T.DecimalType(15, 2)
 OK, EXCEEDS, INVALID, UNKNOWN = "ok", "exceeds_price", "invalid_amount", "unknown_contract"
@@ -43,6 +44,7 @@ _FOLD_SCHEMA = T.StructType([
     T.StructField("admitted", T.BooleanType()),
     T.StructField("reason", T.StringType()),
     T.StructField("paid_after_cents", T.LongType()),
+    T.StructField("part", T.IntegerType()),
 ])
 
 
@@ -101,10 +103,34 @@ def _fold_batch(pdf: pd.DataFrame, carry: dict) -> pd.DataFrame:
 
 
 def _fold_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    carry = {"key": None, "paid": 0, "id": None}
+    carry, part = {"key": None, "paid": 0, "id": None}, TaskContext.get().partitionId()
     for pdf in batches:
         if len(pdf):
-            yield _fold_batch(pdf, carry)
+            yield _fold_batch(pdf, carry).assign(part=np.int32(part))
+
+
+def decide_in_order(known: DataFrame, order: tuple[str, ...] = ("seq", "id")) -> DataFrame:
+    """Admission of payments with ``id``, ``assignment_id``, ``amount_cents``, ``price_cents`` and ``order``.
+
+    Rows equal in id are copies and must be equal in ``order``, which ends on the id.
+    ``part`` names the task that decided a row.
+    """
+    ensure_checkpoint_dir(known.sparkSession)
+    n = int(known.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = ["assignment_id", *order]
+    totals = known.groupBy("assignment_id").agg(F.sum(F.greatest("amount_cents", F.lit(0))).alias("asked"))
+    rows = known.join(totals, "assignment_id").select(*keys, "amount_cents", "price_cents",
+                                                      (F.col("asked") <= F.col("price_cents")).alias("fits"))
+    spread = (rows.where("fits").repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+              .mapInPandas(_fold_partition, _FOLD_SCHEMA).checkpoint())
+    parts = spread.groupBy("assignment_id", "part").agg(F.max("paid_after_cents").alias("sum"))
+    before = F.sum("sum").over(Window.partitionBy("assignment_id").orderBy("part")) - F.col("sum")
+    settled = (spread.join(parts.select("assignment_id", "part", before.alias("before")), ["assignment_id", "part"])
+               .withColumn("paid_after_cents", F.col("paid_after_cents") + F.col("before"))
+               .select(*_FOLD_SCHEMA.names))
+    folded = (rows.where("not fits").repartition(n, "assignment_id").sortWithinPartitions(*keys)
+              .mapInPandas(_fold_partition, _FOLD_SCHEMA))
+    return settled.unionByName(folded)
 
 
 def admit_payments(payments: DataFrame, assignments: DataFrame,
@@ -123,12 +149,8 @@ def admit_payments(payments: DataFrame, assignments: DataFrame,
         to_cents(F.col("price") - (F.col("paid_total") if start_from_stored else F.lit(0)))
         .alias("price_cents"))
     known = pays.join(contracts, "assignment_id", "inner")
-    n = int(payments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    folded = (known.select("id", "assignment_id", "seq", to_cents(F.col("amount")).alias("amount_cents"),
-                           "price_cents")
-              .repartition(n, "assignment_id")
-              .sortWithinPartitions("assignment_id", "seq", "id")
-              .mapInPandas(_fold_partition, _FOLD_SCHEMA))
+    folded = decide_in_order(known.select("id", "assignment_id", "seq", "price_cents",
+                                          to_cents(F.col("amount")).alias("amount_cents")))
     if start_from_stored:
         stored = assignments.select(F.col("id").alias("assignment_id"),
                                     to_cents(F.col("paid_total")).alias("stored_cents"))

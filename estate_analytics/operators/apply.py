@@ -10,10 +10,11 @@ key already held, or claimed by an earlier valid request).
 * Inserts: row rules run before uniqueness, so an invalid request cannot take
   a key; among valid requests for the same key, the earliest (seq, request id)
   wins. That is one grouped minimum per key.
-* Patches: the surviving patches of one row are merged field by field (last
-  write of a field wins, absent keeps, explicit null clears) and the merged
-  row is checked as a whole; its patches are accepted or rejected together.
-  Defaults never apply to patches.
+* Patches: each is decided on its own, in queue order. Unique keys are judged
+  against the rows as the patches applied before left them
+  (:mod:`estate_analytics.operators.claims`). The applied patches of a row are
+  merged field by field (last write of a field wins, absent keeps, explicit
+  null clears). Defaults never apply to patches.
 * Deletes: entity-specific restrict / cascade / set-null rules
   (:mod:`estate_analytics.plans.deletes`).
 """
@@ -26,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estate_analytics.operators import changes as C
+from estate_analytics.operators.claims import refused_claims
 from estate_analytics.sources.schemas import DOMAINS, SCHEMAS
 
 FORBIDDEN, VALIDATION, NOT_FOUND, CONFLICT = "FORBIDDEN", "VALIDATION_ERROR", "NOT_FOUND", "CONFLICT"
@@ -47,6 +49,8 @@ class EntityRules:
     references: tuple[tuple[str, str], ...] = ()
     unique: tuple[tuple[tuple[str, ...], str | None], ...] = ()
     checks: dict[str, object] = field(default_factory=dict)
+    #: Stored columns that the checks compare patched values with.
+    compared: tuple[str, ...] = ()
 
     def rule_columns(self) -> list[Column]:
         """Row rules as 'ok' columns; a null value passes a rule, as in SQL checks."""
@@ -112,7 +116,7 @@ RULES: dict[str, EntityRules] = {
         unique=((("unit_id",), "active"),),
         checks={"price": lambda: F.col("price") >= 0,
                 "paid_total": lambda: (F.col("paid_total") >= 0) & (F.col("paid_total") <= F.col("price")),
-                "term_months": lambda: F.col("term_months") >= 0}),
+                "term_months": lambda: F.col("term_months") >= 0}, compared=("paid_total",)),
     "progress": EntityRules(
         "progress", ("stage", "progress_pct", "reported_on", "note", "unit_id"),
         required=("unit_id", "stage", "progress_pct", "reported_on"),
@@ -220,12 +224,32 @@ def apply_inserts(tables, rules: EntityRules, changes: DataFrame, auth: DataFram
     return results, new_rows
 
 
+def merge_applied(table: DataFrame, applied: DataFrame, fields: list[str], as_of=None) -> DataFrame:
+    """``table`` with the ``fields`` that its applied patches set; changed rows get a new ``updated_at``.
+
+    ``applied`` has ``target_id``, ``seq``, ``request_id``, ``set_fields`` and the typed ``fields``.
+    """
+    order = F.struct("seq", "request_id")
+    aggs = [F.max("seq").alias("_seq")]
+    for c in fields:
+        when_set = F.when(F.array_contains("set_fields", c), order)
+        aggs.append(F.max_by(F.struct(F.col(c).alias("x")), when_set).alias(f"_{c}"))
+    merged = applied.groupBy(F.col("target_id").alias("id")).agg(*aggs)
+    stamp = F.lit(as_of).cast("timestamp") if as_of is not None else F.current_timestamp()
+    new = {c: F.when(F.col(f"_{c}").isNotNull(), F.col(f"_{c}.x").cast(table.schema[c].dataType)).otherwise(F.col(c))
+           for c in fields}
+    new["seq"] = F.greatest("seq", "_seq")
+    if "updated_at" in table.columns:
+        new["updated_at"] = F.when(F.col("_seq").isNotNull(), stamp).otherwise(F.col("updated_at"))
+    return table.join(merged, "id", "left").withColumns(new).select(*table.columns)
+
+
 def apply_patches(tables, rules: EntityRules, table: DataFrame, changes: DataFrame, auth: DataFrame,
                   as_of=None, typed: DataFrame | None = None, materialise=None):
     """Decide patches of one entity against ``table``; returns (results, patched table).
 
-    ``materialise`` is applied to the merged, checked rows so that the results
-    and the patched table are derived from one computation.
+    ``materialise`` is applied to the decided patches so that the results and
+    the patched table are derived from one computation.
     """
     entity = rules.entity
     patchable = list(rules.patchable)
@@ -233,69 +257,40 @@ def apply_patches(tables, rules: EntityRules, table: DataFrame, changes: DataFra
         typed = C.conform(changes, entity, as_of)
     typed = typed.where(F.col("op") == C.PATCH)
     typed = typed.join(auth.select("request_id", "allowed"), "request_id", "left")
-    exists = table.select(F.col("id").alias("target_id"), F.lit(True).alias("found"))
-    typed = (typed.join(exists, "target_id", "left")
-             .withColumn("patched_fields", F.array_intersect("set_fields",
-                                                             F.array(*[F.lit(c) for c in patchable])))
+    stored = table.select(F.col("id").alias("target_id"), F.lit(True).alias("found"),
+                          *[F.col(c).alias(f"_{c}") for c in rules.compared])
+    typed = (typed.join(stored, "target_id", "left")
+             .withColumns({c: F.col(f"_{c}") for c in rules.compared})
+             .withColumn("patched_fields", F.array_intersect("set_fields", F.array(*[F.lit(c) for c in patchable])))
              .withColumn("bad_types", F.array_intersect("type_errors", F.col("patched_fields"))))
-    typed = typed.withColumn("pre_error", _first_error(
-        (F.col("found").isNull(), NOT_FOUND),
-        (~F.coalesce(F.col("allowed"), F.lit(False)), FORBIDDEN),
-        (~F.col("is_object") | (F.size("bad_types") > 0)
-         | _clears_never_null(typed, entity, F.col("patched_fields")), VALIDATION)))
-    good = typed.where(F.col("pre_error").isNull())
-    order = F.struct("seq", "request_id")
-    aggs = [F.max(F.struct("seq", "request_id")).alias("_last")]
-    for c in patchable:
-        is_set = F.array_contains(F.col("patched_fields"), c)
-        aggs.append(F.max_by(F.struct(F.col(c).alias("x")), F.when(is_set, order)).alias(f"_v_{c}"))
-        aggs.append(F.max(is_set).alias(f"_s_{c}"))
-    merged = (good.groupBy("target_id").agg(*aggs).withColumnRenamed("target_id", "id")
-              .withColumn("patched_fields", F.array_compact(F.array(
-                  *[F.when(F.col(f"_s_{c}"), F.lit(c)) for c in patchable]))))
-    candidate = table.join(merged, "id", "inner")
-    for c in patchable:
-        candidate = candidate.withColumn(c, F.when(F.col(f"_s_{c}"), F.col(f"_v_{c}.x")).otherwise(F.col(c)))
+    fixed = [f.name for f in SCHEMAS[entity].fields
+             if f.name in typed.columns and f.name not in (*patchable, *rules.compared, "seq")]
+    typed = typed.withColumns({c: F.lit(None).cast(typed.schema[c].dataType) for c in fixed})
     rules_ok = F.lit(True)
     for ok in rules.rule_columns():
         rules_ok = rules_ok & ok
-    candidate = _missing_reference(candidate, tables, rules, only_set=True)
-    conflict_cols = []
-    for i, (cols, active_only) in enumerate(rules.unique):
-        if not set(cols) & set(patchable) and active_only is None:
+    typed = _missing_reference(typed, tables, rules, only_set=True)
+    decided = typed.withColumn("pre_error", _first_error(
+        (F.col("found").isNull(), NOT_FOUND),
+        (~F.coalesce(F.col("allowed"), F.lit(False)), FORBIDDEN),
+        (~F.col("is_object") | (F.size("bad_types") > 0) | ~rules_ok
+         | _clears_never_null(typed, entity, F.col("patched_fields")), VALIDATION),
+        (F.col("ref_missing"), NOT_FOUND))).drop("set_fields").withColumnRenamed("patched_fields", "set_fields")
+    if materialise is not None:
+        decided = materialise(decided)
+    error = F.col("pre_error")
+    for cols, active_only in rules.unique:
+        key, exclusive = (cols, {}) if active_only is None else ((*cols, "status"), {"status": active_only})
+        if not set(key) & set(patchable):
             continue
-        key = _key_struct(cols)
-        part = F.lit(True) if active_only is None else (F.col("status") == active_only)
-        others = (table.join(merged.select("id"), "id", "left_anti")
-                  .where(part).select(key.alias("_k")).distinct().withColumn("_taken", F.lit(True)))
-        patched_keys = (candidate.where(part).groupBy(key.alias("_k"))
-                        .agg(F.min_by("id", F.struct("_last", "id")).alias("_keeper")))
-        candidate = (candidate.withColumn("_k", key).join(others, "_k", "left")
-                     .join(patched_keys, "_k", "left")
-                     .withColumn(f"_c{i}", part & (F.coalesce(F.col("_taken"), F.lit(False))
-                                                   | F.coalesce(F.col("_keeper") != F.col("id"),
-                                                                F.lit(False))))
-                     .drop("_k", "_taken", "_keeper"))
-        conflict_cols.append(f"_c{i}")
-    any_conflict = F.lit(False)
-    for c in conflict_cols:
-        any_conflict = any_conflict | F.coalesce(F.col(c), F.lit(False))
-    candidate = candidate.withColumn("row_error", _first_error(
-        (~rules_ok, VALIDATION), (F.col("ref_missing"), NOT_FOUND), (any_conflict, CONFLICT)))
+        claims = decided.where("pre_error is null").select("request_id", "seq", F.col("target_id").alias("id"),
+                                                           "set_fields", *key)
+        decided = decided.join(refused_claims(claims, table, key, exclusive).withColumn("_refused", F.lit(CONFLICT)),
+                               "request_id", "left")
+        error = F.coalesce(error, "_refused")
+    decided = decided.withColumn("error", error).withColumn("applied", F.col("error").isNull())
     if materialise is not None:
-        candidate = materialise(candidate)
-    verdict = candidate.select("id", "row_error")
-    decided = (typed.join(verdict.withColumnRenamed("id", "target_id"), "target_id", "left")
-               .withColumn("error", F.coalesce("pre_error", "row_error"))
-               .withColumn("applied", F.col("error").isNull()))
+        decided = materialise(decided)
     results = decided.select("request_id", "entity", "op", "target_id", "seq", "applied", "error",
                              F.lit(None).cast("string").alias("new_id"))
-    ok_rows = candidate.where(F.col("row_error").isNull())
-    stamp = F.lit(as_of).cast("timestamp") if as_of is not None else F.current_timestamp()
-    if "updated_at" in table.columns:
-        ok_rows = ok_rows.withColumn("updated_at", stamp)
-    ok_rows = ok_rows.withColumn("seq", F.greatest(F.col("seq"), F.col("_last.seq")))
-    ok_rows = ok_rows.select(*table.columns)
-    patched = table.join(ok_rows.select("id"), "id", "left_anti").unionByName(ok_rows)
-    return results, patched
-
+    return results, merge_applied(table, decided.where("applied"), patchable, as_of)

@@ -77,7 +77,7 @@ def test_change_set_keeps_constraints(spark, sf_mid, tmp_path):
         assert added <= {r.id for r in new[name].select("id").collect()}
 
 
-def test_patches_of_one_row_stand_or_fall_together(spark, sf_mid, tmp_path):
+def test_a_valid_patch_survives_an_invalid_one(spark, sf_mid, tmp_path):
     t = load_tables(spark, sf_mid)
     sa = t.users.where("role = 'super_admin'").first().id
     paid = t.assignments.where("paid_total > 0").orderBy("id").first()
@@ -86,7 +86,7 @@ def test_patches_of_one_row_stand_or_fall_together(spark, sf_mid, tmp_path):
             ("q2", "b", 2, "assignments", "patch", paid.id, sa, f'{{"price": {float(paid.paid_total) - 1}}}')]
     tt = _with_requests(spark, t, rows)
     out = {r.request_id: r.applied for r in P.apply_entity_changes(tt, "assignments").collect()}
-    assert out == {"q1": False, "q2": False}
+    assert out == {"q1": True, "q2": False}
 
 
 def test_never_null_columns_stay_set(spark, sf_mid):
