@@ -1,9 +1,9 @@
 """Similarity join of documents on their word n-grams, with prefix trees.
 
-The n-grams of all documents have one global order, rare ones first. Two sets
-that are similar enough must share several of their first n-grams. Documents
-that share fewer with the rest of the corpus are set aside at once; the others
-are brought together by the first n-grams they share. There a prefix tree holds the ordered
+Similar sets differ in few n-grams. If a set is divided by hash into more parts
+than that, some part must be equal in both, so documents are brought together
+by digests of whole parts; for small sets, by the rare n-grams with which they
+begin in a global order. In each group a prefix tree holds the ordered
 sets: sets with the same beginning share its path and the overlap counted on
 it, and a branch is left as soon as what remains cannot reach the threshold,
 or when all of it is already known to be linked with the document at hand.
@@ -30,6 +30,8 @@ from estate_analytics.session import ensure_checkpoint_dir
 
 #: Sets in a block that one task compares.
 BLOCK = 256
+#: Sets of fewer n-grams are brought together by single n-grams.
+SMALL = 64
 #: Counters for finding frequent n-grams; each task keeps one array of this size.
 COUNTERS = 1 << 21
 _MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9))
@@ -93,6 +95,39 @@ def spare(size: int, percent: int) -> int:
     return size - -(-percent * size // 100)
 
 
+def group_keys(grams: np.ndarray, percent: int) -> np.ndarray:
+    """Digests such that any two similar sets have one in common.
+
+    Similar sets lie in one or in neighbouring bands of sizes, so each set has
+    keys for its own band and the next. ``spare`` n-grams beyond the first are
+    enough where sets are small. Larger sets of a band differ in at most
+    ``apart`` n-grams, so of more parts than that, some are equal. There are
+    enough parts for one of these to hold n-grams, unless a set has unusually
+    many empty parts; then it is also known by those.
+    """
+    size, keys = len(grams), []
+    own = int(np.log(size) / np.log(100 / percent) + 1e-9)
+    for band in (own, own + 1):
+        most = (100 / percent) ** (band + 1) + 1e-6
+        seed = np.uint64(band) * _MIX[0]
+        if most < SMALL:
+            parts = grams[:spare(size, percent) + 1].view(np.uint64)
+        else:
+            apart = int(2 * most * (100 - percent) / (100 + percent))
+            few = 2 + int(1.5 * apart * np.exp(-((percent / 100) ** 2) * most / apart))
+            count = apart + 1 + few
+            part = (grams & ((1 << 57) - 1)) % count
+            order = np.argsort(part, kind="stable")
+            held, starts = np.unique(part[order], return_index=True)
+            mixed = (grams.view(np.uint64)[order] ^ seed) * _MIX[1]
+            parts = np.add.reduceat(mixed ^ (mixed >> np.uint64(29)), starts) + held.astype(np.uint64) * _MIX[2]
+            if count - len(held) > few:
+                parts = np.append(parts, np.setdiff1d(np.arange(count), held).astype(np.uint64))
+        mixed = (parts ^ seed) * _MIX[2]
+        keys.append(mixed ^ (mixed >> np.uint64(31)))
+    return np.concatenate(keys).view(np.int64)
+
+
 class PrefixTree:
     """Ordered sets by their common beginnings, joined on the way in."""
 
@@ -196,42 +231,26 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, text:
         shingle = Shingler(words)
 
         def run(values):
-            nodes, sizes, heads = [], [], []
+            nodes, sizes, keys = [], [], []
             for value in values:
                 shingles = shingle(value)
                 size = len(shingles)
                 sizes.append(size)
                 nodes.append(shingle.hash(shingles.tobytes()) - (1 << 63) if size else None)
-                # Of the n-grams that two similar sets share, the first spare + 1 are among these.
-                first = 2 * spare(size, percent) + 1
-                heads.append(_ordered(shingles, shared_levels.value)[:first].tolist() if size else [])
-            return sizes, nodes, heads
+                keys.append(group_keys(_ordered(shingles, shared_levels.value), percent) if size else [])
+            return sizes, nodes, keys
         return run
 
     described = add_columns(docs.select(column(key).alias("id"), column(text).alias("text")), "text",
-                            "size long, node long, head array<long>", describe).drop("text").checkpoint()
-    heads = described.where("size > 0").groupBy("node").agg(F.first("size").alias("size"),
-                                                            F.first("head").alias("head"))
-    # A similar set may be smaller, and then shares only as many as its own size allows.
-    least = F.ceil(F.col("size") * percent / 100)
-    fewest = least - F.ceil(least * percent / 100) + 1
-    first = heads.select("node", F.explode("head").alias("gram")).repartition("gram")
-    common = first.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
-    shared = first.join(common, "gram").groupBy("node").agg(F.count("*").alias("shared"))
-    near = heads.join(shared, "node").where(F.col("shared") >= fewest)
-
-    # Only sizes within the threshold of each other can link: each node is in two neighbouring bands.
-    band = F.floor(F.log(F.col("size").cast("double")) / float(np.log(100 / percent)) + 1e-9)
-    one_shared = F.slice("head", F.lit(1), (F.col("size") - F.ceil(F.col("size") * percent / 100) + 1).cast("int"))
-    members = (near.select("node", band.alias("band"), F.explode(one_shared).alias("gram"))
-               .select("node", "gram", F.explode(F.array("band", F.col("band") + 1)).alias("band"))
-               .select("node", F.xxhash64("gram", "band").alias("group")).repartition("group"))
-    groups = members.groupBy("group").agg(F.count("*").alias("n"), F.min("node").alias("lead")).where("n > 1")
-    members = members.join(groups, "group").checkpoint()
-
-    needed = members.select("node").distinct()
+                            "size long, node long, keys array<long>", describe).drop("text").checkpoint()
+    # Equal sets are one node, known by its smallest id.
     one = described.where("size > 0").groupBy("node").agg(F.min("id").alias("id"))
-    wanted = one.join(needed, "node")
+    members = (described.join(one, ["node", "id"]).select("node", F.explode("keys").alias("group"))
+               .repartition("group"))
+    groups = (members.groupBy("group").agg(F.min("node").alias("lead"), F.max("node").alias("last"))
+              .where("lead < last").select("group", "lead"))
+    members = members.join(groups, "group").distinct().checkpoint()
+    wanted = one.join(members.select("node").distinct(), "node")
 
     def gather():
         shingle = Shingler(words)

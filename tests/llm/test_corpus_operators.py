@@ -75,6 +75,19 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     assert found == brute_components(texts, 3, 90)
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_similar_sets_share_a_group(percent):
+    """Pairs just at the threshold, of sizes on both sides of the one where the kind of group changes."""
+    rng = np.random.default_rng(percent)
+    for size in [1, 2, 5, 9, 30, *range(45, 90, 3), 150, 700, 5000] * 4:
+        union = np.unique(rng.integers(0, 1 << 57, size))
+        lost = len(union) - -(-percent * len(union) // 100)
+        cut = rng.integers(0, lost + 1)
+        order = rng.permutation(len(union))
+        a, b = np.delete(union, order[:cut]), np.delete(union, order[cut:lost])
+        assert set(ngram_join.group_keys(a, percent)) & set(ngram_join.group_keys(b, percent))
+
+
 def test_similar_documents_of_an_empty_table(spark):
     assert ngram_join.similar_documents(spark.createDataFrame([], DOCS)).count() == 0
 
