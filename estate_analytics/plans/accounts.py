@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estate_analytics.operators.references import repoint
 from estate_analytics.session import ensure_checkpoint_dir, shared_dir
 from estate_analytics.sources.files import write_tables
 from estate_analytics.sources.schemas import AUTHORED_TABLES
@@ -17,16 +18,6 @@ def mailbox(email: Column) -> Column:
     return F.nullif(F.lower(bare), F.lit(""))
 
 
-def repoint(df: DataFrame, column: str, kept: DataFrame) -> DataFrame:
-    """``df`` with merged accounts in ``column`` replaced by those kept.
-
-    Rows without a value stay out of the join, where they would all meet in one task.
-    """
-    named = (df.where(F.col(column).isNotNull()).join(kept.withColumnRenamed("user_id", column), column, "left")
-             .withColumn(column, F.coalesce("kept_id", column)).select(*df.columns))
-    return named.unionByName(df.where(F.col(column).isNull()))
-
-
 def merge_duplicate_accounts(t: Tables, out_dir: str | None = None) -> DataFrame:
     """Merge customer accounts of one mailbox into the earliest; one row per account merged away.
 
@@ -40,8 +31,9 @@ def merge_duplicate_accounts(t: Tables, out_dir: str | None = None) -> DataFrame
     kept = (customers.join(first.where("n > 1"), "mailbox").where("id <> kept_id")
             .select(F.col("id").alias("user_id"), "kept_id").checkpoint())
     if out_dir is not None:
-        frames = {name: repoint(t[name], "created_by", kept) for name in AUTHORED_TABLES}
-        frames["assignments"] = repoint(frames["assignments"], "user_id", kept)
+        moved = kept.select(F.col("user_id").alias("old"), F.col("kept_id").alias("new"))
+        frames = {name: repoint(t[name], "created_by", moved) for name in AUTHORED_TABLES}
+        frames["assignments"] = repoint(frames["assignments"], "user_id", moved)
         frames["users"] = t.users.join(kept.select(F.col("user_id").alias("id")), "id", "left_anti").select(*t.users.columns)
         write_tables(out_dir, frames)
     contracts = t.assignments.join(kept, "user_id").groupBy("user_id").agg(F.count("*").alias("contracts_moved"))

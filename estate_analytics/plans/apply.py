@@ -24,6 +24,7 @@ from estate_analytics.operators import apply as A
 from estate_analytics.operators import changes as C
 from estate_analytics.operators.admission import admit_payments
 from estate_analytics.operators.authorize import authorize_changes
+from estate_analytics.operators.references import clear_references, renewed
 from estate_analytics.operators.rollups import refresh_touched
 from estate_analytics.plans import deletes as D
 from estate_analytics.plans import intake
@@ -98,6 +99,7 @@ class ChangeRun:
         self.changes = _freeze(requests.join(done.select("request_id"), "request_id", "left_anti")
                                .select(*requests.columns))
         self.as_of = as_of
+        self.stamp = F.lit(as_of).cast("timestamp") if as_of is not None else F.current_timestamp()
         self.auth = _freeze(authorize_changes(t, self.changes, policy))
         self.new_ids = _freeze(C.assign_row_ids(self.changes).select("request_id", "new_id"))
         # Which (entity, op) pairs occur: a bounded table of at most 27 rows.
@@ -229,13 +231,10 @@ def _users(run: ChangeRun, inserts: bool = True, patches: bool = True, deletes:
 
 
 def _apply_user_removal(run: ChangeRun, removed: DataFrame) -> None:
-    gone = removed.select(F.col("user_id").alias("created_by"), F.lit(True).alias("_gone"))
-    frames = {"users": run.t.users.join(removed.select(F.col("user_id").alias("id")), "id", "left_anti")}
+    gone = removed.select(F.col("user_id").alias("id"))
+    frames = {"users": run.t.users.join(gone, "id", "left_anti")}
     for name in ("projects", "assignments", "payments", "progress", "media"):
-        df = run.t[name]
-        frames[name] = (df.join(gone, "created_by", "left")
-                        .withColumn("created_by", F.when(F.col("_gone"), F.lit(None).cast("string"))
-                                    .otherwise(F.col("created_by"))).select(*df.columns))
+        frames[name] = clear_references(run.t[name], "created_by", gone, run.as_of)
     run.update(**frames)
 
 
@@ -265,12 +264,8 @@ def _projects(run: ChangeRun, inserts: bool = True, patches: bool = True,
         for name in ("projects", "clusters", "units", "progress", "media"):
             ids = removed.where(F.col("table_name") == name).select("id")
             frames[name] = run.t[name].join(ids, "id", "left_anti")
-        gone_reports = (removed.where(F.col("table_name") == "progress")
-                        .select(F.col("id").alias("progress_id"), F.lit(True).alias("_unlink")))
-        frames["media"] = (frames["media"].join(gone_reports, "progress_id", "left")
-                           .withColumn("progress_id", F.when(F.col("_unlink"), F.lit(None).cast("string"))
-                                       .otherwise(F.col("progress_id")))
-                           .select(*SCHEMAS["media"].fieldNames()))
+        frames["media"] = clear_references(frames["media"].select(*SCHEMAS["media"].fieldNames()), "progress_id",
+                                           removed.where(F.col("table_name") == "progress"))
         run.update(**frames)
 
 
@@ -332,15 +327,14 @@ def _payments(run: ChangeRun) -> None:
     run.add_result("payments", decided.select(
         "request_id", "entity", "op", "target_id", "seq", F.col("error").isNull().alias("applied"),
         "error", F.when(F.col("error").isNull(), F.col("new_id")).alias("new_id")))
-    stamp = F.lit(run.as_of).cast("timestamp") if run.as_of is not None else F.current_timestamp()
     rows = (decided.where(F.col("error").isNull())
             .select(F.col("new_id").alias("id"), "assignment_id", F.col("amount").cast("decimal(15,2)"),
                     "paid_on", "note", F.col("actor_id").alias("created_by"),
-                    stamp.alias("created_at"), "seq"))
+                    run.stamp.alias("created_at"), "seq"))
     added = rows.groupBy("assignment_id").agg(F.sum("amount").alias("_add"))
     contracts = (run.t.assignments.join(added.withColumnRenamed("assignment_id", "id"), "id", "left")
-                 .withColumn("paid_total", (F.col("paid_total") + F.coalesce("_add", F.lit(0)))
-                             .cast("decimal(15,2)"))
+                 .withColumns({**renewed(run.t.assignments, F.col("_add").isNotNull(), run.as_of),
+                               "paid_total": (F.col("paid_total") + F.coalesce("_add", F.lit(0))).cast("decimal(15,2)")})
                  .select(*run.t.assignments.columns))
     run.update(payments=run.t.payments.unionByName(rows), assignments=contracts)
 
@@ -363,11 +357,8 @@ def _progress(run: ChangeRun, inserts: bool = True, patches: bool = True,
         run.add_result("progress", _delete_results(reqs, run.auth, outcomes, "target_id"))
         ids = _allowed_targets(reqs, run.auth)
         touched_ids = run.t.progress.join(ids, "id", "left_semi").select("unit_id")
-        gone = ids.select(F.col("id").alias("progress_id"), F.lit(True).alias("_unlink"))
-        media = (run.t.media.join(gone, "progress_id", "left")
-                 .withColumn("progress_id", F.when(F.col("_unlink"), F.lit(None).cast("string"))
-                             .otherwise(F.col("progress_id"))).select(*run.t.media.columns))
-        run.update(progress=run.t.progress.join(ids, "id", "left_anti"), media=media)
+        run.update(progress=run.t.progress.join(ids, "id", "left_anti"),
+                   media=clear_references(run.t.media, "progress_id", ids))
     # Old and new units of every report changed in this step are refreshed.
     changed = run.result(since=done).where(F.col("applied"))
     new_side = (run.t.progress.join(changed.select(F.coalesce("target_id", "new_id").alias("id")),
@@ -380,7 +371,9 @@ def _progress(run: ChangeRun, inserts: bool = True, patches: bool = True,
     fresh = refresh_touched(run.t.units, run.t.progress, touched.distinct())
     units = (run.t.units.join(fresh.select(F.col("unit_id").alias("id"), F.col("progress_pct").alias("_p")),
                               "id", "left")
-             .withColumn("progress_pct", F.coalesce("_p", "progress_pct")).select(*run.t.units.columns))
+             .withColumns({**renewed(run.t.units, F.col("_p") != F.col("progress_pct"), run.as_of),
+                           "progress_pct": F.coalesce("_p", "progress_pct")})
+             .select(*run.t.units.columns))
     run.update(units=units)
 
 
@@ -499,7 +492,6 @@ apply_cluster_changes_job = _job("clusters")
 apply_contract_changes_job = _job("assignments")
 apply_progress_reports_job = _job("progress")
 apply_unit_changes_job = _job("units")
-apply_payment_requests_job = _job("payments")
 
 
 def apply_change_set_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,9 +48,10 @@ def merge_unit_patches(t: Tables) -> DataFrame:
         .where(F.col("is_object"))
         .join(units.select("target_id"), "target_id", "left_semi"))
     v = F.col("v")
+    percent = B.get_as(v, "progress_pct", "decimal(38,10)")
     fields = {
         "house_type": F.when(B.is_text(v, "house_type"), B.get_as(v, "house_type", "string")),
-        "progress_pct": F.when(B.is_number(v, "progress_pct"), B.get_as(v, "progress_pct", "int")),
+        "progress_pct": F.when(B.is_number(v, "progress_pct") & (percent == F.floor(percent)), percent.try_cast("int")),
     }
     merged = C.merge_patches(patches, fields)
     out = merged.join(units, "target_id", "inner")
@@ -239,7 +240,8 @@ SELECT u.id AS unit_id,
             THEN arg_max_null(CASE WHEN tht = 'VARCHAR' THEN vht END, (f.seq, f.request_id)) FILTER (WHERE tht IS NOT NULL)
             ELSE any_value(u.house_type) END AS house_type,
        CASE WHEN count(tpp) > 0
-            THEN arg_max_null(CASE WHEN tpp IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN trunc(vpp::DOUBLE)::INTEGER END,
+            THEN arg_max_null(CASE WHEN tpp IN ('UBIGINT', 'BIGINT', 'DOUBLE') AND vpp::DOUBLE = trunc(vpp::DOUBLE)
+                                   THEN vpp::DOUBLE::INTEGER END,
                               (f.seq, f.request_id)) FILTER (WHERE tpp IS NOT NULL)
             ELSE any_value(u.progress_pct)::INTEGER END AS progress_pct,
        count(*)::BIGINT AS patches

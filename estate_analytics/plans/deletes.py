@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estate_analytics.functions.expr import capped_percent
+from estate_analytics.operators.references import clear_references, renewed
 from estate_analytics.operators.rollups import distinct_payments
 from estate_analytics.sources.files import write_tables
 from estate_analytics.sources.schemas import AUTHORED_TABLES
@@ -75,15 +76,10 @@ def delete_users(t: Tables, ids: DataFrame, out_dir: str | None = None) -> DataF
                    .otherwise(F.lit(0)).cast("long").alias("cleared_refs")))
     if out_dir is not None:
         out = _stored(out, out_dir)
-        removed = out.where(F.col("outcome") == "removed").select(F.col("user_id").alias("created_by"))
-        gone = removed.withColumn("gone", F.lit(True))
-        frames = {"users": t.users.join(removed.withColumnRenamed("created_by", "id"), "id", "left_anti")}
+        removed = out.where(F.col("outcome") == "removed").select(F.col("user_id").alias("id"))
+        frames = {"users": t.users.join(removed, "id", "left_anti")}
         for name in AUTHORED_TABLES:
-            df = t[name]
-            frames[name] = (df.join(gone, "created_by", "left")
-                            .withColumn("created_by", F.when(F.col("gone"), F.lit(None).cast("string"))
-                                        .otherwise(F.col("created_by")))
-                            .select(*df.columns))
+            frames[name] = clear_references(t[name], "created_by", removed)
         write_tables(out_dir, frames)
     return out
 
@@ -129,12 +125,8 @@ def delete_projects_cascade(t: Tables, ids: DataFrame, out_dir: str | None = Non
         def without(df, table):
             return df.join(out.where((F.col("table_name") == table) & (F.col("outcome") == "removed"))
                            .select("id"), "id", "left_anti")
-        gone_reports = (out.where((F.col("table_name") == "progress") & (F.col("outcome") == "removed"))
-                        .select(F.col("id").alias("progress_id"), F.lit(True).alias("unlink")))
-        media = (without(t.media, "media").join(gone_reports, "progress_id", "left")
-                 .withColumn("progress_id", F.when(F.col("unlink"), F.lit(None).cast("string"))
-                             .otherwise(F.col("progress_id")))
-                 .select(*t.media.columns))
+        media = clear_references(without(t.media, "media"), "progress_id", out.where(
+            (F.col("table_name") == "progress") & (F.col("outcome") == "removed")))
         frames = {"projects": without(t.projects, "projects"),
                   "clusters": without(t.clusters, "clusters"),
                   "units": without(t.units, "units"),
@@ -165,14 +157,11 @@ def delete_progress_reports(t: Tables, ids: DataFrame, out_dir: str | None = Non
                    F.coalesce("files", F.lit(0)).cast("long").alias("files_unlinked")))
     if out_dir is not None:
         out = _stored(out, out_dir)
-        gone = removed.select(F.col("id").alias("progress_id"), F.lit(True).alias("unlink"))
-        media = (t.media.join(gone, "progress_id", "left")
-                 .withColumn("progress_id", F.when(F.col("unlink"), F.lit(None).cast("string"))
-                             .otherwise(F.col("progress_id")))
-                 .select(*t.media.columns))
+        media = clear_references(t.media, "progress_id", removed)
         fresh = out.select(F.col("unit_id").alias("id"), F.col("progress_pct").alias("fresh"))
         units = (t.units.join(fresh, "id", "left")
-                 .withColumn("progress_pct", F.coalesce("fresh", "progress_pct"))
+                 .withColumns({**renewed(t.units, F.col("fresh") != F.col("progress_pct")),
+                               "progress_pct": F.coalesce("fresh", "progress_pct")})
                  .select(*t.units.columns))
         write_tables(out_dir, {"progress": t.progress.join(keys, "id", "left_anti"),
                                "media": media, "units": units})

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from estate_analytics.functions import body as B
 from estate_analytics.functions.expr import NOT_STARTED, is_uuid
 from estate_analytics.operators import changes as C
+from estate_analytics.operators.authorize import authorize_changes
 from estate_analytics.session import ensure_checkpoint_dir, shared_dir
 from estate_analytics.sources.files import write_tables
 from estate_analytics.sources.schemas import MAX_FILE_BYTES, MAX_FILES_PER_UPLOAD, SCHEMAS
@@ -271,7 +272,11 @@ def upload_rows(accepted: DataFrame, as_of=None) -> DataFrame:
 
 
 def media_upload_intake(t: Tables, as_of=None, out_dir: str | None = None) -> DataFrame:
-    """Per upload batch: files, total bytes and whether the whole batch is accepted."""
+    """Per upload batch: files, total bytes and whether the whole batch is accepted.
+
+    Given ``out_dir``, writes ``media`` with the accepted files and without those whose
+    deletion an authorised actor asked for, and ``purge``, the storage keys of these.
+    """
     r, v = upload_checks(t), F.col("v")
     size = B.get_as(v, "size_bytes", "decimal(38,10)")
     bytes_ = F.coalesce(F.when(B.is_number(v, "size_bytes"), size.try_cast("long")), F.lit(0))
@@ -285,9 +290,11 @@ def media_upload_intake(t: Tables, as_of=None, out_dir: str | None = None) -> Da
         accepted = out.where(F.col("accepted")).select("batch_id")
         new_rows = upload_rows(r.join(accepted, "batch_id", "left_semi")
                                .join(_new_ids(t), "request_id", "inner"), as_of)
-        deletes = (C.distinct_requests(t.change_requests.where(
-            (F.col("entity") == "media") & (F.col("op") == C.DELETE)))
-            .select(F.col("target_id").alias("id")))
+        # Files that an earlier run stored are there already.
+        new_rows = new_rows.join(t.media.select("id"), "id", "left_anti")
+        asked = C.distinct_requests(t.change_requests.where((F.col("entity") == "media") & (F.col("op") == C.DELETE)))
+        allowed = authorize_changes(t, asked).where("allowed").select("request_id")
+        deletes = asked.join(allowed, "request_id").select(F.col("target_id").alias("id"))
         purge = t.media.join(deletes, "id", "left_semi").select("id", "storage_key")
         write_tables(out_dir, {"media": t.media.join(deletes, "id", "left_anti")
                                .unionByName(new_rows.select(*SCHEMAS["media"].fieldNames())),

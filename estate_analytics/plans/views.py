@@ -23,8 +23,7 @@ def _hierarchy(t: Tables, company_names: bool = False) -> DataFrame:
                                  "company_id")
     out = clusters.join(projects, "project_id", "inner")
     if company_names:
-        companies = F.broadcast(t.companies.select(F.col("id").alias("company_id"),
-                                                   F.col("name").alias("company_name")))
+        companies = t.companies.select(F.col("id").alias("company_id"), F.col("name").alias("company_name"))
         out = out.join(companies, "company_id", "inner")
     return out
 

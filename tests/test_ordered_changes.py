@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from estate_analytics.operators.admission import decide_in_order
 from estate_analytics.plans import apply as A
-from estate_analytics.plans import payments, unit_patches
+from estate_analytics.plans import changes, intake, payments, unit_patches
 from estate_analytics.session import shared_dir
 from estate_analytics.sources.schemas import SCHEMAS
 from estate_analytics.sources.tables import load_tables
@@ -166,3 +166,30 @@ def test_payments_of_one_contract_are_spread_over_tasks(spark):
     decided = decide_in_order(rows).cache()
     assert decided.select("part").distinct().count() > 1
     assert decided.where("not admitted or paid_after_cents <> 2 * (int(substr(id, 2)) + 1)").count() == 0
+
+
+def test_uploads_run_twice_and_only_staff_delete_files(spark, sf_small):
+    body = '{"unit_id": "u1", "kind": "photo", "url": "made-up"}'
+    t = unit_tables(spark, sf_small, [("u1", "x", "1")], [
+        ("new", 1, "media", "insert", None, "admin", body), ("guest", 2, "media", "delete", "m1", "guest", None),
+        ("boss", 3, "media", "delete", "m2", "boss", None)])
+    t = t.replace(users=table(spark, "users", [{"id": "admin", "role": "admin", "company_id": "c", "status": "active"},
+                                               {"id": "boss", "role": "super_admin", "status": "active"},
+                                               {"id": "guest", "role": "customer", "status": "active"}]),
+                  media=table(spark, "media", [{"id": m, "unit_id": "u1", "storage_key": m} for m in ("m1", "m2")]))
+    for _ in range(2):
+        out = shared_dir(spark, "uploads")
+        assert [r.accepted for r in intake.media_upload_intake(t, out_dir=out).collect()] == [True]
+        media = spark.read.parquet(f"{out}/media.parquet")
+        assert media.count() == 2 and not media.where("id = 'm2'").count()
+        t = t.replace(media=media)
+
+
+def test_merged_patches_keep_whole_percents_only(spark, sf_small):
+    patches = [("u1", '{"progress_pct": 45.5}'), ("u2", '{"progress_pct": 120}'), ("u3", '{"progress_pct": "7"}'),
+               ("u4", '{"house_type": "A"}')]
+    t = unit_tables(spark, sf_small, [(u, "x", u) for u, _ in patches],
+                    [(u, 1, "units", "patch", u, "admin", b) for u, b in patches])
+    t = t.replace(units=t.units.withColumn("progress_pct", F.lit(9).cast("short")))
+    got = {r.unit_id: r.progress_pct for r in changes.merge_unit_patches(t).collect()}
+    assert got == {"u1": None, "u2": 120, "u3": None, "u4": 9}
