@@ -109,7 +109,7 @@ def group_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     own = int(np.log(size) / np.log(100 / percent) + 1e-9)
     for band in (own, own + 1):
         most = (100 / percent) ** (band + 1) + 1e-6
-        seed = np.uint64(band) * _MIX[0]
+        seed = np.uint64(band * int(_MIX[0]) % (1 << 64))
         if most < SMALL:
             parts = grams[:spare(size, percent) + 1].view(np.uint64)
         else:
@@ -210,6 +210,30 @@ def _join_groups(percent: int):
     return run
 
 
+def _join_families(percent: int):
+    """Link the components that meet in some small groups; a set is at hand once for all its groups."""
+    def run(family: pa.Table) -> pa.Table:
+        nodes, component = family["node"].to_pylist(), family["component"].to_pylist()
+        grams, groups, seen, links = family["grams"].combine_chunks(), {}, set(), []
+        for k, own in enumerate(family["groups"].to_pylist()):
+            for group in own:
+                groups.setdefault(group, []).append(k)
+        parent = {c: c for c in component} | {n: c for n, c in zip(nodes, component)}
+        for rows in sorted(map(tuple, groups.values()), key=len, reverse=True):
+            if rows in seen:
+                continue
+            seen.add(rows)
+            tree = PrefixTree(percent)
+            tree.parent = parent
+            if len({tree.find(nodes[k]) for k in rows}) > 1:
+                own = {nodes[k]: component[k] for k in rows}
+                for k in rows:
+                    links += [(component[k], own[other]) for other in tree.join(nodes[k], grams[k].as_py())]
+        return pa.table([pa.array([a for a, _ in links], pa.int64()),
+                         pa.array([b for _, b in links], pa.int64())], names=["a", "b"])
+    return run
+
+
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, text: str = "text",
                       key: str = "doc_id") -> DataFrame:
     """Per row of ``docs``: its id, ``n_shingles`` and ``component_id``, the smallest id reachable by links.
@@ -290,12 +314,13 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, text:
                                         F.max_by("component", F.struct("n", "component")).alias("main"),
                                         F.sum("same").alias("same"))
              .where("parts > 1").groupBy("n", "same", "most", "main").agg(F.min("group").alias("group")))
-    small = F.col("n") <= BLOCK
-    others = F.when(small, 1).otherwise(F.ceil((F.col("n") - F.col("most")) / BLOCK)).cast("long")
-    mains = F.when(small, 0).otherwise(F.ceil(F.col("most") / BLOCK)).cast("long")
-    in_main = ~small & (F.col("component") == F.col("main"))
+    apart = apart.checkpoint()
+    large = apart.where(F.col("n") > BLOCK)
+    others = F.ceil((F.col("n") - F.col("most")) / BLOCK).cast("long")
+    mains = F.ceil(F.col("most") / BLOCK).cast("long")
+    in_main = F.col("component") == F.col("main")
     split = F.xxhash64("node")
-    open_groups = (labelled.join(apart.withColumns({"others": others, "mains": mains}), "group")
+    open_groups = (labelled.join(large.withColumns({"others": others, "mains": mains}), "group")
                    .withColumn("own", F.when(in_main, F.col("others") + F.pmod(split, F.greatest("mains", F.lit(1))))
                                .otherwise(F.pmod(split, "others")))
                    .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.when(
@@ -303,7 +328,15 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, text:
                    .select("node", "component", "group", F.least("own", "with").alias("block"),
                            F.greatest("own", "with").alias("other")))
 
-    merged = connected_components(compare(open_groups)).select(
+    # Small groups with the same main component mostly hold the same sets, so they share a task.
+    small = apart.where(F.col("n") <= BLOCK)
+    families = small.groupBy("main").agg(F.ceil(F.sum("n") / (8 * BLOCK)).alias("pieces"))
+    placed = small.join(families, "main").select("group", "main", F.pmod(F.xxhash64("group"), "pieces").alias("piece"))
+    gathered = (labelled.join(placed, "group").groupBy("main", "piece", "node", "component")
+                .agg(F.collect_list("group").alias("groups")).join(sets, "node"))
+    found = gathered.groupBy("main", "piece").applyInArrow(_join_families(percent), "a long, b long")
+
+    merged = connected_components(compare(open_groups).unionByName(found)).select(
         F.col("node").alias("component"), F.col("component").alias("class"))
     classes = (described.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
                .join(merged, "component", "left").withColumn("class", F.coalesce("class", "component")))
