@@ -13,10 +13,14 @@ from estate_analytics.sources.tables import Tables, load_tables
 AS_OF = dt.date(2026, 12, 31)
 
 
+def plain_stage(stage: Column) -> Column:
+    """A stage in lower case and with single spaces."""
+    return F.trim(F.regexp_replace(F.lower(stage), r"\p{IsWhite_Space}+", " "))
+
+
 def fold_stage(stage: Column) -> Column:
-    """A stage in lower case, single spaces, and without a final "- tahap 5" (hyphen or dash)."""
-    spaced = F.trim(F.regexp_replace(F.lower(stage), r"\p{IsWhite_Space}+", " "))
-    return F.regexp_replace(spaced, r" *[-–—] *tahap *[0-9]+\z", "")
+    """A plain stage without a final "- tahap 5" (hyphen or dash)."""
+    return F.regexp_replace(plain_stage(stage), r" *[-–—] *tahap *[0-9]+\z", "")
 
 
 def stage_normalization(t: Tables) -> DataFrame:
