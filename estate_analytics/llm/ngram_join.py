@@ -34,35 +34,59 @@ BLOCK = 256
 SMALL = 64
 #: Counters for finding frequent n-grams; each task keeps one array of this size.
 COUNTERS = 1 << 21
+#: Longest sketch of a set. Larger sets fill it, so that fewer pairs are ruled out before the tree.
+MOST_BITS = 1 << 15
 _MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9))
 
 
 class Shingler:
-    """Turns texts into sets of hashed word n-grams; remembers the hashes of words seen."""
+    """Turns texts into sets of hashed word n-grams.
+
+    A word's hash is a polynomial of its bytes. Running sums over the text give
+    those of all its words at once.
+    """
 
     def __init__(self, words: int):
         import xxhash
         self.words, self.hash = words, xxhash.xxh64_intdigest
-        self.known: dict[bytes, int] = {}
+        self.values = np.arange(1, 257, dtype=np.uint64) * _MIX[0]
+        self.values ^= self.values >> np.uint64(31)
+        self.values *= _MIX[1]
+        self.is_word = np.ones(256, np.int8)
+        self.is_word[[32, *range(9, 14)]] = 0
+        self.powers = self.inverse = np.empty(0, np.uint64)
+
+    def word_hashes(self, text: str | None) -> np.ndarray:
+        """Hashes of the words in order. Bytes have the lower case and the white space of ASCII alone."""
+        data = np.frombuffer((text or "").encode("utf-8", "surrogatepass").lower(), np.uint8)
+        if len(data) > len(self.powers):
+            length, base = 2 * len(data), 0x9E3779B97F4A7C15
+            self.powers = np.multiply.accumulate(np.full(length, base, np.uint64))
+            self.inverse = np.multiply.accumulate(np.full(length, pow(base, -1, 1 << 64), np.uint64))
+        edges = np.flatnonzero(np.diff(self.is_word[data], prepend=0, append=0))
+        sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(self.values[data] * self.powers[:len(data)], out=sums[1:])
+        starts = edges[::2]
+        codes = (sums[edges[1::2]] - sums[starts]) * self.inverse[starts]
+        return (codes ^ (codes >> np.uint64(32))) * _MIX[2]
 
     def __call__(self, text: str | None) -> np.ndarray:
         """Sorted hashes of the distinct n-grams; with fewer words than n, the whole sequence is one."""
-        # Bytes have the lower case and the white space of ASCII alone.
-        words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-        if not words:
-            return np.empty(0, np.uint64)
-        if len(self.known) > 500_000:
-            self.known.clear()
-        known = self.known
-        for word in set(words).difference(known):
-            known[word] = self.hash(word)
-        codes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+        codes = self.word_hashes(text)
+        if not len(codes):
+            return codes
         width = min(self.words, len(codes))
         mixed = np.full(len(codes) - width + 1, width, np.uint64)
         for k in range(width):
             mixed = (mixed ^ codes[k:len(codes) - width + 1 + k]) * _MIX[k % 3]
             mixed ^= mixed >> np.uint64(29)
-        return np.unique(mixed)
+        mixed.sort()
+        return mixed[_firsts(mixed)]
+
+
+def _firsts(ordered: np.ndarray) -> np.ndarray:
+    """Where each distinct value of a sorted array begins."""
+    return np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
 
 
 def frequent_counters(docs: DataFrame, text: str, words: int) -> DataFrame:
@@ -117,8 +141,9 @@ def group_keys(grams: np.ndarray, percent: int) -> np.ndarray:
             few = 2 + int(1.5 * apart * np.exp(-((percent / 100) ** 2) * most / apart))
             count = apart + 1 + few
             part = (grams & ((1 << 57) - 1)) % count
-            order = np.argsort(part, kind="stable")
-            held, starts = np.unique(part[order], return_index=True)
+            order = np.argsort(part.astype(np.uint16) if count < 1 << 16 else part, kind="stable")
+            starts = _firsts(part[order])
+            held = part[order[starts]]
             mixed = (grams.view(np.uint64)[order] ^ seed) * _MIX[1]
             parts = np.add.reduceat(mixed ^ (mixed >> np.uint64(29)), starts) + held.astype(np.uint64) * _MIX[2]
             if count - len(held) > few:
@@ -194,19 +219,46 @@ class PrefixTree:
             here, at = branch, at + end
 
 
+def may_link(grams: list[np.ndarray], component: list[int], percent: int) -> np.ndarray:
+    """Which sets may be similar to one of another component; false only where none is.
+
+    A sketch holds, for each bit, whether an odd number of n-grams falls on it.
+    Two sets differ in at least as many n-grams as their sketches do in bits.
+    """
+    sizes, component = np.array([len(g) for g in grams]), np.array(component)
+    apart = 2 * int(sizes.max()) * (100 - percent) // (100 + percent)
+    width = min(MOST_BITS, max(64, 1 << (8 * apart).bit_length()))
+    sketches = np.stack([np.packbits((np.bincount(g & (width - 1), minlength=width) & 1).astype(bool)) for g in grams]
+                        ).view(np.uint64)
+    near = np.zeros(len(grams), bool)
+    for k, sketch in enumerate(sketches):
+        others = np.flatnonzero(component != component[k])
+        differ = np.bitwise_count(sketches[others] ^ sketch).sum(axis=1, dtype=np.int64)
+        near[k] = np.any((100 + percent) * differ <= (100 - percent) * (sizes[others] + sizes[k]))
+    return near
+
+
+def _sets(table: pa.Table) -> list[np.ndarray]:
+    return [row.values.to_numpy() for row in table["grams"]]
+
+
+def _links(pairs: list[tuple[int, int]]) -> pa.Table:
+    return pa.table([pa.array([a for a, _ in pairs], pa.int64()), pa.array([b for _, b in pairs], pa.int64())],
+                    names=["a", "b"])
+
+
 def _join_groups(percent: int):
     """Link the components of a block: sets of one component are not compared with each other."""
     def run(block: pa.Table) -> pa.Table:
-        grams = block["grams"].combine_chunks()
-        component = dict(zip(block["node"].to_pylist(), block["component"].to_pylist()))
-        row = {node: k for k, node in enumerate(block["node"].to_pylist())}
+        grams, nodes = _sets(block), block["node"].to_pylist()
+        component = dict(zip(nodes, block["component"].to_pylist()))
+        near = may_link(grams, list(map(component.get, nodes)), percent)
         tree, links = PrefixTree(percent), []
         tree.parent.update({c: c for c in component.values()})
-        for node in sorted(row):
+        for node, k in sorted((nodes[k], k) for k in np.flatnonzero(near)):
             tree.parent.setdefault(node, component[node])
-            links += [(component[node], component[other]) for other in tree.join(node, grams[row[node]].as_py())]
-        return pa.table([pa.array([a for a, _ in links], pa.int64()),
-                         pa.array([b for _, b in links], pa.int64())], names=["a", "b"])
+            links += [(component[node], component[other]) for other in tree.join(node, grams[k].tolist())]
+        return _links(links)
     return run
 
 
@@ -214,9 +266,9 @@ def _join_families(percent: int):
     """Link the components that meet in some small groups; a set is at hand once for all its groups."""
     def run(family: pa.Table) -> pa.Table:
         nodes, component = family["node"].to_pylist(), family["component"].to_pylist()
-        grams, groups, seen, links = family["grams"].combine_chunks(), {}, set(), []
-        for k, own in enumerate(family["groups"].to_pylist()):
-            for group in own:
+        grams, own, groups, seen, links = _sets(family), family["groups"].to_pylist(), {}, set(), []
+        for k in np.flatnonzero(may_link(grams, component, percent)).tolist():
+            for group in own[k]:
                 groups.setdefault(group, []).append(k)
         parent = {c: c for c in component} | {n: c for n, c in zip(nodes, component)}
         for rows in sorted(map(tuple, groups.values()), key=len, reverse=True):
@@ -226,11 +278,10 @@ def _join_families(percent: int):
             tree = PrefixTree(percent)
             tree.parent = parent
             if len({tree.find(nodes[k]) for k in rows}) > 1:
-                own = {nodes[k]: component[k] for k in rows}
+                known = {nodes[k]: component[k] for k in rows}
                 for k in rows:
-                    links += [(component[k], own[other]) for other in tree.join(nodes[k], grams[k].as_py())]
-        return pa.table([pa.array([a for a, _ in links], pa.int64()),
-                         pa.array([b for _, b in links], pa.int64())], names=["a", "b"])
+                    links += [(component[k], known[other]) for other in tree.join(nodes[k], grams[k].tolist())]
+        return _links(links)
     return run
 
 
