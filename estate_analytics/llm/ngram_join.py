@@ -219,23 +219,28 @@ class PrefixTree:
             here, at = branch, at + end
 
 
-def may_link(grams: list[np.ndarray], component: list[int], percent: int) -> np.ndarray:
-    """Which sets may be similar to one of another component; false only where none is.
+class Sketches:
+    """Bits of sets, each telling whether an odd number of n-grams falls on it.
 
-    A sketch holds, for each bit, whether an odd number of n-grams falls on it.
     Two sets differ in at least as many n-grams as their sketches do in bits.
     """
-    sizes, component = np.array([len(g) for g in grams]), np.array(component)
-    apart = 2 * int(sizes.max()) * (100 - percent) // (100 + percent)
-    width = min(MOST_BITS, max(64, 1 << (8 * apart).bit_length()))
-    sketches = np.stack([np.packbits((np.bincount(g & (width - 1), minlength=width) & 1).astype(bool)) for g in grams]
-                        ).view(np.uint64)
-    near = np.zeros(len(grams), bool)
-    for k, sketch in enumerate(sketches):
-        others = np.flatnonzero(component != component[k])
-        differ = np.bitwise_count(sketches[others] ^ sketch).sum(axis=1, dtype=np.int64)
-        near[k] = np.any((100 + percent) * differ <= (100 - percent) * (sizes[others] + sizes[k]))
-    return near
+
+    def __init__(self, grams: list[np.ndarray], percent: int):
+        self.percent, self.sizes = percent, np.array([len(g) for g in grams])
+        apart = 2 * int(self.sizes.max()) * (100 - percent) // (100 + percent)
+        width = min(MOST_BITS, max(64, 1 << (3 * apart).bit_length()))
+        self.bits = np.stack([np.packbits((np.bincount(g & (width - 1), minlength=width) & 1).astype(bool))
+                              for g in grams]).view(np.uint64)
+
+    def may_link(self, rows: np.ndarray, component: np.ndarray) -> np.ndarray:
+        """Those of ``rows`` that may be similar to one of another component; no other one is."""
+        bits, sizes = self.bits[rows], self.sizes[rows]
+        near = np.zeros(len(rows), bool)
+        for k in range(len(rows)):
+            differ = np.bitwise_count(bits ^ bits[k]).sum(axis=1, dtype=np.int64)
+            close = (100 + self.percent) * differ <= (100 - self.percent) * (sizes + sizes[k])
+            near[k] = np.any(close & (component != component[k]))
+        return rows[near]
 
 
 def _sets(table: pa.Table) -> list[np.ndarray]:
@@ -252,10 +257,10 @@ def _join_groups(percent: int):
     def run(block: pa.Table) -> pa.Table:
         grams, nodes = _sets(block), block["node"].to_pylist()
         component = dict(zip(nodes, block["component"].to_pylist()))
-        near = may_link(grams, list(map(component.get, nodes)), percent)
+        near = Sketches(grams, percent).may_link(np.arange(len(nodes)), np.array([component[n] for n in nodes]))
         tree, links = PrefixTree(percent), []
         tree.parent.update({c: c for c in component.values()})
-        for node, k in sorted((nodes[k], k) for k in np.flatnonzero(near)):
+        for node, k in sorted((nodes[k], k) for k in near.tolist()):
             tree.parent.setdefault(node, component[node])
             links += [(component[node], component[other]) for other in tree.join(node, grams[k].tolist())]
         return _links(links)
@@ -267,19 +272,22 @@ def _join_families(percent: int):
     def run(family: pa.Table) -> pa.Table:
         nodes, component = family["node"].to_pylist(), family["component"].to_pylist()
         grams, own, groups, seen, links = _sets(family), family["groups"].to_pylist(), {}, set(), []
-        for k in np.flatnonzero(may_link(grams, component, percent)).tolist():
-            for group in own[k]:
+        for k, held in enumerate(own):
+            for group in held:
                 groups.setdefault(group, []).append(k)
         parent = {c: c for c in component} | {n: c for n, c in zip(nodes, component)}
+        sketches = Sketches(grams, percent)
         for rows in sorted(map(tuple, groups.values()), key=len, reverse=True):
             if rows in seen:
                 continue
             seen.add(rows)
             tree = PrefixTree(percent)
             tree.parent = parent
-            if len({tree.find(nodes[k]) for k in rows}) > 1:
-                known = {nodes[k]: component[k] for k in rows}
-                for k in rows:
+            now = np.array([tree.find(nodes[k]) for k in rows])
+            if np.any(now != now[0]):
+                near = sketches.may_link(np.array(rows), now).tolist()
+                known = {nodes[k]: component[k] for k in near}
+                for k in near:
                     links += [(component[k], known[other]) for other in tree.join(nodes[k], grams[k].tolist())]
         return _links(links)
     return run
