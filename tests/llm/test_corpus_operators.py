@@ -88,6 +88,28 @@ def test_similar_sets_share_a_group(percent):
         assert set(ngram_join.group_keys(a, percent)) & set(ngram_join.group_keys(b, percent))
 
 
+def test_words_are_hashed_as_if_split():
+    shingle = ngram_join.Shingler(3)
+    text = " A\tb\x0bÉ  a\u00a0b\r\n" + "long " * 50_000 + "\ud800 b"
+    words = text.encode("utf-8", "surrogatepass").lower().split()
+    hashes = shingle.word_hashes(text).tolist()
+    assert len(hashes) == len(words) and len(set(hashes)) == len(set(zip(words, hashes))) == len(set(words))
+    assert [len(shingle(t)) for t in (None, "", " \n", "a", "a b", "a b c", "a b c d", "a a a a")] == [0, 0, 0, 1, 1, 1, 2, 1]
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+def test_sketches_keep_every_similar_pair(percent):
+    rng = np.random.default_rng(5)
+    for size in (1, 12, 300, 5000):
+        first = rng.integers(0, 1 << 57, size)
+        kept = -(-size * percent // 100)
+        others = rng.integers(0, 1 << 57, (2, size))
+        sets = [first, first[:kept], *others]
+        near = ngram_join.Sketches(sets, percent).may_link(np.arange(4), np.arange(4)).tolist()
+        assert {0, 1} <= set(near)
+        assert size < 300 or near == [0, 1]
+
+
 def test_similar_documents_of_an_empty_table(spark):
     assert ngram_join.similar_documents(spark.createDataFrame([], DOCS)).count() == 0
 
