@@ -2,17 +2,17 @@
 
 Similar sets differ in few n-grams. If a set is divided by hash into more parts
 than that, some part must be equal in both, so documents are brought together
-by digests of whole parts; for small sets, by the rare n-grams with which they
-begin in a global order. In each group a prefix tree holds the ordered
-sets: sets with the same beginning share its path and the overlap counted on
+by digests of whole parts. In each group a prefix tree holds the sets in one
+global order: sets with the same beginning share its path and the overlap counted on
 it, and a branch is left as soon as what remains cannot reach the threshold,
 or when all of it is already known to be linked with the document at hand.
 
 Documents with equal sets are one node. Groups are compared in two passes.
 The first gives each node to one group and finds most links. The second takes
-only the groups that still hold separate components, and compares large ones
-in pairs of blocks, so that no link between components is missed and no task
-holds more than two blocks.
+only the groups that still hold separate components. Near copies meet in many
+groups, so groups around one component are compared as one where that takes
+fewer pairs. Large ones are compared in pairs of blocks, so that no link between
+components is missed and no task holds more than two blocks.
 """
 
 from __future__ import annotations
@@ -30,10 +30,6 @@ from estate_analytics.session import ensure_checkpoint_dir
 
 #: Sets in a block that one task compares.
 BLOCK = 256
-#: Sets of fewer n-grams are brought together by single n-grams.
-SMALL = 64
-#: Counters for finding frequent n-grams; each task keeps one array of this size.
-COUNTERS = 1 << 21
 #: Longest sketch of a set. Larger sets fill it, so that fewer pairs are ruled out before the tree.
 MOST_BITS = 1 << 15
 _MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9))
@@ -89,29 +85,9 @@ def _firsts(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
 
 
-def frequent_counters(docs: DataFrame, text: str, words: int) -> DataFrame:
-    """``counter``, ``n``: counters of n-grams that stand out in some part of the corpus.
-
-    N-grams share the counters by hash. The counts only order the n-grams;
-    links do not depend on them.
-    """
-    def count(batches):
-        shingle, counts = Shingler(words), np.zeros(COUNTERS, np.int32)
-        for batch in batches:
-            for value in batch.column(0).to_pylist():
-                counts[(shingle(value) & np.uint64(COUNTERS - 1)).astype(np.int64)] += 1
-        frequent = np.flatnonzero(counts >= max(8, 8 * counts.mean()))
-        yield pa.RecordBatch.from_arrays([pa.array(frequent), pa.array(counts[frequent].astype(np.int64))],
-                                         names=["counter", "n"])
-
-    return (docs.select(column(text)).mapInArrow(count, "counter long, n long")
-            .groupBy("counter").agg(F.sum("n").alias("n")))
-
-
-def _ordered(shingles: np.ndarray, levels: np.ndarray) -> np.ndarray:
-    """The n-grams as numbers in the global order: frequency level first, then hash."""
-    level = levels[(shingles & np.uint64(COUNTERS - 1)).astype(np.int64)].astype(np.uint64)
-    return np.sort((level << np.uint64(57)) | (shingles >> np.uint64(7))).astype(np.int64)
+def _numbers(shingles: np.ndarray) -> np.ndarray:
+    """The n-grams as numbers that Spark can hold, in the same order."""
+    return (shingles >> np.uint64(1)).astype(np.int64)
 
 
 def spare(size: int, percent: int) -> int:
@@ -123,31 +99,27 @@ def group_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     """Digests such that any two similar sets have one in common.
 
     Similar sets lie in one or in neighbouring bands of sizes, so each set has
-    keys for its own band and the next. ``spare`` n-grams beyond the first are
-    enough where sets are small. Larger sets of a band differ in at most
-    ``apart`` n-grams, so of more parts than that, some are equal. There are
-    enough parts for one of these to hold n-grams, unless a set has unusually
-    many empty parts; then it is also known by those.
+    keys for its own band and the next. Similar sets of a band differ in at most
+    ``apart`` n-grams, so of more parts than that, some are equal. If a set has
+    more than ``few`` empty parts, these may be the equal ones; then it is also
+    known by its first n-grams, of which similar sets share one.
     """
     size, keys = len(grams), []
     own = int(np.log(size) / np.log(100 / percent) + 1e-9)
     for band in (own, own + 1):
         most = (100 / percent) ** (band + 1) + 1e-6
         seed = np.uint64(band * int(_MIX[0]) % (1 << 64))
-        if most < SMALL:
-            parts = grams[:spare(size, percent) + 1].view(np.uint64)
-        else:
-            apart = int(2 * most * (100 - percent) / (100 + percent))
-            few = 2 + int(1.5 * apart * np.exp(-((percent / 100) ** 2) * most / apart))
-            count = apart + 1 + few
-            part = (grams & ((1 << 57) - 1)) % count
-            order = np.argsort(part.astype(np.uint16) if count < 1 << 16 else part, kind="stable")
-            starts = _firsts(part[order])
-            held = part[order[starts]]
-            mixed = (grams.view(np.uint64)[order] ^ seed) * _MIX[1]
-            parts = np.add.reduceat(mixed ^ (mixed >> np.uint64(29)), starts) + held.astype(np.uint64) * _MIX[2]
-            if count - len(held) > few:
-                parts = np.append(parts, np.setdiff1d(np.arange(count), held).astype(np.uint64))
+        apart = int(2 * most * (100 - percent) / (100 + percent))
+        few = min(2, apart // 4) + int(1.5 * apart * np.exp(-((percent / 100) ** 2) * most / max(apart, 1)))
+        count = apart + 1 + few
+        part = grams % count
+        order = np.argsort(part.astype(np.uint16) if count < 1 << 16 else part, kind="stable")
+        starts = _firsts(part[order])
+        held = part[order[starts]]
+        mixed = (grams.view(np.uint64)[order] ^ seed) * _MIX[1]
+        parts = np.add.reduceat(mixed ^ (mixed >> np.uint64(29)), starts) + held.astype(np.uint64) * _MIX[2]
+        if count - len(held) > few:
+            parts = np.append(parts, grams[:spare(size, percent) + 1].view(np.uint64))
         mixed = (parts ^ seed) * _MIX[2]
         keys.append(mixed ^ (mixed >> np.uint64(31)))
     return np.concatenate(keys).view(np.int64)
@@ -228,7 +200,7 @@ class Sketches:
     def __init__(self, grams: list[np.ndarray], percent: int):
         self.percent, self.sizes = percent, np.array([len(g) for g in grams])
         apart = 2 * int(self.sizes.max()) * (100 - percent) // (100 + percent)
-        width = min(MOST_BITS, max(64, 1 << (3 * apart).bit_length()))
+        width = min(MOST_BITS, max(64, 1 << (8 * apart).bit_length()))
         self.bits = np.stack([np.packbits((np.bincount(g & (width - 1), minlength=width) & 1).astype(bool))
                               for g in grams]).view(np.uint64)
 
@@ -236,10 +208,14 @@ class Sketches:
         """Those of ``rows`` that may be similar to one of another component; no other one is."""
         bits, sizes = self.bits[rows], self.sizes[rows]
         near = np.zeros(len(rows), bool)
-        for k in range(len(rows)):
+        names, at = np.unique(component, return_inverse=True)
+        # Every pair of two components has a set outside the largest one.
+        for k in np.flatnonzero(at != np.bincount(at, minlength=len(names)).argmax()):
             differ = np.bitwise_count(bits ^ bits[k]).sum(axis=1, dtype=np.int64)
             close = (100 + self.percent) * differ <= (100 - self.percent) * (sizes + sizes[k])
-            near[k] = np.any(close & (component != component[k]))
+            close &= at != at[k]
+            near |= close
+            near[k] |= close.any()
         return rows[near]
 
 
@@ -303,13 +279,6 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, text:
     are judged by their own texts.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    spark = docs.sparkSession
-    levels = np.zeros(COUNTERS, np.uint8)
-    frequent = frequent_counters(docs, text, words).toPandas()  # at most one row per counter
-    levels[frequent["counter"].to_numpy()] = np.minimum(
-        63, 1 + 2 * np.log2(np.maximum(frequent["n"].to_numpy(), 1))).astype(np.uint8)
-    shared_levels = spark.sparkContext.broadcast(levels)
-
     def describe():
         shingle = Shingler(words)
 
@@ -320,7 +289,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, text:
                 size = len(shingles)
                 sizes.append(size)
                 nodes.append(shingle.hash(shingles.tobytes()) - (1 << 63) if size else None)
-                keys.append(group_keys(_ordered(shingles, shared_levels.value), percent) if size else [])
+                keys.append(group_keys(_numbers(shingles), percent) if size else [])
             return sizes, nodes, keys
         return run
 
@@ -341,7 +310,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, text:
         def run(values):
             sets = [shingle(value) for value in values]
             return ([shingle.hash(s.tobytes()) - (1 << 63) if len(s) else None for s in sets],
-                    [_ordered(s, shared_levels.value).tolist() for s in sets])
+                    [_numbers(s) for s in sets])
         return run
 
     texts = (docs.select(column(key).alias("id"), column(text).alias("text"))
@@ -374,21 +343,30 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, text:
                                         F.sum("same").alias("same"))
              .where("parts > 1").groupBy("n", "same", "most", "main").agg(F.min("group").alias("group")))
     apart = apart.checkpoint()
-    large = apart.where(F.col("n") > BLOCK)
+    pairs = F.col("n") * (F.col("n") - F.col("most"))
+    around = labelled.join(apart.select("group", "main"), "group").select("main", "node", "component").distinct()
+    whole = (around.groupBy("main").agg(F.count("*").alias("n"), F.count_if(F.col("component") == F.col("main")).alias("most"))
+             .join(apart.groupBy("main").agg(F.sum(pairs).alias("single")), "main")
+             .where(pairs <= F.col("single")).select("main", "n", "most").checkpoint())
+    single = apart.join(whole, "main", "left_anti")
+    large = single.where(F.col("n") > BLOCK)
+    wide = (around.join(whole, "main").withColumn("group", F.col("main"))
+            .unionByName(labelled.join(large.select("group", "main", "n", "most"), "group")))
+    fits = F.col("n") <= 2 * BLOCK
     others = F.ceil((F.col("n") - F.col("most")) / BLOCK).cast("long")
     mains = F.ceil(F.col("most") / BLOCK).cast("long")
     in_main = F.col("component") == F.col("main")
     split = F.xxhash64("node")
-    open_groups = (labelled.join(large.withColumns({"others": others, "mains": mains}), "group")
-                   .withColumn("own", F.when(in_main, F.col("others") + F.pmod(split, F.greatest("mains", F.lit(1))))
+    open_groups = (wide.withColumns({"others": others, "mains": mains})
+                   .withColumn("own", F.when(fits, 0).when(in_main, F.col("others") + F.pmod(split, F.greatest("mains", F.lit(1))))
                                .otherwise(F.pmod(split, "others")))
-                   .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.when(
+                   .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.when(fits, 0).when(
                        in_main, F.col("others") - 1).otherwise(F.col("others") + F.col("mains") - 1))))
                    .select("node", "component", "group", F.least("own", "with").alias("block"),
                            F.greatest("own", "with").alias("other")))
 
-    # Small groups with the same main component mostly hold the same sets, so they share a task.
-    small = apart.where(F.col("n") <= BLOCK)
+    # Of the other groups, small ones with the same main component share a task.
+    small = single.where(F.col("n") <= BLOCK)
     families = small.groupBy("main").agg(F.ceil(F.sum("n") / (8 * BLOCK)).alias("pieces"))
     placed = small.join(families, "main").select("group", "main", F.pmod(F.xxhash64("group"), "pieces").alias("piece"))
     gathered = (labelled.join(placed, "group").groupBy("main", "piece", "node", "component")
