@@ -112,7 +112,7 @@ def mix_sources(docs: DataFrame, weights: list[int], max_copies: int = MAX_COPIE
 
     The words of a source's copies come within about one short document of its
     target. A null or blank text has size 0 and gets one copy. A null source
-    is a source of its own. Reruns agree: within a cell the copies go by key.
+    is a source of its own. Reruns agree: within a cell the copies go by key, then by text.
     Columns of ``docs`` with the new names are replaced.
     """
     ensure_checkpoint_dir(docs.sparkSession)
@@ -130,7 +130,7 @@ def mix_sources(docs: DataFrame, weights: list[int], max_copies: int = MAX_COPIE
             .applyInArrow(_copies_of_source(max_copies),
                           "cell long, n long, source_size long, target double, copies long")
             .withColumnRenamed("cell", "__cell"))
-    place = F.row_number().over(Window.partitionBy("__cell").orderBy(column(key)))
+    place = F.row_number().over(Window.partitionBy("__cell").orderBy(column(key), F.xxhash64(column(text))))
     extra = (F.col("__place") <= F.col("__copies") % F.col("__n")).cast("int")
     return (sized.withColumn("__place", place)
             .join(plan.withColumnsRenamed({"n": "__n", "copies": "__copies"}), "__cell")

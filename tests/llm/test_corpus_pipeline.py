@@ -27,3 +27,22 @@ def test_texts_are_kept_when_no_language_is_known(spark):
     rows = [(1, "some words"), (2, "12 !"), (3, None), (4, " "), (5, "été")]
     kept = corpus_pipeline.keep_known_languages(spark, documents(spark, rows), "").collect()
     assert {r.doc_id for r in kept} == {1, 5}
+
+
+def test_columns_of_any_name_pass_all_stages(spark, tmp_path):
+    """One of two copies and the leaked text go; the number is masked; the rest stays as it is."""
+    passage = " ".join(f"question{k} about item{k * 7}" for k in range(12))
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    texts = ["words of a letter to Ann " * 3, "words of a letter to Ann " * 3, f"before {passage} after",
+             "please write to ann@example.org about the house", "a house with a garden and seven doors"]
+    rows = [(k, t, "en", "a", len(t), 0.5, 7, "own", "dotted", [k], "kept") for k, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, DOCS + ", score double, copies int, copy string, `a.b` string, "
+                                              "passages array<int>, spans string")
+    columns = docs.columns
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, str(tmp_path))
+    assert docs.columns == columns + ["copy_number"]
+    kept = {r.doc_id: r for r in docs.collect()}
+    assert set(kept) == {0, 3, 4}
+    assert kept[3].text == "please write to [EMAIL] about the house" and kept[3].n_chars == len(kept[3].text)
+    assert all(tuple(r)[5:11] == (0.5, 7, "own", "dotted", [k], "kept") for k, r in kept.items())
