@@ -416,3 +416,15 @@ def test_edit_distance_within_text():
             rows = new
         best = decontaminate.match_end(item, text, len(item))
         assert (best[0] if best else len(item)) == min(rows)
+
+
+def test_personal_data_agrees_for_any_partitioning(spark):
+    """Addresses and numbers are made up; the loose ones are left to the trees."""
+    forms = ["mail to ann{0}@example.org today", "call +49 30 {1} now", "call 030 {1} 77 now", "order no {1}{1}",
+             "write to bob{0} (at) example (dot) org", "the server 10.0.{2}.7 is down", "version 1.2.{0}.999 is out"]
+    texts = [forms[k % 7].format(k, 1000000 + 7919 * k, k % 250) for k in range(700)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [sorted((r.doc_id, r.spans) for r in personal_data.find_personal_data(docs.repartition(n))
+                    .select("doc_id", personal_data.listed(F.col("spans")).alias("spans")).collect()) for n in (1, 7)]
+    assert found[0] == found[1] and len(found[0]) == 700
+    assert all(spans for k, spans in found[0] if k % 7 in (0, 1, 5))
