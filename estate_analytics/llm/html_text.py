@@ -9,6 +9,7 @@ preformatted text, and table cells in aligned columns.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from html.parser import HTMLParser
 
 from pyspark.sql import DataFrame, SparkSession
@@ -173,24 +174,48 @@ class Page:
 MAX_DEPTH = 40
 
 
+def span(cell: Element, name: str, most: int) -> int:
+    """How many columns or rows a cell takes up."""
+    value = cell.attrs.get(name) or ""
+    return min(max(int(value[:9]), 1), most) if value.isascii() and value.isdigit() else 1
+
+
 def table_lines(table: Element, depth: int) -> list[str]:
-    """Rows of a table with their cells padded to the width of the columns."""
+    """Rows of a table with their cells padded to the width of the columns.
+
+    A cell that spans columns or rows stands in the first of them. Columns in
+    which no cell starts are left out.
+    """
     rows, captions, stack = [], [], list(reversed(table.children))
+    busy: dict[int, int] = {}  # the last row that a cell from above takes up, by column
     while stack:
         child = stack.pop()
         if isinstance(child, str) or hidden(child):
             continue
         if child.tag == "tr":
-            rows.append([" ".join(layout(c, depth)).strip() for c in child.children
-                         if isinstance(c, Element) and c.tag in ("td", "th") and not hidden(c)])
+            row, at = {}, 0
+            for cell in child.children:
+                if isinstance(cell, str) or cell.tag not in ("td", "th") or hidden(cell):
+                    continue
+                while busy.get(at, -1) >= len(rows):
+                    at += 1
+                row[at] = " ".join(layout(cell, depth)).strip()
+                wide, high = span(cell, "colspan", 1000), span(cell, "rowspan", 65534)
+                if high > 1:
+                    busy.update(dict.fromkeys(range(at, at + wide), len(rows) + high - 1))
+                at += wide
+            rows.append(row)
         elif child.tag == "caption":
             captions += layout(child, depth)
         else:
             stack.extend(reversed(child.children))
-    columns = max(map(len, rows), default=0)
-    widths = [max((len(r[k]) for r in rows if k < len(r)), default=0) for k in range(columns)]
-    return captions + [line for r in rows if (line := " | ".join(
-        c.ljust(w) for c, w in zip(r, widths)).rstrip())]
+    widths: dict[int, int] = {}
+    for row in rows:
+        for k, text in row.items():
+            widths[k] = max(widths.get(k, 0), len(text))
+    columns = sorted(widths)
+    return captions + [line for row in rows if row and (line := " | ".join(
+        row.get(k, "").ljust(widths[k]) for k in columns[:bisect_right(columns, max(row))]).rstrip())]
 
 
 def layout(element: Element, depth: int = 0) -> list[str]:

@@ -428,3 +428,10 @@ def test_personal_data_agrees_for_any_partitioning(spark):
                     .select("doc_id", personal_data.listed(F.col("spans")).alias("spans")).collect()) for n in (1, 7)]
     assert found[0] == found[1] and len(found[0]) == 700
     assert all(spans for k, spans in found[0] if k % 7 in (0, 1, 5))
+
+
+def test_cells_that_span_columns_or_rows_keep_the_others_in_place():
+    page = ("<table><tr><th>Unit<th colspan=2>Size<th>Price<tr><td rowspan=2>A1<td>7<td>m<td>10"
+            "<tr><td>8<td>m<td>11<tr><td colspan=x>B<td rowspan=0>9</table>")
+    assert html_text.visible_text(page).split("\n") == [
+        "Unit | Size |   | Price", "A1   | 7    | m | 10", "     | 8    | m | 11", "B    | 9"]
