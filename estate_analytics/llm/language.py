@@ -91,7 +91,8 @@ def learn_profiles(docs: DataFrame, size: int = PROFILE_SIZE, most: int = MAX_LA
     """
     labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
     shares = labelled.groupBy("lang").agg((most * float(1 << 20) / F.count("*")).alias("share"))
-    chosen = (labelled.join(shares, "lang").where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.col("share"))
+    # One row a language, fewer than the profiles that every task gets; so no text is shuffled.
+    chosen = (labelled.join(F.broadcast(shares), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.col("share"))
               .select("lang", "text"))
 
     def count(batches):
