@@ -54,6 +54,14 @@ def read_feed(spark: SparkSession, folder: str, entity: str, files_per_batch: in
     return reader.parquet(folder)
 
 
+def read_table_feed(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
+    """The table ``entity`` of ``data_dir`` read as a stream, be it one Parquet file or a folder of them.
+
+    As a pattern, the path may name either; a plain one must name a folder.
+    """
+    return read_feed(spark, os.path.join(data_dir, f"{entity}.parque[t]"), entity)
+
+
 def _run(query_df: DataFrame, mode: str, checkpoint: str, sink, available_now: bool = True):
     writer = (query_df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
               .foreachBatch(sink))
@@ -269,13 +277,13 @@ def stream_unit_progress_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_admit_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ckpt, out = _feed_job_paths(spark, "stream-admit-payments", data_dir)
-    feed = read_feed(spark, data_dir, "payments", file_glob="payments.parquet")
+    feed = read_table_feed(spark, data_dir, "payments")
     return stream_admit_payments(spark, feed, load_tables(spark, data_dir).assignments, ckpt, out)
 
 
 def stream_rate_excess_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ckpt, out = _feed_job_paths(spark, "stream-rate-excess", data_dir)
-    feed = read_feed(spark, data_dir, "api_requests", file_glob="api_requests.parquet")
+    feed = read_table_feed(spark, data_dir, "api_requests")
     return stream_rate_excess(spark, feed, load_tables(spark, data_dir).api_requests, ckpt, out)
 
 

@@ -105,3 +105,29 @@ def test_rate_excess_counts_late_lines_in_arrival_order(spark, t, tmp_path):
     got = S.stream_rate_excess(spark, feed, api, str(tmp_path / "ck"), str(tmp_path / "out"), limit=2)
     want = S.batch_rate_windows(api).where("requests > 2")
     assert _rows(got) == _rows(want)
+
+
+def _as_folders(spark, data_dir, folder):
+    """The tables that streams read or join, each as a folder of several files."""
+    for name in ("payments", "assignments", "progress", "api_requests"):
+        (spark.read.parquet(os.path.join(data_dir, f"{name}.parquet")).repartition(3)
+         .write.parquet(str(folder / f"{name}.parquet")))
+    return str(folder)
+
+
+def _same_from_folders(spark, job, data_dir, folder):
+    want = _rows(job(spark, data_dir))
+    assert want and _rows(job(spark, _as_folders(spark, data_dir, folder))) == want
+
+
+def test_admission_stream_reads_table_of_several_files(spark, sf_small, tmp_path):
+    _same_from_folders(spark, S.stream_admit_payments_job, sf_small, tmp_path)
+
+
+
+
+def test_request_stream_reads_table_of_several_files(spark, sf_small, tmp_path):
+    folder = _as_folders(spark, sf_small, tmp_path)
+    stream = S.read_table_feed(spark, folder, "api_requests").writeStream.format("memory").queryName("requests_read")
+    stream.option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start().awaitTermination()
+    assert spark.table("requests_read").count() == spark.read.parquet(f"{sf_small}/api_requests.parquet").count()
