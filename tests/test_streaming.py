@@ -124,6 +124,9 @@ def test_admission_stream_reads_table_of_several_files(spark, sf_small, tmp_path
     _same_from_folders(spark, S.stream_admit_payments_job, sf_small, tmp_path)
 
 
+def test_paid_totals_stream_reads_table_of_several_files(spark, sf_small, tmp_path):
+    _same_from_folders(spark, S.stream_paid_totals_job, sf_small, tmp_path)
+
 
 
 def test_request_stream_reads_table_of_several_files(spark, sf_small, tmp_path):
