@@ -271,7 +271,7 @@ def stream_paid_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_unit_progress_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ckpt, out = _feed_job_paths(spark, "stream-unit-progress", data_dir)
-    feed = read_feed(spark, data_dir, "progress", file_glob="progress.parquet")
+    feed = read_table_feed(spark, data_dir, "progress")
     return stream_unit_progress(spark, feed, ckpt, out)
 
 

@@ -128,6 +128,9 @@ def test_paid_totals_stream_reads_table_of_several_files(spark, sf_small, tmp_pa
     _same_from_folders(spark, S.stream_paid_totals_job, sf_small, tmp_path)
 
 
+def test_unit_progress_stream_reads_table_of_several_files(spark, sf_small, tmp_path):
+    _same_from_folders(spark, S.stream_unit_progress_job, sf_small, tmp_path)
+
 
 def test_request_stream_reads_table_of_several_files(spark, sf_small, tmp_path):
     folder = _as_folders(spark, sf_small, tmp_path)
