@@ -41,8 +41,8 @@ PROPOSED = r"[0-9@(\[:]"
 CONTEXT = 24
 HINTS = ["mail|contact|write|schreib|écri|escrib", "phone|call|tel|mobile|fax|ring", "card|visa|credit|pay|karte|carte",
          "address|host|server|ip|login", "version|isbn|order|invoice|id|no|nr"]
-#: Proposals that the trees are fitted on, and documents that they are taken from, about.
-MAX_PROPOSALS, MAX_DOCUMENTS = 20_000, 50_000
+#: Lengths from here on are alike to the trees, so that proposals have a bounded number of forms.
+LONGEST = 60
 #: Held-out proposals above the threshold are personal data at least this often.
 PRECISION = 0.95
 
@@ -101,10 +101,11 @@ def strict_spans(text: Column) -> Column:
 def _inputs(m: Column, generator: int) -> Column:
     """What the trees see of a proposal: its format and its surroundings."""
     number, context = digits(m["hit"]), F.lower(F.concat(m["before"], F.lit(" "), m["after"]))
-    values = [F.lit(generator), F.length(m["hit"]), F.length(number),
-              F.length(F.regexp_replace(m["hit"], "[^A-Za-z]", "")),
-              F.length(F.regexp_replace(m["hit"], r"[^\x20.()-]", "")),
-              F.length(F.regexp_replace(m["hit"], "[^()]", "")),
+    lengths = [F.length(m["hit"]), F.length(number),
+               F.length(F.regexp_replace(m["hit"], "[^A-Za-z]", "")),
+               F.length(F.regexp_replace(m["hit"], r"[^\x20.()-]", "")),
+               F.length(F.regexp_replace(m["hit"], "[^()]", ""))]
+    values = [F.lit(generator), *[F.least(n, F.lit(LONGEST)) for n in lengths],
               F.when(m["before"] == "", 2).when(m["before"].rlike(r"\s$"), 1).otherwise(0),
               F.when(m["after"] == "", 2).when(m["after"].rlike(r"^[\s.,;]"), 1).otherwise(0),
               *[context.rlike(rf"\b({hint})").cast("int") for hint in HINTS]]
@@ -139,31 +140,35 @@ def _tree(node, inputs: Column) -> Column:
                   _tree(node.leftChild(), inputs)).otherwise(_tree(node.rightChild(), inputs))
 
 
+def known_proposals(docs: DataFrame, text: str = "text") -> DataFrame:
+    """The proposals of all texts by form: ``inputs``, ``label``, whether ``held`` out, and their number ``n``."""
+    draw = F.xxhash64("of", "p.start", "p.kind", "p.end")
+    return (docs.select(column(text).alias("text")).where(F.col("text").rlike(PROPOSED))
+            .select("text", strict_spans(F.col("text")).alias("strict"))
+            .select("strict", F.xxhash64("text").alias("of"), F.explode(proposals(F.col("text"))).alias("p"))
+            .select(F.exists("strict", lambda s: overlaps(s, F.col("p"))).cast("int").alias("label"),
+                    F.col("p.inputs").alias("inputs"), (F.pmod(draw, F.lit(10)) >= 7).alias("held"))
+            .groupBy("inputs", "label", "held").agg(F.count("*").alias("n")))
+
+
 def fit_trees(docs: DataFrame, text: str = "text"):
     """The function from ``inputs`` to whether a proposal is selected, or None if nothing can be learned."""
-    share = min(1.0, MAX_DOCUMENTS / max(1, docs.count()))
-    known = (docs.select(column(text).alias("text"))
-             .where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
-             .where(F.col("text").rlike(PROPOSED))
-             .select("text", strict_spans(F.col("text")).alias("strict"))
-             .select("strict", F.xxhash64("text").alias("of"), F.explode(proposals(F.col("text"))).alias("p"))
-             .select(F.exists("strict", lambda s: overlaps(s, F.col("p"))).cast("int").alias("label"),
-                     F.col("p.inputs").alias("inputs"), F.xxhash64("of", "p.start", "p.kind", "p.end").alias("draw"))
-             # The same proposals in the same order, however the documents are partitioned.
-             .orderBy("draw").limit(MAX_PROPOSALS).persist())
-    fitted, held = known.where("pmod(draw, 10) < 7"), known.where("pmod(draw, 10) >= 7")
+    # Forms are few. In one order, they give the same trees however the documents are partitioned.
+    known = (known_proposals(docs, text).repartition(1)
+             .sortWithinPartitions("inputs", "label", "held").persist())
+    fitted, held = known.where("not held"), known.where("held")
     if fitted.select("label").distinct().count() < 2:
         known.unpersist()
         return None
-    model = GBTClassifier(maxIter=10, maxDepth=4, seed=5, labelCol="label").fit(
-        fitted.select("label", array_to_vector("inputs").alias("features")))
+    model = GBTClassifier(maxIter=10, maxDepth=4, seed=5, labelCol="label", weightCol="n").fit(
+        fitted.select("label", "n", array_to_vector("inputs").alias("features")))
     trees = [(float(w), t._java_obj.rootNode()) for w, t in zip(model.treeWeights, model.trees)]
 
     def margin(inputs: Column) -> Column:
         return sum((w * _tree(root, inputs) for w, root in trees), F.lit(0.0))
 
     steps = (held.groupBy(F.floor((1 / (1 + F.exp(-2 * margin(F.col("inputs"))))) * 50).alias("step"))
-             .agg(F.sum("label").alias("right"), F.count("*").alias("n")).orderBy(F.desc("step")).collect())
+             .agg(F.sum(F.col("label") * F.col("n")).alias("right"), F.sum("n").alias("n")).orderBy(F.desc("step")).collect())
     known.unpersist()
     threshold, right, n = None, 0, 0
     for row in steps:

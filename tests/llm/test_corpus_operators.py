@@ -430,6 +430,13 @@ def test_personal_data_agrees_for_any_partitioning(spark):
     assert all(spans for k, spans in found[0] if k % 7 in (0, 1, 5))
 
 
+def test_trees_learn_from_every_proposal(spark):
+    """Numbers are made up."""
+    docs = spark.range(60_000).select(F.format_string("order no %010d", "id").alias("text"))
+    known = personal_data.known_proposals(docs).agg(F.sum("n"), F.count("*")).first()
+    assert known[0] == 60_000 and known[1] <= 4
+
+
 def test_cells_that_span_columns_or_rows_keep_the_others_in_place():
     page = ("<table><tr><th>Unit<th colspan=2>Size<th>Price<tr><td rowspan=2>A1<td>7<td>m<td>10"
             "<tr><td>8<td>m<td>11<tr><td colspan=x>B<td rowspan=0>9</table>")
