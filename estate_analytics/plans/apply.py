@@ -64,17 +64,21 @@ def _allowed_targets(requests: DataFrame, auth: DataFrame) -> DataFrame:
 
 
 def _freeze(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+    """Store ``df`` in the shared folder and cut its lineage.
 
     Each step of a change set builds on the tables of the previous step; without
-    this the plan of the last step would contain every earlier step.
+    this the plan of the last step would contain every earlier step. Parquet
+    files tell their size, so a large table is joined with the few rows that
+    change without being shuffled.
     """
-    return df.checkpoint(eager=True)
+    path = shared_dir(df.sparkSession, "change-step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _applied_before(t: Tables, requests: DataFrame) -> DataFrame:
     """Results of the inserts whose rows an earlier run has stored."""
-    ids = C.assign_row_ids(requests)
+    ids = _freeze(C.assign_row_ids(requests).select("request_id", "entity", "new_id"))
     stored = _empty_results(t.spark).select("request_id", "new_id")
     for entity in ENTITY_ORDER:
         own = ids.where(F.col("entity") == entity).select("request_id", "new_id")
@@ -235,7 +239,8 @@ def _apply_user_removal(run: ChangeRun, removed: DataFrame) -> None:
     frames = {"users": run.t.users.join(gone, "id", "left_anti")}
     for name in ("projects", "assignments", "payments", "progress", "media"):
         frames[name] = clear_references(run.t[name], "created_by", gone, run.as_of)
-    run.update(**frames)
+    # No step follows: these tables are stored once, where the result is written.
+    run.t = run.t.replace(**frames)
 
 
 def _projects(run: ChangeRun, inserts: bool = True, patches: bool = True,

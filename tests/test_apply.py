@@ -175,3 +175,11 @@ def test_unit_patches_and_queued_payments(spark, sf_mid):
     payments = {r.request_id: r.applied for r in P.apply_entity_changes(tt, "payments").collect()}
     assert units == {"u1": True, "u2": False}
     assert payments == {"p1": True, "p2": False}
+
+
+def test_stored_steps_join_large_tables_without_shuffling_them(spark):
+    rows = spark.range(10_000_000)
+    few = P._freeze(rows.where("id % 4000000 = 3"))
+    kept = rows.join(few, "id", "left_anti")
+    assert few.count() == 3
+    assert "BroadcastHashJoin" in kept._jdf.queryExecution().executedPlan().toString()
