@@ -1,5 +1,9 @@
 """Similarity join of documents on their word n-grams, with prefix trees.
 
+Most documents are like no other. A set that has a similar one shares a good part
+of its first n-grams in the order of their hashes with other sets, so the others are left out
+after these few n-grams were counted.
+
 Similar sets differ in few n-grams. If a set is divided by hash into more parts
 than that, some part must be equal in both, so documents are brought together
 by digests of whole parts. In each group a prefix tree holds the sets in one
@@ -21,12 +25,12 @@ from bisect import bisect_right
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from estate_analytics.llm.components import connected_components
 from estate_analytics.llm.frames import add_columns, column, read, without
-from estate_analytics.session import ensure_checkpoint_dir
+from estate_analytics.session import ensure_checkpoint_dir, shared_dir
 
 #: Sets in a block that one task compares.
 BLOCK = 256
@@ -95,6 +99,21 @@ def spare(size: int, percent: int) -> int:
     return size - -(-percent * size // 100)
 
 
+def first_count(size: int, percent: int) -> int:
+    """How many of a set's first n-grams tell whether it can have a similar one."""
+    return min(size, 2 * spare(size, percent) + 1)
+
+
+def shared_count(size: int, percent: int) -> int:
+    """How many of these first n-grams are also among those of any similar set, at least.
+
+    Of two similar sets, take the one whose first n-grams end earlier: what the other
+    has of them is among its own first ones. The smallest similar set sets the bound.
+    """
+    least = size - spare(size, percent)
+    return first_count(least, percent) - spare(least, percent)
+
+
 def group_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     """Digests such that any two similar sets have one in common.
 
@@ -283,40 +302,49 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, text:
         shingle = Shingler(words)
 
         def run(values):
-            nodes, sizes, keys = [], [], []
+            nodes, sizes, least, firsts = [], [], [], []
             for value in values:
                 shingles = shingle(value)
                 size = len(shingles)
                 sizes.append(size)
                 nodes.append(shingle.hash(shingles.tobytes()) - (1 << 63) if size else None)
-                keys.append(group_keys(_numbers(shingles), percent) if size else [])
-            return sizes, nodes, keys
+                least.append(shared_count(size, percent))
+                firsts.append(_numbers(shingles[:first_count(size, percent)]))
+            return sizes, nodes, least, firsts
         return run
 
     described = add_columns(docs.select(column(key).alias("id"), column(text).alias("text")), "text",
-                            "size long, node long, keys array<long>", describe).drop("text").checkpoint()
+                            "size long, node long, least long, firsts array<long>", describe).drop("text").checkpoint()
     # Equal sets are one node, known by its smallest id.
-    one = described.where("size > 0").groupBy("node").agg(F.min("id").alias("id"))
-    members = (described.join(one, ["node", "id"]).select("node", F.explode("keys").alias("group"))
-               .repartition("group"))
-    groups = (members.groupBy("group").agg(F.min("node").alias("lead"), F.max("node").alias("last"))
-              .where("lead < last").select("group", "lead"))
-    members = members.join(groups, "group").distinct().checkpoint()
-    wanted = one.join(members.select("node").distinct(), "node")
+    one = described.where("size > 0").groupBy("node").agg(F.min("id").alias("id"), F.first("least").alias("least"))
+    holders = Window.partitionBy("gram")
+    shared = (described.select("node", F.explode("firsts").alias("gram"))
+              .withColumns({"low": F.min("node").over(holders), "high": F.max("node").over(holders)})
+              .where("low < high").select("gram", "node").distinct()
+              .groupBy("node").agg(F.count("*").alias("shared")))
+    # Stored as a table, so that Spark knows its size when it is joined with the texts.
+    stored = shared_dir(docs.sparkSession, "similar-ids")
+    one.join(shared, "node").where("shared >= least").select("id").distinct().write.parquet(stored)
 
     def gather():
         shingle = Shingler(words)
 
         def run(values):
             sets = [shingle(value) for value in values]
-            return ([shingle.hash(s.tobytes()) - (1 << 63) if len(s) else None for s in sets],
-                    [_numbers(s) for s in sets])
+            grams = [_numbers(s) for s in sets]
+            return ([shingle.hash(s.tobytes()) - (1 << 63) if len(s) else None for s in sets], grams,
+                    [group_keys(g, percent) if len(g) else [] for g in grams])
         return run
 
     texts = (docs.select(column(key).alias("id"), column(text).alias("text"))
-             .join(wanted.select("id").distinct(), "id"))
-    sets = (add_columns(texts, "text", "node long, grams array<long>", gather).select("node", "grams")
-            .checkpoint())
+             .join(docs.sparkSession.read.parquet(stored), "id"))
+    keyed = (add_columns(texts, "text", "node long, grams array<long>, keys array<long>", gather)
+             .where("node is not null").select("node", "grams", "keys").checkpoint())
+    members = keyed.select("node", F.explode("keys").alias("group")).repartition("group")
+    groups = (members.groupBy("group").agg(F.min("node").alias("lead"), F.max("node").alias("last"))
+              .where("lead < last").select("group", "lead"))
+    members = members.join(groups, "group").distinct().checkpoint()
+    sets = keyed.select("node", "grams")
 
     def compare(grouped: DataFrame) -> DataFrame:
         return (grouped.join(sets, "node").groupBy("group", "block", "other")

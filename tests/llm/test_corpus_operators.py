@@ -88,6 +88,41 @@ def test_similar_sets_share_a_group(percent):
         assert set(ngram_join.group_keys(a, percent)) & set(ngram_join.group_keys(b, percent))
 
 
+@pytest.mark.parametrize("percent", [50, 80, 90])
+def test_similar_sets_share_many_first_ngrams(percent):
+    """Sets that only look like no other are left out; pairs at the threshold never are."""
+    rng = np.random.default_rng(percent)
+    for size in [*range(1, 60), 150, 700, 5000] * 4:
+        union = np.unique(rng.integers(0, 1 << 57, size))
+        lost = len(union) - -(-percent * len(union) // 100)
+        cut = rng.integers(0, lost + 1)
+        # The missing n-grams may all be among the first.
+        order = rng.permutation(len(union)) if size % 2 else np.arange(len(union))
+        pair = np.delete(union, order[:cut]), np.delete(union, order[cut:lost])
+        first = [set(s[:ngram_join.first_count(len(s), percent)].tolist()) for s in pair]
+        assert len(first[0] & first[1]) >= max(ngram_join.shared_count(len(s), percent) for s in pair) > 0
+
+
+def test_only_documents_that_may_be_similar_are_gathered(spark, monkeypatch):
+    """Sets are large, so those of documents like no other are neither stored nor divided into groups."""
+    rng = random.Random(8)
+    common = " ".join(words(rng, 12))
+    texts = [f"{common} " + " ".join(words(rng, 100, 10**9)) for _ in range(40)]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[7] + " more"])), "doc_id long, text string")
+    gathered = []
+    add = ngram_join.add_columns
+
+    def record(df, source, fields, *rest):
+        if "grams" in fields:
+            gathered.extend(r[0] for r in df.select("id").collect())
+        return add(df, source, fields, *rest)
+
+    monkeypatch.setattr(ngram_join, "add_columns", record)
+    found = {r.doc_id: r.component_id for r in ngram_join.similar_documents(docs, 5, 80).collect()}
+    assert found == {k: k for k in range(40)} | {40: 7}
+    assert sorted(gathered) == [7, 40]
+
+
 def test_words_are_hashed_as_if_split():
     shingle = ngram_join.Shingler(3)
     text = " A\tb\x0bÉ  a\u00a0b\r\n" + "long " * 50_000 + "\ud800 b"
