@@ -5,7 +5,8 @@ forms are always found. Looser generators propose further spans, such as
 ``name (at) host (dot) org`` or a phone number without its plus. Gradient-boosted
 trees judge the proposals by format and context. They learn from proposals
 that hold a strict match, without seeing the signs that make it strict, and
-a threshold calibrated on held-out proposals selects what is added.
+a threshold selects what is added. It is calibrated on all proposals, each
+judged by trees that learned from the others.
 
 Everything is built from Spark SQL functions. The trees become a column
 expression too, so a corpus is read once, row by row, without a shuffle.
@@ -13,6 +14,9 @@ expression too, so a corpus is read once, row by row, without a shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from math import ceil, sqrt
+
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,8 +47,10 @@ HINTS = ["mail|contact|write|schreib|écri|escrib", "phone|call|tel|mobile|fax|r
          "address|host|server|ip|login", "version|isbn|order|invoice|id|no|nr"]
 #: Lengths from here on are alike to the trees, so that proposals have a bounded number of forms.
 LONGEST = 60
-#: Held-out proposals above the threshold are personal data at least this often.
+#: Proposals above the threshold are personal data at least this often, judged by trees that did not see them.
 PRECISION = 0.95
+#: Parts of the proposals; each is judged by trees that learned from the others.
+FOLDS = 2
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -141,33 +147,38 @@ def _tree(node, inputs: Column) -> Column:
 
 
 def known_proposals(docs: DataFrame, text: str = "text") -> DataFrame:
-    """The proposals of all texts by form: ``inputs``, ``label``, whether ``held`` out, and their number ``n``."""
+    """The proposals of all texts by form: ``inputs``, ``label``, ``fold``, and their number ``n``."""
     draw = F.xxhash64("of", "p.start", "p.kind", "p.end")
     return (docs.select(column(text).alias("text")).where(F.col("text").rlike(PROPOSED))
             .select("text", strict_spans(F.col("text")).alias("strict"))
             .select("strict", F.xxhash64("text").alias("of"), F.explode(proposals(F.col("text"))).alias("p"))
             .select(F.exists("strict", lambda s: overlaps(s, F.col("p"))).cast("int").alias("label"),
-                    F.col("p.inputs").alias("inputs"), (F.pmod(draw, F.lit(10)) >= 7).alias("held"))
-            .groupBy("inputs", "label", "held").agg(F.count("*").alias("n")))
+                    F.col("p.inputs").alias("inputs"), F.pmod(draw, F.lit(FOLDS)).alias("fold"))
+            .groupBy("inputs", "label", "fold").agg(F.count("*").alias("n")))
 
 
 def fit_trees(docs: DataFrame, text: str = "text"):
     """The function from ``inputs`` to whether a proposal is selected, or None if nothing can be learned."""
     # Forms are few. In one order, they give the same trees however the documents are partitioned.
     known = (known_proposals(docs, text).repartition(1)
-             .sortWithinPartitions("inputs", "label", "held").persist())
-    fitted, held = known.where("not held"), known.where("held")
-    if fitted.select("label").distinct().count() < 2:
+             .sortWithinPartitions("inputs", "label", "fold").persist())
+    if known.select("fold", "label").distinct().count() < 2 * FOLDS:
         known.unpersist()
         return None
-    model = GBTClassifier(maxIter=10, maxDepth=4, seed=5, labelCol="label", weightCol="n").fit(
-        fitted.select("label", "n", array_to_vector("inputs").alias("features")))
-    trees = [(float(w), t._java_obj.rootNode()) for w, t in zip(model.treeWeights, model.trees)]
-
-    def margin(inputs: Column) -> Column:
-        return sum((w * _tree(root, inputs) for w, root in trees), F.lit(0.0))
-
-    steps = (held.groupBy(F.floor((1 / (1 + F.exp(-2 * margin(F.col("inputs"))))) * 50).alias("step"))
+    # With this many bins, every form counts where the trees may split.
+    bins = max(100, ceil(sqrt(known.count())))
+
+    def fit(part: DataFrame) -> Callable[[Column], Column]:
+        """Trees that learned from ``part``: the function from ``inputs`` to the share that is personal data."""
+        model = GBTClassifier(maxIter=10, maxDepth=4, maxBins=bins, seed=5, labelCol="label", weightCol="n").fit(
+            part.select("label", "n", array_to_vector("inputs").alias("features")))
+        trees = [(float(w), t._java_obj.rootNode()) for w, t in zip(model.treeWeights, model.trees)]
+        return lambda inputs: 1 / (1 + F.exp(-2 * sum((w * _tree(root, inputs) for w, root in trees), F.lit(0.0))))
+
+    others = [fit(known.where(F.col("fold") != k)) for k in range(FOLDS)]
+    score = F.coalesce(*[F.when(F.col("fold") == k, judge(F.col("inputs"))) for k, judge in enumerate(others)])
+    judge = fit(known)
+    steps = (known.groupBy(F.floor(score * 50).alias("step"))
              .agg(F.sum(F.col("label") * F.col("n")).alias("right"), F.sum("n").alias("n")).orderBy(F.desc("step")).collect())
     known.unpersist()
     threshold, right, n = None, 0, 0
@@ -178,7 +189,7 @@ def fit_trees(docs: DataFrame, text: str = "text"):
         threshold = row.step / 50
     if threshold is None:
         return None
-    return lambda inputs: 1 / (1 + F.exp(-2 * margin(inputs))) >= threshold
+    return lambda inputs: judge(inputs) >= threshold
 
 
 def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:

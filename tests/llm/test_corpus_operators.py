@@ -472,6 +472,24 @@ def test_trees_learn_from_every_proposal(spark):
     assert known[0] == 60_000 and known[1] <= 4
 
 
+def test_trees_and_threshold_use_every_proposal(spark, monkeypatch):
+    """Addresses are made up. The last trees learn from all; those that judge for the threshold from all others."""
+    forms = ["mail ann{0}@example.org today", "write to bob{0} (at) example (dot) org", "order no {0:010d}"]
+    docs = spark.createDataFrame([(forms[k % 3].format(k),) for k in range(300)], "text string")
+    learned = []
+
+    class Recorder(personal_data.GBTClassifier):
+        def fit(self, dataset, params=None):
+            learned.append(dataset.agg(F.sum("n")).first()[0])
+            return super().fit(dataset, params)
+
+    monkeypatch.setattr(personal_data, "GBTClassifier", Recorder)
+    assert personal_data.fit_trees(docs) is not None
+    total = personal_data.known_proposals(docs).agg(F.sum("n")).first()[0]
+    assert learned[-1] == total
+    assert sum(total - n for n in learned[:-1]) == total
+
+
 def test_cells_that_span_columns_or_rows_keep_the_others_in_place():
     page = ("<table><tr><th>Unit<th colspan=2>Size<th>Price<tr><td rowspan=2>A1<td>7<td>m<td>10"
             "<tr><td>8<td>m<td>11<tr><td colspan=x>B<td rowspan=0>9</table>")
