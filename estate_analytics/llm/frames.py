@@ -35,12 +35,14 @@ def id_remainder(doc_id: Column, divisor: int) -> Column:
 
 
 def add_columns(df: DataFrame, source: str, fields: str,
-                compute: Callable[[], Callable[[list], list[list]]], rows: int = 1024) -> DataFrame:
+                compute: Callable[[], Callable[[list], list[list]]], rows: int = 1024,
+                as_list: bool = True) -> DataFrame:
     """Append the columns declared in ``fields`` (DDL), computed from column ``source``.
 
     ``compute`` runs once per task and returns the function that turns a list
-    of up to ``rows`` source values into one list per new column. Other columns pass through
-    as Arrow data. Columns of ``df`` that clash with new ones are replaced.
+    of up to ``rows`` source values into one list per new column. Without ``as_list``, it
+    takes them as an Arrow array. Other columns pass through as Arrow data. Columns of
+    ``df`` that clash with new ones are replaced.
     """
     new = _parse_datatype_string(fields)
     values = df.select(column(source).alias("__source"), *without(df, new.names))
@@ -52,7 +54,7 @@ def add_columns(df: DataFrame, source: str, fields: str,
         for batch in batches:
             for start in range(0, batch.num_rows, rows):
                 part = batch.slice(start, rows)
-                added = work(part.column(0).to_pylist())
+                added = work(part.column(0).to_pylist() if as_list else part.column(0))
                 arrays = part.columns[1:] + [pa.array(v, type=t) for v, t in zip(added, types)]
                 yield pa.RecordBatch.from_arrays(arrays, names=schema.names)
 

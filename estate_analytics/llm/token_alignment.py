@@ -1,11 +1,9 @@
 """Alignment of two tokenizers' tokens over the same text.
 
 Both tokenizers cover the same bytes, so tokens are compared by the byte at
-which they end. Along a stretch where the tokens agree one to one, the two
-lists of ends are equal at a constant index shift; such a stretch is jumped by
-comparing slices of doubling length. Where the ends differ, the shorter token
-is followed by the next until both end together again, which gives the group,
-its links, and the new shift.
+which they end. Where both have an end, a group of tokens is complete. Between
+two neighbouring ends, of whichever tokenizer, the bytes belong to one token of
+each, which is a link. Many texts are aligned at once, laid end to end.
 
 Links are counted over the corpus as pairs of token ids. The most frequent
 pairs, of a bounded number, are sent to every task; documents that hold others
@@ -15,7 +13,7 @@ are completed by a join.
 from __future__ import annotations
 
 import os
-from itertools import accumulate
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +28,6 @@ from estate_analytics.session import shared_dir
 SENT_PAIRS = 1 << 20
 #: A pair is the first id times this, plus the second.
 PAIR = 1 << 32
-#: Groups whose written form a task remembers.
-REMEMBERED = 200_000
 
 
 def load_pieces(path: str | None = None) -> bytes:
@@ -40,99 +36,76 @@ def load_pieces(path: str | None = None) -> bytes:
         return f.read()
 
 
-def align(a: list[int], b: list[int]) -> list[tuple[int, int, int, int]]:
-    """Stretches ``(i, next i, j, next j)`` that cover both lists of token ends.
+def _marks(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Per byte, whether a token of the first and of the second list ends there."""
+    marks = np.zeros((2, max(a.max(initial=0), b.max(initial=0)) + 1), bool)
+    marks[0, a] = marks[1, b] = True
+    return marks
+
+
+def align(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Smallest groups ``(i, next i, j, next j)`` of tokens that end together, from both lists of token ends."""
+    a, b = np.asarray(a, np.int64), np.asarray(b, np.int64)
+    marks = _marks(a, b)
+    bounds = [np.append(0, np.flatnonzero(shared) + 1) for shared in (marks[1, a], marks[0, b])]
+    return np.stack([side for bound in bounds for side in (bound[:-1], bound[1:])], axis=1)
 
-    A stretch with as many tokens on both sides is one to one; any other is one
-    group, whose tokens end together only at its end.
-    """
-    stretches, i, j, n = [], 0, 0, len(a)
-    while i < n:
-        shift, k, step = j - i, i, 1
-        while k < n and a[k:k + step] == b[k + shift:k + shift + step]:
-            k, step = k + step, 2 * step
-        while step > 1 and k < n:
-            step //= 2
-            if a[k:k + step] == b[k + shift:k + shift + step]:
-                k += step
-        k = min(k, n)
-        if k > i:
-            stretches.append((i, k, j, k + shift))
-        if k < n:
-            x, y = k, k + shift
-            while a[x] != b[y]:
-                if a[x] < b[y]:
-                    x += 1
-                else:
-                    y += 1
-            stretches.append((k, x + 1, k + shift, y + 1))
-            k, shift = x + 1, y - x
-        i, j = k, k + shift
-    return stretches
-
-
-class GroupTexts(dict):
-    """The written form of one-to-one groups, by their two ids."""
-
-    def __missing__(self, pair: tuple[int, int]) -> str:
-        self[pair] = text = "%d|%d" % pair
-        return text
+
+def overlaps(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of all pairs of tokens that have bytes in common, from both lists of token ends."""
+    marks = _marks(a, b)
+    ended = marks[:, marks.any(axis=0)]
+    first, second = np.cumsum(ended, axis=1) - ended
+    return first, second
 
 
 def aligner(ranks: dict[bytes, int], pieces: bytes):
-    """A function from a text to ``(n_a, n_b, n_groups, groups, links)``."""
+    """A function from texts to the lists ``n_a``, ``n_b``, ``n_groups``, ``groups`` and ``links``."""
     import sentencepiece
     import tiktoken
     encode_a = tiktoken.Encoding("bytes", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
     model = sentencepiece.SentencePieceProcessor(model_proto=pieces)
-    bytes_a = {rank: token for token, rank in ranks.items()}
+    bytes_a = [b""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        bytes_a[rank] = token
     bytes_b = [bytes([int(model.id_to_piece(k)[3:5], 16)]) if model.is_byte(k)
                else model.id_to_piece(k).replace("▁", " ").encode() for k in range(model.get_piece_size())]
-    nothing = (0, 0, 0, "", [])
-    single, several = GroupTexts(), {}
-
-    def resolve(own_a: tuple, own_b: tuple):
-        """The written form of an irregular group, and its overlapping tokens."""
-        ends_a, ends_b = (list(accumulate(len(of[k]) for k in own)) for of, own in ((bytes_a, own_a), (bytes_b, own_b)))
-        linked_a, linked_b, i, j = [], [], 0, 0
-        while i < len(own_a) and j < len(own_b):
-            linked_a.append(own_a[i])
-            linked_b.append(own_b[j])
-            if ends_a[i] < ends_b[j]:
-                i += 1
-            else:
-                j += 1
-        return f"{','.join(map(str, own_a))}|{','.join(map(str, own_b))}", linked_a, linked_b
-
-    def run(text: str | None):
-        if not text:
-            return nothing
-        whole = " " + text
-        ids_a, ids_b = encode_a(whole), model.encode(text, num_threads=1)
-        tokens_a, tokens_b = [bytes_a[k] for k in ids_a], [bytes_b[k] for k in ids_b]
-        data = whole.encode()
-        if b"".join(tokens_a) != data or b"".join(tokens_b) != data:
-            return nothing
-        if len(single) + len(several) > REMEMBERED:
-            single.clear()
-            several.clear()
-        ends_a, ends_b = list(accumulate(map(len, tokens_a))), list(accumulate(map(len, tokens_b)))
-        groups, linked_a, linked_b = [], [], []
-        for i, next_i, j, next_j in align(ends_a, ends_b):
-            own_a, own_b = ids_a[i:next_i], ids_b[j:next_j]
-            if ends_a[i] == ends_b[j]:
-                groups += map(single.__getitem__, zip(own_a, own_b))
-            else:
-                key = tuple(own_a), tuple(own_b)
-                group = several.get(key)
-                if group is None:
-                    group = several[key] = resolve(*key)
-                written, own_a, own_b = group
-                groups.append(written)
-            linked_a += own_a
-            linked_b += own_b
-        links = np.array(linked_a, np.int64) * PAIR + np.array(linked_b, np.int64)
-        return len(ids_a), len(ids_b), len(groups), ";".join(groups), links
+    length_a, length_b = (np.array([len(token) for token in tokens]) for tokens in (bytes_a, bytes_b))
+    # Ids as they are written inside a group and at the end of its side, first those of a, then those of b.
+    written = [f"{k}{mark}" for tokens, end in ((bytes_a, "|"), (bytes_b, ";")) for k in range(len(tokens))
+               for mark in (",", end)]
+
+    def encode(text: str | None) -> tuple[list[int], list[int]]:
+        if text:
+            whole = " " + text
+            ids_a, ids_b, data = encode_a(whole), model.encode(text, num_threads=1), whole.encode()
+            if b"".join([bytes_a[k] for k in ids_a]) == data == b"".join([bytes_b[k] for k in ids_b]):
+                return ids_a, ids_b
+        return [], []
+
+    def run(texts: list[str | None]) -> tuple[list, ...]:
+        encoded = [encode(text) for text in texts]
+        n_a, n_b = (np.array([len(ids[side]) for ids in encoded], np.int64) for side in (0, 1))
+        ids_a, ids_b = (np.fromiter(chain.from_iterable(ids[side] for ids in encoded), np.int64, n.sum())
+                        for side, n in ((0, n_a), (1, n_b)))
+        ends_a, ends_b = np.cumsum(length_a[ids_a]), np.cumsum(length_b[ids_b])
+        start_a, next_a, start_b, next_b = align(ends_a, ends_b).T
+        n_groups = np.diff(np.searchsorted(next_a, np.cumsum(n_a), "right"), prepend=0)
+
+        # In each group, the ids of a come before those of b.
+        order = np.empty(len(ids_a) + len(ids_b), np.int64)
+        codes_a, codes_b = 2 * ids_a, 2 * (ids_b + len(bytes_a))
+        codes_a[next_a - 1] += 1
+        codes_b[next_b - 1] += 1
+        order[np.arange(len(ids_a)) + np.repeat(start_b, next_a - start_a)] = codes_a
+        order[np.arange(len(ids_b)) + np.repeat(next_a, next_b - start_b)] = codes_b
+        stops = np.cumsum(n_a + n_b).tolist()
+        groups = ["".join([written[k] for k in order[start:stop].tolist()])[:-1]
+                  for start, stop in zip([0, *stops], stops)]
+
+        first, second = overlaps(ends_a, ends_b)
+        links = np.split(ids_a[first] * PAIR + ids_b[second], np.cumsum(n_a + n_b - n_groups)[:-1]) if texts else []
+        return n_a, n_b, n_groups, groups, links
     return run
 
 
@@ -148,11 +121,8 @@ def align_documents(docs: DataFrame, ranks: dict[bytes, int] | None = None, piec
     sc = docs.sparkSession.sparkContext
     shared = sc.broadcast((ranks or load_ranks(), pieces or load_pieces()))
 
-    def start():
-        work = aligner(*shared.value)
-        return lambda texts: list(zip(*map(work, texts))) or [[]] * 5
-    return add_columns(docs, text, "n_a long, n_b long, n_groups long, groups string, links array<long>", start,
-                       rows=64)
+    return add_columns(docs, text, "n_a long, n_b long, n_groups long, groups string, links array<long>",
+                       lambda: aligner(*shared.value), rows=64)
 
 
 def count_links(aligned: DataFrame) -> DataFrame:
@@ -185,9 +155,8 @@ def rate_links(aligned: DataFrame, counts: DataFrame, sent: int = SENT_PAIRS) ->
         pairs, n, best = table.value
 
         def run(links):
-            sizes = np.fromiter(map(len, links), np.int64, len(links))
-            own = np.concatenate([np.asarray(x, np.int64) for x in links] or [np.empty(0, np.int64)])
-            row = np.repeat(np.arange(len(links)), sizes)
+            own = links.flatten().to_numpy()
+            row = np.repeat(np.arange(len(links)), np.diff(links.offsets.to_numpy()))
             at = np.minimum(np.searchsorted(pairs, own), max(len(pairs) - 1, 0))
             known = pairs[at] == own if len(pairs) else np.zeros(len(own), bool)
             add = lambda values: np.bincount(row[known], values[at[known]], len(links)).astype(np.int64)
@@ -195,7 +164,8 @@ def rate_links(aligned: DataFrame, counts: DataFrame, sent: int = SENT_PAIRS) ->
             return add(best), add(n), rest
         return run
 
-    rated = add_columns(aligned, "links", "n_best long, count_sum long, rest array<long>", start, rows=256)
+    rated = add_columns(aligned, "links", "n_best long, count_sum long, rest array<long>", start, rows=256,
+                        as_list=False)
     if all(k >= lowest for k in sizes):
         return rated.drop("rest")
     rare = (rated.select("row", F.explode("rest").alias("pair")).join(counts.where(level < lowest), "pair")

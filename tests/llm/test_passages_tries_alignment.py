@@ -110,6 +110,15 @@ def test_stretches_cover_both_token_lists():
         assert (i, j) == (len(a), len(b)) and cuts == sorted(set(a) & set(b))
 
 
+def test_texts_aligned_together_equal_each_alone():
+    run = token_alignment.aligner(load_ranks(), token_alignment.load_pieces())
+    texts = ["Hello world, tokenizers differ.", None, "", "▁ changes its bytes", "12345 67.89", "🙂 漢字", "word " * 300, None]
+    plain = lambda columns: [(*map(int, row[:3]), row[3], list(row[4])) for row in zip(*columns)]
+    together = plain(run(texts))
+    assert together == [row for text in texts for row in plain(run([text]))]
+    assert [row[0] > 0 for row in together] == [True, False, False, False, True, True, True, False]
+
+
 def test_alignment_matches_brute_force(spark):
     import sentencepiece
     from tokenizers import Tokenizer
