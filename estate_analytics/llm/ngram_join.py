@@ -33,7 +33,7 @@ from estate_analytics.llm.frames import add_columns, column, read, without
 from estate_analytics.session import ensure_checkpoint_dir, shared_dir
 
 #: Sets in a block that one task compares.
-BLOCK = 256
+BLOCK = 512
 #: Longest sketch of a set. Larger sets fill it, so that fewer pairs are ruled out before the tree.
 MOST_BITS = 1 << 15
 _MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9))
@@ -302,23 +302,28 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, text:
         shingle = Shingler(words)
 
         def run(values):
-            nodes, sizes, least, firsts = [], [], [], []
-            for value in values:
-                shingles = shingle(value)
-                size = len(shingles)
-                sizes.append(size)
-                nodes.append(shingle.hash(shingles.tobytes()) - (1 << 63) if size else None)
-                least.append(shared_count(size, percent))
-                firsts.append(_numbers(shingles[:first_count(size, percent)]))
-            return sizes, nodes, least, firsts
+            sets = [shingle(value) for value in values]
+            return ([len(s) for s in sets], [shingle.hash(s.tobytes()) - (1 << 63) if len(s) else None for s in sets],
+                    [shared_count(len(s), percent) for s in sets])
+        return run
+
+    def begin():
+        shingle = Shingler(words)
+
+        def run(values):
+            sets = [shingle(value) for value in values]
+            return ([shingle.hash(s.tobytes()) - (1 << 63) if len(s) else None for s in sets],
+                    [_numbers(s[:first_count(len(s), percent)]) for s in sets])
         return run
 
     described = add_columns(docs.select(column(key).alias("id"), column(text).alias("text")), "text",
-                            "size long, node long, least long, firsts array<long>", describe).drop("text").checkpoint()
+                            "size long, node long, least long", describe).drop("text").checkpoint()
+    # The first n-grams take about as much room as the texts, so they are not stored.
+    begun = add_columns(docs.select(column(text).alias("text")), "text", "node long, firsts array<long>", begin)
     # Equal sets are one node, known by its smallest id.
     one = described.where("size > 0").groupBy("node").agg(F.min("id").alias("id"), F.first("least").alias("least"))
     holders = Window.partitionBy("gram")
-    shared = (described.select("node", F.explode("firsts").alias("gram"))
+    shared = (begun.select("node", F.explode("firsts").alias("gram"))
               .withColumns({"low": F.min("node").over(holders), "high": F.max("node").over(holders)})
               .where("low < high").select("gram", "node").distinct()
               .groupBy("node").agg(F.count("*").alias("shared")))

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from estate_analytics.llm import (chat, components, decontaminate, html_text, language, mixing, neighbours,
                                   ngram_join, personal_data, token_counts, toxicity)
+from estate_analytics.session import ensure_checkpoint_dir
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -123,6 +125,18 @@ def test_only_documents_that_may_be_similar_are_gathered(spark, monkeypatch):
     assert sorted(gathered) == [7, 40]
 
 
+def test_sets_of_documents_like_no_other_take_no_room(spark):
+    rng = random.Random(4)
+    texts = [" ".join(words(rng, 2000, 10**9)) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    ensure_checkpoint_dir(spark)
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    stored = lambda: sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
+    before = stored()
+    assert ngram_join.similar_documents(docs, 5, 80).where("doc_id = component_id").count() == 60
+    assert stored() - before < sum(map(len, texts)) / 10
+
+
 def test_words_are_hashed_as_if_split():
     shingle = ngram_join.Shingler(3)
     text = " A\tb\x0bÉ  a\u00a0b\r\n" + "long " * 50_000 + "\ud800 b"
