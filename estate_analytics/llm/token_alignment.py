@@ -17,7 +17,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from estate_analytics.llm.frames import add_columns, column, read
@@ -54,8 +54,8 @@ def align(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def overlaps(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions of all pairs of tokens that have bytes in common, from both lists of token ends."""
     marks = _marks(a, b)
-    ended = marks[:, marks.any(axis=0)]
-    first, second = np.cumsum(ended, axis=1) - ended
+    either = np.flatnonzero(marks[0] | marks[1])
+    first, second = (np.cumsum(ended) - ended for ended in marks[:, either])
     return first, second
 
 
@@ -128,9 +128,8 @@ def align_documents(docs: DataFrame, ranks: dict[bytes, int] | None = None, piec
 def count_links(aligned: DataFrame) -> DataFrame:
     """``pair``, ``n`` (documents that hold it linked) and ``best``: 1 if no pair of its first id has more."""
     pairs = aligned.select(F.explode(F.array_distinct("links")).alias("pair")).groupBy("pair").agg(F.count("*").alias("n"))
-    highest = pairs.groupBy(F.shiftright("pair", 32).alias("a")).agg(F.max("n").alias("most"))
-    return (pairs.join(highest, F.shiftright("pair", 32) == F.col("a"))
-            .select("pair", "n", (F.col("n") == F.col("most")).cast("long").alias("best")))
+    highest = F.max("n").over(Window.partitionBy(F.shiftright("pair", 32)))
+    return pairs.select("pair", "n", (F.col("n") == highest).cast("long").alias("best"))
 
 
 def rate_links(aligned: DataFrame, counts: DataFrame, sent: int = SENT_PAIRS) -> DataFrame:
