@@ -1,10 +1,11 @@
 """Finding benchmark passages in documents, also with small edits.
 
 Items are cut into short pieces. An edit changes one piece at most, so a passage
-within the edits allowed still holds a known number of its item's pieces as they
-are, all shifted by about the same distance. Only places of a document with that
-many pieces are compared with the whole item by exact edit distance, and no
-passage within the limit is missed.
+within the edits allowed still holds a known number of its item's pieces with one
+edit at most, all shifted by about the same distance. Such a piece has one half as
+it is, and next to it some letters of the other half. Only places of a document
+with that many pieces are compared with the whole item by exact edit distance, and
+no passage within the limit is missed.
 """
 
 from __future__ import annotations
@@ -15,8 +16,11 @@ from pyspark.sql import functions as F
 
 from estate_analytics.llm.frames import add_columns, read
 
-#: Characters of a piece.
-PIECE = 5
+#: Characters of a piece. Its halves have five.
+PIECE = 10
+#: What one edit leaves of a piece's other half, next to its unchanged first or second half: where characters begin,
+#: counted from the unchanged half, how many they are, and by how much they may be shifted.
+BESIDE = [[(5, 2, (0,)), (7, 3, (-1, 0, 1))], [(-2, 2, (0,)), (-5, 3, (-1, 0, 1))]]
 #: Items with fewer characters have to occur as they are.
 SHORTEST = 40
 #: Edits allowed, as a share of an item's length.
@@ -54,16 +58,29 @@ def match_end(item: str, text: str, most: int) -> tuple[int, int] | None:
     return best
 
 
-def piece_codes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the pieces at every position of the joined texts, and where each text begins."""
-    joined = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
-    codes = np.zeros(max(0, len(joined) - PIECE + 1), np.uint64)
-    for k in range(PIECE):
-        codes *= np.uint64(0x9E3779B97F4A7C15)
-        codes += joined[k:len(codes) + k]
-    codes ^= codes >> np.uint64(32)
-    codes *= np.uint64(0xC2B2AE3D27D4EB4F)
-    return codes, np.cumsum([0] + [len(t) for t in texts])
+class Runs:
+    """Numbers for the runs of 2, 3 and 5 characters at every position of the joined texts."""
+
+    def __init__(self, texts: list[str]):
+        joined = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+        self.begins = np.cumsum([0] + [len(t) for t in texts])
+        self.two = joined[:-1] << np.uint64(21) | joined[1:]
+        self.three = self.two[:-1] << np.uint64(21) | joined[2:]
+        self.halves = self.three[:-2] * np.uint64(0x9E3779B97F4A7C15)
+        self.halves += self.two[3:]
+        self.halves *= np.uint64(0x9E3779B97F4A7C15)
+
+    def beside(self, at: np.ndarray, place: int, size: int, shift: int = 0) -> np.ndarray:
+        """Hashes of the halves at the positions ``at``, each with ``size`` characters at ``place`` from there."""
+        codes = (self.two if size == 2 else self.three).take(at + (place + shift), mode="clip")
+        codes += self.halves[at]
+        codes *= np.uint64(0xC2B2AE3D27D4EB4F + 2 * place)
+        return codes
+
+
+def slots(codes: np.ndarray) -> np.ndarray:
+    """The first 20 bits of hashes."""
+    return (codes >> np.uint64(44)).view(np.int64)
 
 
 class Finder:
@@ -75,44 +92,66 @@ class Finder:
         lengths = np.array([len(text) for _, text in items], np.int64)
         self.longest = int(lengths.max(initial=0))
         self.most = (MAX_EDITS * lengths).astype(np.int64)
-        self.least = lengths // PIECE - self.most
-        codes, begins = piece_codes([text for _, text in items])
-        pieces = [(k, at) for k, (_, text) in enumerate(items) if len(text) >= SHORTEST
-                  for at in range(0, len(text) - PIECE + 1, PIECE)]
-        item, offset = np.array(pieces, np.int64).reshape(-1, 2).T
-        codes = codes[begins[item] + offset]
+        # Every other piece takes two edits.
+        self.least = lengths // PIECE - self.most // 2
+        runs = Runs([text for _, text in items])
+        pieces = np.where(lengths < SHORTEST, 0, lengths // PIECE)
+        item = np.repeat(np.arange(len(items)), pieces)
+        offset = PIECE * (np.arange(len(item)) - np.repeat(np.cumsum(pieces) - pieces, pieces))
+        self.quick_halves, self.quick = np.zeros((2, 1 << 20), bool), np.zeros(1 << 20, bool)
+        codes, offsets = [], []
+        for half, beside in enumerate(BESIDE):
+            at = runs.begins[item] + offset + half * PIECE // 2
+            self.quick_halves[half, slots(runs.halves[at])] = True
+            for place, size, _ in beside:
+                codes.append(runs.beside(at, place, size))
+                offsets.append(offset + half * PIECE // 2)
+        codes = np.concatenate(codes)
         order = np.argsort(codes, kind="stable")
-        self.item, self.offset = item[order], offset[order]
+        self.item, self.offset = np.tile(item, len(offsets))[order], np.concatenate(offsets)[order]
         self.codes, self.first, self.times = np.unique(codes[order], return_index=True, return_counts=True)
-        self.quick = np.zeros(1 << 20, bool)
-        self.quick[(self.codes >> np.uint64(44)).astype(np.int64)] = True
+        self.quick[slots(self.codes)] = True
+
+    def pieces(self, texts: list[str]) -> tuple[np.ndarray, ...]:
+        """Pieces with one edit at most: text, item, offset in the item, and where the item would begin in the text.
+
+        A piece may be listed several times, and a few have more edits.
+        """
+        runs = Runs(texts)
+        slot, near, codes = slots(runs.halves), [], []
+        for quick, beside in zip(self.quick_halves, BESIDE):
+            at = np.flatnonzero(quick[slot])
+            for place, size, shifts in beside:
+                for shift in shifts:
+                    code = runs.beside(at, place, size, shift) if len(at) else np.zeros(0, np.uint64)
+                    known = np.flatnonzero(self.quick[slots(code)])
+                    near.append(at[known])
+                    codes.append(code[known])
+        near, codes = np.concatenate(near), np.concatenate(codes)
+        known = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
+        same = np.flatnonzero(self.codes[known] == codes)
+        near, known = near[same], known[same]
+        owner = np.searchsorted(runs.begins, near, side="right") - 1
+        times = self.times[known]
+        hit = np.arange(times.sum()) + np.repeat(self.first[known] - np.cumsum(times) + times, times)
+        offset = self.offset[hit]
+        return np.repeat(owner, times), self.item[hit], offset, np.repeat(near - runs.begins[owner], times) - offset
 
     def places(self, texts: list[str]):
         """Text, item, and the range of positions where the item may begin, for places with enough pieces."""
-        codes, begins = piece_codes(texts)
-        near = np.flatnonzero(self.quick[(codes >> np.uint64(44)).astype(np.int64)])
-        if not len(near):
-            return
-        known = np.minimum(np.searchsorted(self.codes, codes[near]), len(self.codes) - 1)
-        owner = np.searchsorted(begins, near, side="right") - 1
-        same = (self.codes[known] == codes[near]) & (near + PIECE <= begins[owner + 1])
-        near, known, owner = near[same], known[same], owner[same]
-        times = self.times[known]
-        hit = np.arange(times.sum()) + np.repeat(self.first[known] - np.cumsum(times) + times, times)
-        item = self.item[hit]
-        begin = np.repeat(near - begins[owner], times) - self.offset[hit] + self.longest
-        # Unchanged pieces of a passage are shifted by as many places as there are edits, at most:
+        owner, item, offset, begin = self.pieces(texts)
+        # Pieces of a passage are shifted by as many places as there are edits, at most:
         # they are all in one of the stretches of twice that length that overlap by half. A piece
         # that occurs again in a stretch counts once.
         span = self.longest + max(map(len, texts)) + 2
-        stretch = (np.repeat(owner, times) * len(self.items) + item) * span + begin // (self.most[item] + 1) + 1
+        stretch = (owner * len(self.items) + item) * span + (begin + self.longest) // (self.most[item] + 1) + 1
         stretch = np.concatenate([stretch, stretch - 1])
-        room = self.longest + 1
-        held = np.sort(stretch * room + np.tile(self.offset[hit], 2))
+        room = self.longest // PIECE + 1
+        held = np.sort(stretch * room + np.tile(offset // PIECE, 2))
         held = held[np.diff(held, prepend=-1) > 0]
         stretch, n = np.unique(held // room, return_counts=True)
         group, at = np.divmod(stretch, span)
-        owner, item = np.divmod(group, len(self.items))
+        owner, item = np.divmod(group, max(1, len(self.items)))
         enough = n >= self.least[item]
         width = self.most[item] + 1
         start = (at - 1) * width - self.longest

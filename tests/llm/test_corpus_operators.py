@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -453,6 +454,28 @@ def test_short_passages_with_scattered_edits_are_all_found(share):
         assert k in {p["item_id"] for p in finder(["", before + "".join(letters) + after])[1]}
 
 
+def test_pieces_with_one_edit_are_found():
+    item = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMN"
+    finder = decontaminate.Finder([(7, item)])
+    for at in range(10):
+        for cut, new in ((0, "?"), (1, ""), (1, "?")):
+            for start in (0, 10, 30):
+                piece = item[start:start + 10]
+                _, _, offset, begin = finder.pieces(["", "-" * 50 + piece[:at] + new + piece[at + cut:]])
+                assert start in offset // 10 * 10 and all(abs(begin - 50 + start) <= 1)
+
+
+def test_unrelated_text_of_the_same_syllables_shares_few_pieces():
+    rng = random.Random(15)
+    syllables = ["cion", "mente", "ado", "rra", "lla", "os ", "ez ", "ga", "ta", "mi ", "bo", "que ", "ra", "no", "as "]
+    text = lambda n: "".join(rng.choices(syllables, k=n))
+    finder = decontaminate.Finder([(k, text(60)) for k in range(50)])
+    others = [text(1000) for _ in range(20)]
+    halves = Counter(t[k:k + 5] for _, t in finder.items for k in range(0, len(t) - 4, 5))
+    shared = sum(halves[t[k:k + 5]] for t in others for k in range(len(t) - 4))
+    assert len(finder.pieces(others)[0]) < shared / 4
+
+
 def test_edit_distance_within_text():
     rng = random.Random(13)
     for _ in range(300):
