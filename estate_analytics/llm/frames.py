@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +35,21 @@ def id_remainder(doc_id: Column, divisor: int) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % divisor
 
 
+@contextmanager
+def rows_at_once(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Spark hands Python at most ``rows`` rows at once in jobs that run inside the block.
+
+    A batch is held by Spark and by Python at the same time, so rows with long arrays or texts need small ones.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = int(spark.conf.get(name))
+    spark.conf.set(name, min(rows, before) if before > 0 else rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def add_columns(df: DataFrame, source: str, fields: str,
                 compute: Callable[[], Callable[[list], list[list]]], rows: int = 1024,
                 as_list: bool = True) -> DataFrame:

@@ -20,12 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from estate_analytics.llm.frames import add_columns, column, read
+from estate_analytics.llm.frames import add_columns, column, read, rows_at_once
 from estate_analytics.llm.token_counts import PRE_TOKENS, load_ranks
 from estate_analytics.session import shared_dir
 
 #: Most pairs of token ids that are sent to every task.
 SENT_PAIRS = 1 << 20
+#: Documents that a task passes to Python at once: their links take several times as much room as their texts.
+DOCUMENTS_AT_ONCE = 512
 #: A pair is the first id times this, plus the second.
 PAIR = 1 << 32
 
@@ -182,12 +184,14 @@ def aligned_documents_job(spark: SparkSession, data_dir: str, sent: int = SENT_P
     """
     docs = read(spark, data_dir, "documents").select(column("doc_id"), column("text"))
     digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
-    stored = shared_dir(spark, "token-links")
-    (align_documents(docs).select("doc_id", "n_a", "n_b", "n_groups", "links", digest.alias("groups_sha256"),
-                                  F.monotonically_increasing_id().alias("row"))
-     .write.option("compression", "zstd").parquet(stored))
-    aligned = spark.read.parquet(stored)
-    counts_dir = shared_dir(spark, "token-pairs")
-    count_links(aligned).write.parquet(counts_dir)
-    rated = rate_links(aligned.withColumn("n_links", F.size("links").cast("long")), spark.read.parquet(counts_dir), sent)
-    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+    stored, counts_dir, rated_dir = (shared_dir(spark, f"token-{name}") for name in ("links", "pairs", "counts"))
+    with rows_at_once(spark, DOCUMENTS_AT_ONCE):
+        (align_documents(docs).select("doc_id", "n_a", "n_b", "n_groups", "links", digest.alias("groups_sha256"),
+                                      F.monotonically_increasing_id().alias("row"))
+         .write.option("compression", "zstd").parquet(stored))
+        aligned = spark.read.parquet(stored).withColumn("n_links", F.size("links").cast("long"))
+        count_links(aligned).write.parquet(counts_dir)
+        (rate_links(aligned, spark.read.parquet(counts_dir), sent)
+         .select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+         .write.parquet(rated_dir))
+    return spark.read.parquet(rated_dir)

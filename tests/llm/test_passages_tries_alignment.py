@@ -12,6 +12,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from estate_analytics.llm import prefix_trie, repeated_passages, token_alignment
@@ -119,6 +120,24 @@ def test_texts_aligned_together_equal_each_alone():
     assert [row[0] > 0 for row in together] == [True, False, False, False, True, True, True, False]
 
 
+def test_documents_are_aligned_a_few_at_once(spark, tmp_path, monkeypatch):
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before, sizes = spark.conf.get(name), []
+
+    def noted(*args, rate=token_alignment.rate_links):
+        rated = rate(*args)
+        count = lambda batches: (pa.RecordBatch.from_pydict({"n": [b.num_rows]}) for b in batches)
+        sizes.extend(r.n for r in rated.coalesce(1).mapInArrow(count, "n long").collect())
+        return rated
+
+    monkeypatch.setattr(token_alignment, "rate_links", noted)
+    spark.range(1500).selectExpr("id AS doc_id", "concat('word ', id) AS text").write.parquet(
+        str(tmp_path / "documents.parquet"))
+    out = token_alignment.aligned_documents_job(spark, str(tmp_path))
+    assert out.count() == sum(sizes) == 1500 and max(sizes) <= token_alignment.DOCUMENTS_AT_ONCE
+    assert spark.conf.get(name) == before
+
+
 def test_alignment_matches_brute_force(spark):
     import sentencepiece
     from tokenizers import Tokenizer
